@@ -72,3 +72,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
+
+
+def ship_with_functions() -> None:
+    """Serialise this package's functions by value when they are sent to
+    Python workers, so executors run them without having it installed."""
+    import pyspark.cloudpickle as cloudpickle
+
+    import tagpulse
+    cloudpickle.register_pickle_by_value(tagpulse)
