@@ -13,6 +13,7 @@ from tagpulse.sources.store import latest
 from tagpulse.sources.tables import read_table
 from tagpulse.streaming.live import ARRIVAL_COLUMNS, LiveJob
 from tagpulse.streaming.source import file_tweet_log
+from tagpulse.plans.tweet_log import ACCEPTED_SQL
 
 WINDOW_COLUMNS = ["window_start", "window_end", "hashtag"]
 
@@ -102,3 +103,105 @@ def archive_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tweet_id", "text", "edit_tweet_ids", "hashtags", "language", "retweet_count", "reply_count",
         "like_count", "quote_count", "created_at", "author_id", "topic", "kafka_partition", "kafka_offset",
         "year", "month", "day_of_month", "hour")
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+# Decoding, arrival-order deduplication and the aggregates, stated over the
+# whole tweet log at once; the streaming results must not depend on how the
+# log was split into micro-batches.
+
+DEDUPE_TWEETS_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, log_time, tweet_id, text, edit_tweet_ids, hashtags,
+       language, retweet_count, reply_count, like_count, quote_count, created_at, author_id
+FROM (SELECT *, lag(log_time) OVER (PARTITION BY tweet_id
+                                    ORDER BY log_time, kafka_partition, kafka_offset) AS prev
+      FROM ({ACCEPTED_SQL}))
+WHERE prev IS NULL OR epoch_us(log_time) - epoch_us(prev) > 3600000000
+"""
+
+_WATCHED_MENTIONS = f"""
+SELECT * FROM (SELECT d.*, lower(unnest(d.hashtags)) AS hashtag FROM ({DEDUPE_TWEETS_SQL}) d)
+WHERE hashtag IN (SELECT DISTINCT lower(trim(ticker)) FROM watchlist)
+"""
+
+PROCESS_TWEET_STREAM_SQL = f"""
+SELECT hashtag, count(*)::BIGINT AS total_tweets, sum(like_count)::BIGINT AS total_likes,
+       sum(retweet_count)::BIGINT AS total_retweets, sum(reply_count)::BIGINT AS total_replies,
+       sum(quote_count)::BIGINT AS total_quotes
+FROM ({_WATCHED_MENTIONS}) GROUP BY hashtag
+"""
+
+
+def _sentiment_sql() -> str:
+    from tagpulse.plans.sql import SENTIMENT_VALUE
+    return SENTIMENT_VALUE
+
+
+RUNNING_SENTIMENT_SQL = f"""
+SELECT hashtag, count(*)::BIGINT AS total_tweets,
+       count(*) FILTER (WHERE sv = 1)::BIGINT AS total_positives,
+       count(*) FILTER (WHERE sv = -1)::BIGINT AS total_negatives,
+       count(*) FILTER (WHERE sv = 0)::BIGINT AS total_neutrals
+FROM (SELECT *, {_sentiment_sql()} AS sv FROM ({_WATCHED_MENTIONS})) GROUP BY hashtag
+"""
+
+_WINDOWED = f"""
+SELECT *, make_timestamptz(((epoch_us(log_time) // 10000000) * 10000000 - k * 10000000)::BIGINT) AS window_start
+FROM (SELECT *, {_sentiment_sql()} AS sv, unnest([0, 1, 2]) AS k FROM ({_WATCHED_MENTIONS}))
+"""
+
+_WINDOWS = f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, hashtag,
+       count(*)::BIGINT AS total_tweets, sum(like_count)::BIGINT AS total_likes,
+       sum(retweet_count)::BIGINT AS total_retweets, sum(reply_count)::BIGINT AS total_replies,
+       sum(quote_count)::BIGINT AS total_quotes,
+       count(*) FILTER (WHERE sv = 1)::BIGINT AS total_positives,
+       count(*) FILTER (WHERE sv = -1)::BIGINT AS total_negatives,
+       count(*) FILTER (WHERE sv = 0)::BIGINT AS total_neutrals
+FROM ({_WINDOWED}) GROUP BY window_start, hashtag
+"""
+
+SLIDING_ENGAGEMENT_SQL = f"""
+SELECT window_start, window_end, hashtag, total_tweets, total_likes, total_retweets, total_replies,
+       total_quotes FROM ({_WINDOWS})
+"""
+
+SLIDING_SENTIMENT_SQL = f"""
+SELECT window_start, window_end, hashtag, total_tweets, total_positives, total_negatives, total_neutrals
+FROM ({_WINDOWS})
+"""
+
+LATEST_WINDOWS_SQL = f"""
+SELECT * FROM ({SLIDING_ENGAGEMENT_SQL})
+QUALIFY row_number() OVER (PARTITION BY hashtag ORDER BY window_start DESC) = 1
+"""
+
+EXPIRING_TOTALS_SQL = f"""
+WITH m AS (SELECT *, lag(log_time) OVER (PARTITION BY hashtag
+                                         ORDER BY log_time, kafka_partition, kafka_offset) AS prev
+           FROM ({_WATCHED_MENTIONS})),
+r AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(log_time) - epoch_us(prev) > 3600000000
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY hashtag ORDER BY log_time, kafka_partition, kafka_offset
+                        ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT hashtag, min(log_time) AS run_start, max(log_time) AS run_end, count(*)::BIGINT AS total_tweets,
+       sum(like_count)::BIGINT AS total_likes, sum(retweet_count)::BIGINT AS total_retweets,
+       sum(reply_count)::BIGINT AS total_replies, sum(quote_count)::BIGINT AS total_quotes
+FROM r GROUP BY hashtag, run
+"""
+
+TUMBLING_WORD_COUNTS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, word, count(*)::BIGINT AS count
+FROM (SELECT make_timestamptz(((epoch_us(log_time) // 30000000) * 30000000)::BIGINT) AS window_start,
+             unnest(string_split(rtrim(text, ' '), ' ')) AS word
+      FROM ({ACCEPTED_SQL}) WHERE text IS NOT NULL)
+GROUP BY window_start, word
+"""
+
+ARCHIVE_TWEETS_SQL = f"""
+SELECT tweet_id, text, edit_tweet_ids, hashtags, language, retweet_count, reply_count, like_count,
+       quote_count, created_at, author_id, topic, kafka_partition, kafka_offset,
+       year(created_at)::INTEGER AS year, upper(monthname(created_at)) AS month,
+       day(created_at)::INTEGER AS day_of_month, hour(created_at)::INTEGER AS hour
+FROM ({ACCEPTED_SQL})
+"""

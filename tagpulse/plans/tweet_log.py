@@ -171,3 +171,86 @@ def encode_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
                          encode_message(archive).alias("message"))
     out.select(F.col("message").alias("value")).write.mode("append").text(run_folder(spark, "encoded"))
     return out
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+
+DECODED_SQL = """
+SELECT topic, kafka_partition, kafka_offset, log_time, value, j,
+  CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
+       WHEN coalesce(j->>'tweetId', '') = '' THEN 'no_id'
+       WHEN coalesce(json_type(j->'createdAt') NOT IN ('UBIGINT', 'BIGINT'), true) THEN 'no_time'
+  END AS reject_reason
+FROM (SELECT *, try_cast(value AS JSON) AS j FROM tweet_log)
+"""
+
+ACCEPTED_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, log_time,
+       j->>'tweetId' AS tweet_id, j->>'text' AS text,
+       coalesce(CAST(j->'editTweetIds' AS VARCHAR[]), []) AS edit_tweet_ids,
+       coalesce(CAST(j->'hashtags' AS VARCHAR[]), []) AS hashtags,
+       j->>'language' AS language,
+       coalesce(try_cast(j->>'retweetCount' AS BIGINT), 0) AS retweet_count,
+       coalesce(try_cast(j->>'replyCount' AS BIGINT), 0) AS reply_count,
+       coalesce(try_cast(j->>'likeCount' AS BIGINT), 0) AS like_count,
+       coalesce(try_cast(j->>'quoteCount' AS BIGINT), 0) AS quote_count,
+       epoch_ms(CAST(j->>'createdAt' AS BIGINT)) AS created_at,
+       j->>'authorId' AS author_id
+FROM ({DECODED_SQL}) WHERE reject_reason IS NULL
+"""
+
+DECODE_TWEETS_SQL = """
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN reject_reason IS NULL THEN j->>'tweetId' END AS tweet_id,
+       CASE WHEN reject_reason IS NULL THEN j->>'text' END AS text,
+       CASE WHEN reject_reason IS NULL THEN coalesce(CAST(j->'editTweetIds' AS VARCHAR[]), []) END AS edit_tweet_ids,
+       CASE WHEN reject_reason IS NULL THEN coalesce(CAST(j->'hashtags' AS VARCHAR[]), []) END AS hashtags,
+       CASE WHEN reject_reason IS NULL THEN j->>'language' END AS language,
+       CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'retweetCount' AS BIGINT), 0) END AS retweet_count,
+       CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'replyCount' AS BIGINT), 0) END AS reply_count,
+       CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'likeCount' AS BIGINT), 0) END AS like_count,
+       CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'quoteCount' AS BIGINT), 0) END AS quote_count,
+       CASE WHEN reject_reason IS NULL THEN epoch_ms(CAST(j->>'createdAt' AS BIGINT)) END AS created_at,
+       CASE WHEN reject_reason IS NULL THEN j->>'authorId' END AS author_id,
+       reject_reason
+FROM (""" + DECODED_SQL + ")"
+
+ARRIVAL_LAG_REPORT_SQL = """
+SELECT CAST(log_time AT TIME ZONE 'UTC' AS DATE) AS log_date, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE reject_reason IS NULL)::BIGINT AS accepted,
+       count(*) FILTER (WHERE reject_reason IS NULL
+                        AND epoch_us(log_time) - try_cast(j->>'createdAt' AS BIGINT) * 1000 > 3600000000)::BIGINT AS late,
+       max(CASE WHEN reject_reason IS NULL
+                THEN trunc((epoch_us(log_time) - try_cast(j->>'createdAt' AS BIGINT) * 1000) / 1000000) END)::BIGINT
+         AS max_lag_seconds
+FROM (""" + DECODED_SQL + """) GROUP BY 1
+"""
+
+WRITE_RECENT_TWEETS_SQL = """
+SELECT tweet_id, author_id AS user_id, created_at, text AS tweet_text, like_count, retweet_count,
+       reply_count, quote_count, hashtags, log_time AS written_at
+FROM (""" + ACCEPTED_SQL + """) WHERE len(hashtags) > 0
+QUALIFY row_number() OVER (PARTITION BY tweet_id, author_id, created_at
+                           ORDER BY log_time DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+RECENT_TWEETS_SQL = """
+SELECT * FROM (""" + WRITE_RECENT_TWEETS_SQL + """)
+WHERE written_at > (SELECT max(log_time) FROM tweet_log) - INTERVAL 120 SECOND
+  AND written_at <= (SELECT max(log_time) FROM tweet_log)
+"""
+
+RECENT_PEAKS_SQL = """
+SELECT count(*)::BIGINT AS recent_count, coalesce(max(like_count), 0)::BIGINT AS max_likes,
+       coalesce(max(retweet_count), 0)::BIGINT AS max_retweets,
+       coalesce(max(reply_count), 0)::BIGINT AS max_replies,
+       coalesce(max(quote_count), 0)::BIGINT AS max_quotes
+FROM (""" + RECENT_TWEETS_SQL + ")"
+
+LOOKUP_TWEETS_SQL = """
+SELECT tweet_id, text, edit_tweet_ids, hashtags, language, retweet_count, reply_count, like_count,
+       quote_count, created_at, author_id
+FROM tweet_archive WHERE tweet_id IN (SELECT tweet_id FROM (""" + ACCEPTED_SQL + """))
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY kafka_offset, kafka_partition) = 1
+"""
