@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 from tagpulse.functions.calendar import seconds_between
 from tagpulse.operators.mentions import bounded_broadcast
 from tagpulse.operators.trends import next_offsets
-from tagpulse.schemas import TWEET_COLUMNS
+from tagpulse.schemas import RECENT_STORE, TWEET_COLUMNS
 from tagpulse.session import run_folder
 from tagpulse.sources import store
 from tagpulse.sources.tables import read_table
@@ -139,7 +139,7 @@ def write_recent_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved: one row per key, the newest copy winning."""
     path = run_folder(spark, "recent-tweets")
     store.upsert(recent_rows(decoded_log(_log(spark, tables_dir))), path, 0)
-    return resolve_recent(spark.read.parquet(path))
+    return resolve_recent(store.read_store(spark, path, RECENT_STORE))
 
 
 def recent_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

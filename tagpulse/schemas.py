@@ -68,3 +68,26 @@ RECENT_TWEET = (
     "like_count BIGINT, retweet_count BIGINT, reply_count BIGINT, quote_count BIGINT, "
     "hashtags ARRAY<STRING>, written_at TIMESTAMP"
 )
+
+# Rows of the recent-tweets store: the feed columns plus the message origin
+# that orders copies, and the micro-batch that wrote them.
+RECENT_STORE = RECENT_TWEET + ", kafka_partition INT, kafka_offset BIGINT, batch_id BIGINT"
+
+# Sliding-window store of the live job: engagement and sentiment per window.
+WINDOW_STORE = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, total_tweets BIGINT, "
+    "total_likes BIGINT, total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT, "
+    "total_positives BIGINT, total_negatives BIGINT, total_neutrals BIGINT, batch_id BIGINT"
+)
+
+RUN_STORE = (
+    "hashtag STRING, run_start TIMESTAMP, run_end TIMESTAMP, total_tweets BIGINT, total_likes BIGINT, "
+    "total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT, batch_id BIGINT"
+)
+
+WORD_WINDOW_STORE = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT"
+
+REJECTS = (
+    "topic STRING, kafka_partition INT, kafka_offset BIGINT, log_time TIMESTAMP, value STRING, "
+    "reject_reason STRING"
+)

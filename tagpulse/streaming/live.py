@@ -18,7 +18,9 @@ from tagpulse.functions.lexicon import sentiment_value
 from tagpulse.operators import mentions, trends
 from tagpulse.operators.words import tokens
 from tagpulse.plans.tweet_log import recent_rows
-from tagpulse.schemas import ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, SENTIMENT_MEASURES, TWEET_COLUMNS
+from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT,
+                              RECENT_STORE, REJECTS, RUN_STORE, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT,
+                              TWEET_COLUMNS, WINDOW_STORE, WORD_WINDOW_STORE)
 from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
 from tagpulse.sources.wire import accepted, decode_messages, rejected
@@ -33,6 +35,14 @@ ARRIVAL_SCHEMA = (
     "created_at TIMESTAMP, author_id STRING"
 )
 COUNTS = ["like_count", "retweet_count", "reply_count", "quote_count"]
+INGEST_METADATA = (ARRIVAL_SCHEMA + ", reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
+                   "batch_id BIGINT")
+STORE_SCHEMAS = {
+    "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE,
+    "first_arrivals": ARRIVAL_SCHEMA, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
+    "sentiment_snapshots": SENTIMENT_SNAPSHOT, "windows": WINDOW_STORE, "runs": RUN_STORE,
+    "word_windows": WORD_WINDOW_STORE, "ingest_metadata": INGEST_METADATA,
+}
 
 
 @dataclass
@@ -204,7 +214,8 @@ class LiveJob:
 
     # --- reading results ---------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """An output of the job; stores that received no rows read as empty."""
+        return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(self.path(name))
 
     def newest(self, name: str, keys: list[str]) -> DataFrame:
         """A versioned store resolved to its newest row per key."""
