@@ -34,13 +34,13 @@ def labelled_tweets(archive: DataFrame) -> DataFrame:
         (F.pmod(F.xxhash64("tweet_id"), F.lit(HOLD_OUT_BUCKETS)) == 0).alias("held_out"))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Space-split lower-cased tokens, hashed counts, logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=" ", gaps=True, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=100, regParam=1e-4),
+                           maxIter=40, regParam=1e-4),
     ])
 
 

@@ -37,9 +37,13 @@ def publish(flat: DataFrame, topic_path: str, rejects_path: str) -> None:
 def publish_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer job: flatten every usable raw line into a tweet, publish it
     to a topic folder, set rejects aside, and return the published tweets."""
-    flat = flatten_lines(_lines(spark, tables_dir)).select(
-        "line_id", "received_at", "line", "reject_reason", *TWEET_COLUMNS)
     folder = run_folder(spark, "producer")
+    # Parse once into a staging table: filters on the reject reason would
+    # otherwise re-parse each (possibly long) document for every condition.
+    (flatten_lines(_lines(spark, tables_dir))
+     .select("line_id", "received_at", "line", "reject_reason", *TWEET_COLUMNS)
+     .write.parquet(f"{folder}/parsed"))
+    flat = spark.read.parquet(f"{folder}/parsed")
     publish(flat, f"{folder}/topic", f"{folder}/rejects")
     return flat.where(F.col("reject_reason").isNull()).select("line_id", *TWEET_COLUMNS)
 
