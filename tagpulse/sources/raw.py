@@ -18,11 +18,13 @@ def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``doc`` (the parsed document, null unless it is a JSON object with
     a ``data`` object), ``is_object`` (the line is a JSON object) and
     ``blank`` (the line is empty after trimming white space)."""
+    # The document is parsed inside a one-row generator so that filters on
+    # derived columns never re-parse it.
     line = F.col(line_col)
     parsed = F.from_json(line, RAW_READ, {"columnNameOfCorruptRecord": "_corrupt_record"})
     blank = F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
     return (raw.withColumn("blank", blank)
-               .withColumn("_doc", parsed)
+               .select("*", F.explode(F.array(parsed)).alias("_doc"))
                .withColumn("is_object", ~F.col("blank") & F.col("_doc").isNotNull()
                            & F.col("_doc._corrupt_record").isNull())
                .withColumn("doc", F.when(F.col("is_object") & F.col("_doc.data").isNotNull(),

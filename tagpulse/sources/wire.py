@@ -33,7 +33,9 @@ def decode_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
     Lists default to empty and counts to 0; unknown fields are ignored.
     """
     j = F.from_json(F.col(value_col), WIRE_READ, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = log.withColumn("_wire", j)
+    # Parsed inside a one-row generator: predicates on the reject reason stay
+    # above it, so the optimizer never copies the parse into each condition.
+    parsed = log.select("*", F.explode(F.array(j)).alias("_wire"))
     w = F.col("_wire")
     created = w["createdAt"]
     reason = (
