@@ -18,4 +18,4 @@ def write_coin_list(coins: DataFrame, path: str) -> None:
     The list is a threshold on market-cap rank, so its size is bounded by the
     rank cut plus ties; one file keeps its order for readers of the file.
     """
-    coins.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    coins.coalesce(1).write.mode("errorifexists").csv(path, header=True)

@@ -40,7 +40,7 @@ def latest(rows: DataFrame, keys: Sequence[str], newest_first: Sequence[Column])
 
 
 def compact(resolved: DataFrame, source_path: str, target_path: str) -> None:
-    """Write resolved rows to a new location."""
+    """Write resolved rows to a new location; an existing target is refused."""
     if target_path.rstrip("/") == source_path.rstrip("/"):
         raise ValueError("compaction must write to a new location, not the one it reads")
-    resolved.write.mode("overwrite").parquet(target_path)
+    resolved.write.mode("errorifexists").parquet(target_path)
