@@ -8,7 +8,13 @@ from tagpulse.schemas import ARCHIVE, TWEET_COLUMNS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``."""
+    """Read table ``name`` from ``tables_dir``.
+
+    Days, hours and calendar parts are defined in UTC, so the session's time
+    zone is pinned to UTC before any report is planned.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
