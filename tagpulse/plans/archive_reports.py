@@ -222,10 +222,11 @@ SELECT tweet_id, text, edit_tweet_ids, hashtags, language, retweet_count, reply_
 
 def tweet_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-list hits and label of each deduplicated tweet."""
-    first = dedupe.first_copies(archive(spark, tables_dir).select("tweet_id", "text", "kafka_offset",
-                                                                   "kafka_partition"))
+    # scored before deduplication: the shuffle carries two integers, not the text
     pos, neg = sentiment_hits("text")
-    scored = first.select("tweet_id", pos.alias("positive_hits"), neg.alias("negative_hits"))
+    rows = archive(spark, tables_dir).select("tweet_id", "kafka_offset", "kafka_partition",
+                                             pos.alias("positive_hits"), neg.alias("negative_hits"))
+    scored = dedupe.first_copies(rows)
     return scored.select("tweet_id", "positive_hits", "negative_hits",
                          label_of(F.col("positive_hits"), F.col("negative_hits")).alias("sentiment"),
                          F.signum(F.col("positive_hits") - F.col("negative_hits")).cast("int")

@@ -130,6 +130,7 @@ def reference_sql() -> dict[str, str]:
         "read_watchlist": market.READ_WATCHLIST_SQL,
         "text_lengths": raw_stream.TEXT_LENGTHS_SQL,
         "resume_from_archive": tweet_log.RESUME_FROM_ARCHIVE_SQL,
+        "recompute_from_archive": recompute.RECOMPUTE_FROM_ARCHIVE_SQL,
         "decode_tweets": tweet_log.DECODE_TWEETS_SQL,
         "arrival_lag_report": tweet_log.ARRIVAL_LAG_REPORT_SQL,
         "write_recent_tweets": tweet_log.WRITE_RECENT_TWEETS_SQL,

@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 from tagpulse.functions.calendar import day_text
 from tagpulse.functions.lexicon import sentiment_value
 from tagpulse.operators import dedupe, mentions, trends
+from tagpulse.plans.sql import ENGAGEMENT_SUMS, FIRST_COPIES, SENTIMENT_VALUE, WATCHED
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
 from tagpulse.session import run_folder
 from tagpulse.sources.tables import read_table
 
-ARCHIVE_NEEDS = ["tweet_id", "text", "hashtags", "created_at", "like_count", "retweet_count",
-                 "reply_count", "quote_count", "kafka_offset", "kafka_partition"]
+ARCHIVE_NEEDS = ["tweet_id", "hashtags", "like_count", "retweet_count", "reply_count", "quote_count",
+                 "kafka_offset", "kafka_partition"]
 
 
 def scored_mentions(archive: DataFrame, watchlist: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Watched mentions of (first copies of) archived tweets with their
-    sentiment and UTC creation day."""
-    rows = archive.select(*ARCHIVE_NEEDS)
+    sentiment and UTC creation day.
+
+    Each row is scored and dated before deduplication, so the shuffle that
+    picks first copies carries two small columns instead of the text.
+    """
+    rows = archive.select(*ARCHIVE_NEEDS, sentiment_value("text").alias("sentiment_value"),
+                          day_text("created_at").alias("day"))
     if deduplicate:
         rows = dedupe.first_copies(rows)
-    rows = (rows.withColumn("sentiment_value", sentiment_value("text"))
-                .withColumn("day", day_text("created_at")))
     return mentions.watched_mentions(rows, watchlist, "day", "sentiment_value",
                                      "like_count", "retweet_count", "reply_count", "quote_count")
 
@@ -77,3 +81,15 @@ def recompute_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies of archived tweets and write the batch snapshot tables."""
     return recompute(spark, read_table(spark, tables_dir, "tweet_archive"),
                      read_table(spark, tables_dir, "watchlist"), run_folder(spark, "batch-totals"))
+
+
+RECOMPUTE_FROM_ARCHIVE_SQL = f"""
+WITH f AS ({FIRST_COPIES}),
+m AS (SELECT lower(unnest(hashtags)) AS hashtag, like_count, retweet_count, reply_count, quote_count,
+             {SENTIMENT_VALUE} AS sv FROM f)
+SELECT hashtag, {ENGAGEMENT_SUMS},
+       count(*) FILTER (WHERE sv = 1)::BIGINT AS total_positives,
+       count(*) FILTER (WHERE sv = -1)::BIGINT AS total_negatives,
+       count(*) FILTER (WHERE sv = 0)::BIGINT AS total_neutrals
+FROM m WHERE hashtag IN ({WATCHED}) GROUP BY hashtag
+"""

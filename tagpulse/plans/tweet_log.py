@@ -134,6 +134,16 @@ def visible(rows: DataFrame, as_of: dt.datetime | F.Column, ttl_seconds: int = R
     return rows.where((F.col("written_at") > start) & (F.col("written_at") <= as_of_col))
 
 
+def compact_recent(spark: SparkSession, store_path: str, target_path: str, as_of: dt.datetime,
+                   ttl_seconds: int = RECENT_TTL_SECONDS) -> DataFrame:
+    """Write the still-visible newest rows of the recent-tweets store to a new
+    location, dropping superseded and expired rows."""
+    rows = store.read_store(spark, store_path, RECENT_STORE)
+    live = visible(store.latest(rows, RECENT_KEY, recent_order()), as_of, ttl_seconds)
+    store.compact(live, store_path, target_path)
+    return spark.read.parquet(target_path)
+
+
 def write_recent_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert tagged tweets into the recent-tweets store and read it back
     resolved: one row per key, the newest copy winning."""

@@ -14,6 +14,25 @@ from tagpulse.schemas import RAW_READ
 BLANK, BAD_JSON, NO_DATA, NO_ID, NO_TIME = "blank", "bad_json", "no_data", "no_id", "no_time"
 
 
+def read_landed_lines(spark, path: str) -> DataFrame:
+    """Raw lines landed as text files (one document per line), in the
+    raw-tweets columns: ``line_id`` unique within the read, ``received_at``
+    the landing time of the file, ``line`` the text as received."""
+    return (spark.read.text(path)
+                 .select(F.monotonically_increasing_id().alias("line_id"),
+                         F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.col("value").alias("line")))
+
+
+def stream_landed_lines(spark, path: str) -> DataFrame:
+    """New raw-line files in a folder as a stream, in the raw-tweets columns
+    (``line_id`` is unique within a micro-batch)."""
+    return (spark.readStream.text(path)
+                 .select(F.monotonically_increasing_id().alias("line_id"),
+                         F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.col("value").alias("line")))
+
+
 def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``doc`` (the parsed document, null unless it is a JSON object with
     a ``data`` object), ``is_object`` (the line is a JSON object) and

@@ -50,3 +50,20 @@ def kafka_tweet_log(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(
         F.col("topic"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("log_time"), F.col("value").cast("string").alias("value"))
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish each row's ``value`` (wire JSON) to a Kafka topic, unkeyed."""
+    (messages.select(F.col("value").cast("string").alias("value"))
+             .write.format("kafka")
+             .option("kafka.bootstrap.servers", bootstrap_servers)
+             .option("topic", topic).save())
+
+
+def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """Continuously publish a stream's ``value`` column to a Kafka topic."""
+    return (messages.select(F.col("value").cast("string").alias("value"))
+                    .writeStream.format("kafka")
+                    .option("kafka.bootstrap.servers", bootstrap_servers)
+                    .option("topic", topic)
+                    .option("checkpointLocation", checkpoint).start())

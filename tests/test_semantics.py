@@ -208,3 +208,28 @@ def test_calendar_predicate_prunes_archive_folders(spark, tmp_path):
     pruned = plan.split("PartitionFilters: [")[1].split(", PushedFilters")[0]
     assert "year" in pruned and "month" in pruned
     assert scan.count() == 2
+
+
+def test_captured_lines_read_back_exactly(spark, data_dir, tmp_path):
+    from tagpulse.sources.raw import read_landed_lines
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/raw_tweets.parquet").select("line")
+    folder = str(tmp_path / "landed")
+    lines.where("line NOT LIKE '%\\n%' AND line NOT LIKE '%\\r%'").write.text(folder)
+    back = read_landed_lines(spark, folder)
+    assert back.select("line_id").distinct().count() == back.count()
+    kept = lines.where("line NOT LIKE '%\\n%' AND line NOT LIKE '%\\r%'")
+    assert kept.exceptAll(back.select("line")).count() == 0
+    assert back.select("line").exceptAll(kept).count() == 0
+
+
+def test_recent_compaction_keeps_only_visible_newest_rows(spark, data_dir, tmp_path):
+    d = f"{data_dir}/sf0.001"
+    log = spark.read.parquet(f"{d}/tweet_log.parquet")
+    path = str(tmp_path / "recent")
+    store.upsert(tweet_log.recent_rows(decode_messages(log)), path, 0)
+    as_of = log.agg(F.max("log_time")).first()[0]
+    compacted = tweet_log.compact_recent(spark, path, str(tmp_path / "recent-compact"), as_of, 3600)
+    expected = tweet_log.visible(tweet_log.resolve_recent(store.read_store(spark, path)), as_of, 3600)
+    cols = tweet_log.RECENT_COLUMNS
+    assert compacted.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert expected.select(*cols).exceptAll(compacted.select(*cols)).count() == 0
