@@ -204,7 +204,7 @@ SELECT topic, kafka_partition, kafka_offset, log_time,
        coalesce(try_cast(j->>'replyCount' AS BIGINT), 0) AS reply_count,
        coalesce(try_cast(j->>'likeCount' AS BIGINT), 0) AS like_count,
        coalesce(try_cast(j->>'quoteCount' AS BIGINT), 0) AS quote_count,
-       epoch_ms(CAST(j->>'createdAt' AS BIGINT)) AS created_at,
+       make_timestamptz(CAST(j->>'createdAt' AS BIGINT) * 1000) AS created_at,
        j->>'authorId' AS author_id
 FROM ({DECODED_SQL}) WHERE reject_reason IS NULL
 """
@@ -220,7 +220,7 @@ SELECT topic, kafka_partition, kafka_offset,
        CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'replyCount' AS BIGINT), 0) END AS reply_count,
        CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'likeCount' AS BIGINT), 0) END AS like_count,
        CASE WHEN reject_reason IS NULL THEN coalesce(try_cast(j->>'quoteCount' AS BIGINT), 0) END AS quote_count,
-       CASE WHEN reject_reason IS NULL THEN epoch_ms(CAST(j->>'createdAt' AS BIGINT)) END AS created_at,
+       CASE WHEN reject_reason IS NULL THEN make_timestamptz(CAST(j->>'createdAt' AS BIGINT) * 1000) END AS created_at,
        CASE WHEN reject_reason IS NULL THEN j->>'authorId' END AS author_id,
        reject_reason
 FROM (""" + DECODED_SQL + ")"

@@ -61,3 +61,36 @@ def test_stream_survives_restarts_and_batch_splits(spark, data_dir, tmp_path):
 
     batches = job.read("engagement_snapshots").select("batch_id").distinct().count()
     assert batches >= 2
+
+
+def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tagpulse.plans import tweet_log
+    from tagpulse.sources.wire import decode_messages
+
+    tables_dir = f"{data_dir}/sf0.001"
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
+    job.run(lambda: file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"), with_windows=True)
+    decoded = decode_messages(spark.read.parquet(f"{tables_dir}/tweet_log.parquet"))
+
+    archive = job.read("archive")
+    assert archive.count() == decoded.where("reject_reason IS NULL").count()
+    top = sorted(os.listdir(tmp_path / "job" / "archive"))
+    assert any(name.startswith("topic=") for name in top)
+    first = next(p for p in (tmp_path / "job" / "archive").rglob("hour=*"))
+    assert [part.split("=")[0] for part in first.relative_to(tmp_path / "job" / "archive").parts] == [
+        "topic", "kafka_partition", "year", "month", "day_of_month", "hour"]
+
+    rejects = job.read("rejects")
+    assert rejects.count() == decoded.where("reject_reason IS NOT NULL").count()
+    assert rejects.where("value IS NULL AND reject_reason <> 'bad_json'").count() == 0
+
+    recent = tweet_log.resolve_recent(job.read("recent_tweets"))
+    _, want = duckdb_rows(tables_dir, tweet_log.WRITE_RECENT_TWEETS_SQL)
+    assert rows_of(recent) == want
+
+    windows = job.read("windows")
+    assert windows.count() > 0 and windows.where(F.col("window_end") <= F.col("window_start")).count() == 0
