@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tagpulse.functions.lexicon import sentiment_value
 from tagpulse.operators import mentions, trends
 from tagpulse.operators.words import tokens
-from tagpulse.plans.tweet_log import recent_rows
+from tagpulse.functions.calendar import calendar_parts
+from tagpulse.plans.tweet_log import recent_rows, resume_messages
 from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT,
                               RECENT_STORE, REJECTS, RUN_STORE, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT,
                               TWEET_COLUMNS, WINDOW_STORE, WORD_WINDOW_STORE)
@@ -36,7 +37,7 @@ ARRIVAL_SCHEMA = (
 )
 COUNTS = ["like_count", "retweet_count", "reply_count", "quote_count"]
 INGEST_METADATA = (ARRIVAL_SCHEMA + ", reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
-                   "batch_id BIGINT")
+                   "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT")
 STORE_SCHEMAS = {
     "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE,
     "first_arrivals": ARRIVAL_SCHEMA, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
@@ -95,6 +96,21 @@ class LiveJob:
             if q.exception() is not None:
                 raise q.exception()
 
+    # --- starting positions -------------------------------------------------------
+    def has_started(self) -> bool:
+        """True once any query of this job has a checkpoint."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.checkpoint(""))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def resumed(self, source: DataFrame, archive: DataFrame | None) -> DataFrame:
+        """The source from the archive's next offsets when the job has no
+        checkpoint yet; after that the checkpoints decide where to resume."""
+        if self.has_started() or archive is None:
+            return source
+        return resume_messages(source, archive)
+
     # --- ingest --------------------------------------------------------------------
     def archive(self, source: DataFrame) -> StreamingQuery:
         """Every accepted message, before deduplication, partitioned by origin
@@ -128,7 +144,8 @@ class LiveJob:
                 F.min("kafka_offset").alias("from_offset"),
                 (F.max("kafka_offset") + 1).alias("until_offset"))
             # one row per topic partition in the batch
-            rows = batch.join(F.broadcast(ranges), ["topic", "kafka_partition"])
+            rows = (batch.join(F.broadcast(ranges), ["topic", "kafka_partition"])
+                         .withColumns(calendar_parts("created_at")))
             store.upsert(rows.drop("value"), path, batch_id)
         return self._upserts(decode_messages(source), "ingest_metadata", write, "append")
 
@@ -195,12 +212,17 @@ class LiveJob:
 
     # --- whole job ---------------------------------------------------------------------
     def run(self, source: Callable[[], DataFrame], with_windows: bool = True,
-            with_runs: bool = False) -> None:
+            with_runs: bool = False, resume_archive: DataFrame | None = None) -> None:
         """Run the live job. With an ``availableNow`` trigger the ingest and
         deduplication queries drain first, then the aggregates drain their
-        output; with a processing-time trigger they all run side by side."""
-        first = [self.archive(source()), self.quarantine(source()), self.recent(source()),
-                 self.deduplicate(source())]
+        output; with a processing-time trigger they all run side by side.
+        A first run given ``resume_archive`` starts after its offsets."""
+        started = self.has_started()
+
+        def positioned() -> DataFrame:
+            return source() if started else self.resumed(source(), resume_archive)
+        first = [self.archive(positioned()), self.quarantine(positioned()), self.recent(positioned()),
+                 self.deduplicate(positioned())]
         drain = "availableNow" in self.trigger or "once" in self.trigger
         if drain:
             self.finish(first)

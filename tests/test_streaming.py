@@ -94,3 +94,19 @@ def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
 
     windows = job.read("windows")
     assert windows.count() > 0 and windows.where(F.col("window_end") <= F.col("window_start")).count() == 0
+
+
+def test_fresh_job_starts_after_the_archive(spark, data_dir, tmp_path):
+    from tagpulse.plans.tweet_log import resume_from_archive
+
+    tables_dir = f"{data_dir}/sf0.001"
+    archive = spark.read.parquet(f"{tables_dir}/tweet_archive.parquet")
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
+    assert not job.has_started()
+    source = job.resumed(file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"), archive)
+    job.finish([job.quarantine(source), job.archive(source)])
+    assert job.has_started()
+    seen = (job.read("archive").select("topic", "kafka_partition", "kafka_offset")
+            .unionByName(job.read("rejects").select("topic", "kafka_partition", "kafka_offset")))
+    want = resume_from_archive(spark, tables_dir).select("topic", "kafka_partition", "kafka_offset")
+    assert rows_of(seen) == rows_of(want)
