@@ -5,7 +5,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tagpulse.operators import snapshots
-from tagpulse.plans.live import DEDUPE_TWEETS_SQL, PROCESS_TWEET_STREAM_SQL, RUNNING_SENTIMENT_SQL
+from tagpulse.plans.live import (DEDUPE_TWEETS_SQL, EXPIRING_TOTALS_SQL, PROCESS_TWEET_STREAM_SQL,
+                                 RUNNING_SENTIMENT_SQL, SLIDING_ENGAGEMENT_SQL)
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
 from tagpulse.sources.tables import read_table
 from tagpulse.streaming.live import ARRIVAL_COLUMNS, LiveJob
@@ -38,7 +39,7 @@ def test_stream_survives_restarts_and_batch_splits(spark, data_dir, tmp_path):
         job = LiveJob(spark, folder, watch)
         source = file_tweet_log(spark, str(landing), max_files_per_trigger=1)
         job.finish([job.deduplicate(source)])
-        job.finish([job.running_totals()])
+        job.finish([job.running_totals(), job.sliding_windows(), job.expiring_runs()])
         return job
 
     for path, part in files[:3]:
@@ -62,6 +63,15 @@ def test_stream_survives_restarts_and_batch_splits(spark, data_dir, tmp_path):
     batches = job.read("engagement_snapshots").select("batch_id").distinct().count()
     assert batches >= 2
 
+    _, want_windows = duckdb_rows(tables_dir, SLIDING_ENGAGEMENT_SQL)
+    windows = job.newest("windows", ["window_start", "hashtag"])
+    assert rows_of(windows.select("window_start", "window_end", "hashtag", *ENGAGEMENT_MEASURES)) == want_windows
+
+    _, want_runs = duckdb_rows(tables_dir, EXPIRING_TOTALS_SQL)
+    runs = job.newest("runs", ["hashtag", "run_start"])
+    assert rows_of(runs.select("hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES)) == want_runs
+    assert job.read("runs").select("batch_id").distinct().count() >= 2
+
 
 def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
     import os
