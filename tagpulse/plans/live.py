@@ -201,7 +201,9 @@ GROUP BY window_start, word
 ARCHIVE_TWEETS_SQL = f"""
 SELECT tweet_id, text, edit_tweet_ids, hashtags, language, retweet_count, reply_count, like_count,
        quote_count, created_at, author_id, topic, kafka_partition, kafka_offset,
-       year(created_at)::INTEGER AS year, upper(monthname(created_at)) AS month,
-       day(created_at)::INTEGER AS day_of_month, hour(created_at)::INTEGER AS hour
+       year(created_at AT TIME ZONE 'UTC')::INTEGER AS year,
+       upper(monthname(created_at AT TIME ZONE 'UTC')) AS month,
+       day(created_at AT TIME ZONE 'UTC')::INTEGER AS day_of_month,
+       hour(created_at AT TIME ZONE 'UTC')::INTEGER AS hour
 FROM ({ACCEPTED_SQL})
 """

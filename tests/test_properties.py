@@ -37,3 +37,30 @@ def test_tokens_and_labels_match_python(spark, texts):
     got = {r.i: (r.tokens, r.label) for r in rows}
     for i, t in enumerate(texts):
         assert got[i] == (python_tokens(t), python_label(t))
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=["Cs"]), max_size=40))
+TWEET = st.tuples(
+    st.text(alphabet="0123456789", min_size=1, max_size=19), TEXT,
+    st.lists(st.text(max_size=8), max_size=3), st.lists(st.one_of(st.none(), st.text(max_size=8)), max_size=4),
+    st.one_of(st.none(), st.sampled_from(["en", "es", "tr"])),
+    st.integers(0, 10**12), st.integers(0, 10**6), st.integers(0, 10**9), st.integers(0, 50),
+    st.integers(0, 2_000_000_000_000), st.one_of(st.none(), st.text(alphabet="0123456789", max_size=19)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(TWEET, min_size=1, max_size=20))
+def test_decoding_undoes_encoding(spark, tweets):
+    from pyspark.sql import functions as F
+
+    from tagpulse.sources.wire import decode_messages, encode_message
+    cols = ["tweet_id", "text", "edit_tweet_ids", "hashtags", "language", "retweet_count", "reply_count",
+            "like_count", "quote_count", "ms", "author_id"]
+    df = (spark.createDataFrame(tweets, ", ".join(f"{c} {t}" for c, t in zip(cols, [
+        "STRING", "STRING", "ARRAY<STRING>", "ARRAY<STRING>", "STRING", "BIGINT", "BIGINT", "BIGINT", "BIGINT",
+        "BIGINT", "STRING"])))
+          .withColumn("created_at", F.timestamp_millis("ms")).drop("ms"))
+    back = decode_messages(df.select(encode_message(df).alias("value")))
+    out = cols[:9] + ["created_at", "author_id"]
+    assert back.where("reject_reason IS NOT NULL").count() == 0
+    assert df.select(*out).exceptAll(back.select(*out)).count() == 0
