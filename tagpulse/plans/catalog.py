@@ -128,7 +128,13 @@ def reference_sql() -> dict[str, str]:
         "markets_for_coins": market.MARKETS_FOR_COINS_SQL,
         "build_watchlist": market.BUILD_WATCHLIST_SQL,
         "read_watchlist": market.READ_WATCHLIST_SQL,
+        "chain_names": market.CHAIN_NAMES_SQL,
         "text_lengths": raw_stream.TEXT_LENGTHS_SQL,
+        "filter_by_rule": raw_stream.FILTER_BY_RULE_SQL,
+        "track_cashtags": raw_stream.TRACK_CASHTAGS_SQL,
+        "rule_labels": raw_stream.RULE_LABELS_SQL,
+        "capture_raw_tweets": raw_stream.CAPTURE_RAW_TWEETS_SQL,
+        "publish_raw_tweets": raw_stream.PUBLISH_RAW_TWEETS_SQL,
         "resume_from_archive": tweet_log.RESUME_FROM_ARCHIVE_SQL,
         "recompute_from_archive": recompute.RECOMPUTE_FROM_ARCHIVE_SQL,
         "decode_tweets": tweet_log.DECODE_TWEETS_SQL,

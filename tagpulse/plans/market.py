@@ -174,3 +174,15 @@ def chain_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (chains.join(listed, "platform", "left")
                   .select("chain_id", "chain_name", "platform",
                           F.coalesce("coins", F.lit(0)).cast("bigint").alias("coins")))
+
+
+_CHAIN_ROWS = ", ".join(f"('{cid}', '{name}', '{CHAIN_PLATFORMS[name]}')" for cid, name in CHAIN_NAMES.items())
+CHAIN_NAMES_SQL = f"""
+WITH c(chain_id, chain_name, platform) AS (VALUES {_CHAIN_ROWS}),
+l AS (SELECT platform, count(DISTINCT id)::BIGINT AS coins
+      FROM (SELECT id, unnest(map_keys(platforms)) AS platform, unnest(map_values(platforms)) AS address
+            FROM coin_catalogue)
+      WHERE lower(trim(address)) <> '' GROUP BY platform)
+SELECT c.chain_id, c.chain_name, c.platform, coalesce(l.coins, 0)::BIGINT AS coins
+FROM c LEFT JOIN l ON l.platform = c.platform
+"""

@@ -82,3 +82,59 @@ def text_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TEXT_LENGTHS_SQL = "SELECT line_id, length(line)::INTEGER AS length FROM raw_tweets"
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+
+_DOCS = """
+SELECT line_id, line, j, j->'data' AS d,
+       (CAST(j->'data'->'referenced_tweets' AS JSON[]))[1]->>'type' AS first_type
+FROM (SELECT line_id, line, try_cast(line AS JSON) AS j FROM raw_tweets)
+WHERE json_type(j) = 'OBJECT' AND json_type(j->'data') = 'OBJECT'
+"""
+
+FILTER_BY_RULE_SQL = f"""
+WITH docs AS ({_DOCS}),
+m AS (SELECT line_id, d->>'id' AS tweet_id,
+             unnest(list_transform(coalesce(CAST(d->'entities'->'hashtags' AS JSON[]), []),
+                                   lambda h: lower(h->>'tag'))) AS tag
+      FROM docs WHERE d->>'lang' = 'en' AND coalesce(first_type, '') <> 'retweeted')
+SELECT line_id, any_value(tweet_id) AS tweet_id, list_sort(list_distinct(list(tag))) AS matched
+FROM m WHERE tag IN (SELECT lower(trim(ticker)) FROM watchlist) GROUP BY line_id
+"""
+
+TRACK_CASHTAGS_SQL = f"""
+WITH docs AS ({_DOCS}),
+m AS (SELECT line_id, d->>'id' AS tweet_id,
+             unnest(list_transform(coalesce(CAST(d->'entities'->'cashtags' AS JSON[]), []),
+                                   lambda h: lower(h->>'tag'))) AS tag
+      FROM docs)
+SELECT line_id, any_value(tweet_id) AS tweet_id, list_sort(list_distinct(list(tag))) AS symbols
+FROM m WHERE tag IN (SELECT lower(trim(ticker)) FROM watchlist) GROUP BY line_id
+"""
+
+RULE_LABELS_SQL = f"""
+SELECT line_id, d->>'id' AS tweet_id,
+       list_sort(list_distinct(list_transform(coalesce(CAST(j->'matching_rules' AS JSON[]), []),
+                                              lambda r: r->>'tag'))) AS rule_tags
+FROM ({_DOCS})
+"""
+
+CAPTURE_RAW_TWEETS_SQL = f"""
+SELECT line_id, d->>'id' AS tweet_id, first_type AS first_reference_type, line AS document
+FROM ({_DOCS}) WHERE coalesce(first_type, '') <> 'retweeted'
+"""
+
+PUBLISH_RAW_TWEETS_SQL = f"""
+SELECT line_id, d->>'id' AS tweet_id, d->>'text' AS text,
+       coalesce(CAST(d->'edit_history_tweet_ids' AS VARCHAR[]), []) AS edit_tweet_ids,
+       list_transform(coalesce(CAST(d->'entities'->'hashtags' AS JSON[]), []), lambda h: h->>'tag') AS hashtags,
+       d->>'lang' AS language,
+       coalesce(try_cast(d->'public_metrics'->>'retweet_count' AS BIGINT), 0) AS retweet_count,
+       coalesce(try_cast(d->'public_metrics'->>'reply_count' AS BIGINT), 0) AS reply_count,
+       coalesce(try_cast(d->'public_metrics'->>'like_count' AS BIGINT), 0) AS like_count,
+       coalesce(try_cast(d->'public_metrics'->>'quote_count' AS BIGINT), 0) AS quote_count,
+       try_cast(d->>'created_at' AS TIMESTAMPTZ) AS created_at, d->>'author_id' AS author_id
+FROM ({_DOCS})
+WHERE coalesce(d->>'id', '') <> '' AND try_cast(d->>'created_at' AS TIMESTAMPTZ) IS NOT NULL
+"""
