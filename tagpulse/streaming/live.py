@@ -212,11 +212,13 @@ class LiveJob:
 
     # --- whole job ---------------------------------------------------------------------
     def run(self, source: Callable[[], DataFrame], with_windows: bool = True,
-            with_runs: bool = False, resume_archive: DataFrame | None = None) -> None:
+            with_runs: bool = False, resume_archive: DataFrame | None = None) -> list[StreamingQuery]:
         """Run the live job. With an ``availableNow`` trigger the ingest and
         deduplication queries drain first, then the aggregates drain their
         output; with a processing-time trigger they all run side by side.
-        A first run given ``resume_archive`` starts after its offsets."""
+        A first run given ``resume_archive`` starts after its offsets.
+        Returns the queries, which keep running under a processing-time
+        trigger until stopped."""
         started = self.has_started()
 
         def positioned() -> DataFrame:
@@ -233,6 +235,7 @@ class LiveJob:
             rest.append(self.expiring_runs())
         if drain:
             self.finish(rest)
+        return first + rest
 
     # --- reading results ---------------------------------------------------------------
     def read(self, name: str) -> DataFrame:

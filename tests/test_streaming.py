@@ -120,3 +120,28 @@ def test_fresh_job_starts_after_the_archive(spark, data_dir, tmp_path):
             .unionByName(job.read("rejects").select("topic", "kafka_partition", "kafka_offset")))
     want = resume_from_archive(spark, tables_dir).select("topic", "kafka_partition", "kafka_offset")
     assert rows_of(seen) == rows_of(want)
+
+
+def test_queries_run_side_by_side_as_a_service(spark, data_dir, tmp_path):
+    tables_dir = f"{data_dir}/sf0.001"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = land(f"{tables_dir}/tweet_log.parquet", landing, 3)
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"),
+                  trigger={"processingTime": "1 second"})
+    queries = job.run(lambda: file_tweet_log(spark, str(landing)), with_windows=False)
+    try:
+        ingest, aggregates = queries[:4], queries[4:]
+        for path, part in files:
+            pq.write_table(part, path)
+            for q in ingest:
+                q.processAllAvailable()
+            for q in aggregates:
+                q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    _, want_totals = duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)
+    current = snapshots.current_per_tag(job.read("engagement_snapshots"))
+    assert rows_of(current.select("hashtag", *ENGAGEMENT_MEASURES)) == want_totals
