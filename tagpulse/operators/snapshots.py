@@ -20,6 +20,15 @@ def newest_first() -> list[F.Column]:
     return [F.col("timestamp").desc(), F.col("batch_id").desc()]
 
 
+def stamp(totals: DataFrame, written_at: F.Column | None = None, record_date: F.Column | None = None) -> DataFrame:
+    """Add the write time (``timestamp``) and its UTC day (``record_date``)
+    to rows of totals about to be written as snapshots."""
+    written_at = F.current_timestamp() if written_at is None else written_at
+    stamped = totals.withColumn("timestamp", written_at)
+    day = F.date_format("timestamp", "yyyy-MM-dd") if record_date is None else record_date
+    return stamped.withColumn("record_date", day)
+
+
 def resolve(store: DataFrame) -> DataFrame:
     """Last write wins per (hashtag, record_date); exact repeats count once."""
     return latest(store, ["hashtag", "record_date"], newest_first())

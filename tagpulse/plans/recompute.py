@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.calendar import day_text
 from tagpulse.functions.lexicon import sentiment_value
-from tagpulse.operators import dedupe, mentions, trends
+from tagpulse.operators import dedupe, mentions, snapshots, trends
 from tagpulse.plans.sql import ENGAGEMENT_SUMS, FIRST_COPIES, SENTIMENT_VALUE, WATCHED
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
 from tagpulse.session import run_folder
@@ -56,14 +56,15 @@ def recompute(spark: SparkSession, archive: DataFrame, watchlist: DataFrame, out
     # all-time totals are their sums, so only the daily rows are kept in memory.
     daily = trends.combined_totals(scored_mentions(archive, watchlist, deduplicate), ["day", "hashtag"]).cache()
     try:
-        stamped = daily.withColumn("record_date", F.col("day")).drop("day").withColumn("timestamp", stamp)
+        stamped = snapshots.stamp(daily, stamp, F.col("day")).drop("day")
         _write(stamped.select("hashtag", *ENGAGEMENT_MEASURES, "timestamp", "record_date"),
                f"{out_dir}/total_tweets_windows_batch", "record_date")
         _write(stamped.select("hashtag", *SENTIMENT_MEASURES, "timestamp", "record_date"),
                f"{out_dir}/total_sentiment_windows_batch", "record_date")
         measures = [*ENGAGEMENT_MEASURES, *SENTIMENT_MEASURES[1:]]
-        totals = (daily.groupBy("hashtag").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
-                       .withColumn("record_date", F.lit(run_date.isoformat())).withColumn("timestamp", stamp))
+        totals = snapshots.stamp(
+            daily.groupBy("hashtag").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures]),
+            stamp, F.lit(run_date.isoformat()))
         _write(totals.select("hashtag", *ENGAGEMENT_MEASURES, "timestamp", "record_date"),
                f"{out_dir}/total_tweets_batch", "record_date")
         _write(totals.select("hashtag", *SENTIMENT_MEASURES, "timestamp", "record_date"),

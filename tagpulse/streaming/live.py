@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.lexicon import sentiment_value
-from tagpulse.operators import mentions, trends
+from tagpulse.operators import mentions, snapshots, trends
 from tagpulse.operators.words import tokens
 from tagpulse.functions.calendar import calendar_parts
 from tagpulse.plans.tweet_log import recent_rows, resume_messages
@@ -173,8 +173,7 @@ class LiveJob:
         eng, sen = self.path("engagement_snapshots"), self.path("sentiment_snapshots")
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            stamped = (batch.withColumn("timestamp", F.current_timestamp())
-                            .withColumn("record_date", F.date_format("timestamp", "yyyy-MM-dd"))).persist()
+            stamped = snapshots.stamp(batch).persist()
             try:
                 store.upsert(stamped.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"), eng, batch_id)
                 store.upsert(stamped.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"), sen, batch_id)
