@@ -3,6 +3,8 @@ the streaming queries it needs and reading their stores back."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tagpulse.plans.tweet_log import ACCEPTED_SQL
 WINDOW_COLUMNS = ["window_start", "window_end", "hashtag"]
 
 
-def live_job(spark: SparkSession, tables_dir: str, label: str) -> tuple[LiveJob, callable]:
+def live_job(spark: SparkSession, tables_dir: str, label: str) -> tuple[LiveJob, Callable[[], DataFrame]]:
     """A live job in a fresh folder, and a factory for its tweet-log source."""
     job = LiveJob(spark, run_folder(spark, label), read_table(spark, tables_dir, "watchlist"))
     return job, (lambda: file_tweet_log(spark, f"{tables_dir.rstrip('/')}/tweet_log.parquet"))
