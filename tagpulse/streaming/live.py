@@ -64,6 +64,7 @@ class LiveJob:
     tumble: str = "30 seconds"
     watermark_delay: str = "10 minutes"
     dedupe_buckets: int | None = None
+    arrival_files_per_trigger: int | None = None
 
     # --- locations -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -157,7 +158,10 @@ class LiveJob:
 
     def arrivals(self) -> DataFrame:
         """The first-arrivals sink read back as a stream."""
-        return self.spark.readStream.schema(ARRIVAL_SCHEMA).parquet(self.path("first_arrivals"))
+        reader = self.spark.readStream.schema(ARRIVAL_SCHEMA)
+        if self.arrival_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.arrival_files_per_trigger)
+        return reader.parquet(self.path("first_arrivals"))
 
     # --- aggregates over first arrivals ------------------------------------------------
     def watched(self, arrivals: DataFrame, *carry: str) -> DataFrame:
