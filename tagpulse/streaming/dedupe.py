@@ -75,7 +75,11 @@ def first_arrivals(decoded: DataFrame, idle_seconds: int = IDLE_SECONDS, buckets
     """Pass the first arrival of each tweet id of an accepted-message stream.
 
     ``buckets`` defaults to eight per shuffle partition, so the ids each
-    bucket remembers shrink as the cluster grows. ``watermark_delay`` bounds
+    bucket remembers shrink as the cluster grows. Each touched bucket
+    rewrites the ids it remembers, so the state written per micro-batch is
+    about (ids seen in the idle period) x (touched buckets / buckets); more
+    buckets trade that for more, smaller calls. Size it near the number of
+    distinct ids per micro-batch when an hour of ids is large. ``watermark_delay`` bounds
     how far behind the newest arrival a message may be and still be judged
     against remembered ids.
     """
