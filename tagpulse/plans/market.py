@@ -165,9 +165,10 @@ FROM coin_markets WHERE id IN (SELECT coin_id FROM watchlist)
 def chain_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known chains with their catalogue platform and how many coins have a
     contract address there (0 when the catalogue has none)."""
-    chains = spark.createDataFrame(
-        [(cid, name, CHAIN_PLATFORMS[name]) for cid, name in CHAIN_NAMES.items()],
-        "chain_id STRING, chain_name STRING, platform STRING")
+    chains = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(cid).alias("chain_id"), F.lit(name).alias("chain_name"),
+                 F.lit(CHAIN_PLATFORMS[name]).alias("platform"))
+        for cid, name in CHAIN_NAMES.items()])))
     listed = (coins.platform_addresses(_catalogue(spark, tables_dir))
               .where(address_key("address") != "")
               .groupBy("platform").agg(F.count_distinct("id").alias("coins")))

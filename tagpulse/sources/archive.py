@@ -58,3 +58,17 @@ def calendar_predicate(start: dt.datetime, end: dt.datetime) -> Column:
         pred = pred | ((F.col("year") == year) & (F.col("month") == month)
                        & F.col("day_of_month").isin(*dom))
     return pred
+
+
+def compact_archive(spark, source_path: str, target_path: str) -> None:
+    """Rewrite an archive into a new location with one file per folder.
+
+    A streaming archive gains a small file per hour folder and micro-batch;
+    compaction gathers each folder's rows into one task. The source is only
+    read, and an existing target is refused.
+    """
+    if target_path.rstrip("/") == source_path.rstrip("/"):
+        raise ValueError("compaction must write to a new location, not the one it reads")
+    rows = spark.read.parquet(source_path).select(*ARCHIVE_COLUMNS)
+    (rows.repartition(*ARCHIVE_PARTITIONS)
+         .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(target_path))

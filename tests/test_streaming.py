@@ -1,6 +1,8 @@
 """The live job gives the same result however the log is split into
 micro-batches and however often it is stopped and restarted."""
 
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -145,3 +147,23 @@ def test_queries_run_side_by_side_as_a_service(spark, data_dir, tmp_path):
     _, want_totals = duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)
     current = snapshots.current_per_tag(job.read("engagement_snapshots"))
     assert rows_of(current.select("hashtag", *ENGAGEMENT_MEASURES)) == want_totals
+
+
+def test_archive_compaction_keeps_rows_and_reduces_files(spark, data_dir, tmp_path):
+    from tagpulse.sources.archive import ARCHIVE_COLUMNS, compact_archive
+
+    tables_dir = f"{data_dir}/sf0.001"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path, part in land(f"{tables_dir}/tweet_log.parquet", landing, 4):
+        pq.write_table(part, path)
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
+    job.finish([job.archive(file_tweet_log(spark, str(landing), max_files_per_trigger=1))])
+    source = str(tmp_path / "job" / "archive")
+    target = str(tmp_path / "compacted")
+    compact_archive(spark, source, target)
+    before, after = job.read("archive").select(*ARCHIVE_COLUMNS), spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
+    assert rows_of(before) == rows_of(after)
+    def count(root):
+        return sum(1 for _ in Path(root).rglob("*.parquet"))
+    assert count(target) <= count(source)
