@@ -1,7 +1,13 @@
 """Per-tag runs of activity that restart after an idle gap, kept as state.
 
-State is one small row per watched tag (the open run), so it is bounded by
-the watchlist. Each micro-batch emits every run it touched, including the
+Mentions are first reduced inside each input partition (no shuffle) to one
+row per (tag, time bucket): first and last arrival, count and sums. Buckets
+are as wide as the idle gap, so a run never splits inside one, and a tag
+that carries most mentions reaches its state function as a handful of
+partial rows per partition instead of all of its mentions.
+
+State is one small row per watched tag (the open run), bounded by the
+watchlist. Each micro-batch emits every run it touched, including the
 still-open one, as an upsert keyed by (hashtag, run_start).
 """
 
@@ -14,55 +20,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagpulse.session import ship_with_functions
-
 from tagpulse.streaming.dedupe import _micros
 
 SUMS = ["total_likes", "total_retweets", "total_replies", "total_quotes"]
 SOURCES = ["like_count", "retweet_count", "reply_count", "quote_count"]
+PARTIAL_SCHEMA = ("hashtag STRING, bucket BIGINT, first_us BIGINT, last_us BIGINT, total_tweets BIGINT, "
+                  "total_likes BIGINT, total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT")
 STATE_SCHEMA = ("run_start_us BIGINT, run_end_us BIGINT, total_tweets BIGINT, total_likes BIGINT, "
                 "total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT")
 OUTPUT_SCHEMA = ("hashtag STRING, run_start TIMESTAMP, run_end TIMESTAMP, total_tweets BIGINT, "
                  "total_likes BIGINT, total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT")
+MEASURES = ["total_tweets", *SUMS]
+
+
+def _partials_fn(gap_us: int):
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if rows.empty:
+                continue
+            t = _micros(rows["log_time"])
+            frame = pd.DataFrame({"hashtag": rows["hashtag"].values, "bucket": (t // gap_us).values,
+                                  "t": t.values,
+                                  **{s: rows[c].astype("int64").values for s, c in zip(SUMS, SOURCES)}})
+            agg = frame.groupby(["hashtag", "bucket"], sort=False).agg(
+                first_us=("t", "min"), last_us=("t", "max"), total_tweets=("t", "size"),
+                **{s: (s, "sum") for s in SUMS}).reset_index()
+            yield agg.astype({c: "int64" for c in ["bucket", "first_us", "last_us", *MEASURES]})
+    return fn
 
 
-def _runs_fn(idle_us: int):
+def _runs_fn(gap_us: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["log_time", "kafka_partition", "kafka_offset"], kind="stable")
-        t = _micros(rows["log_time"]).reset_index(drop=True)
-        prev = t.shift(1)
+        parts = pd.concat(list(batches), ignore_index=True)
+        buckets = (parts.groupby("bucket").agg(first_us=("first_us", "min"), last_us=("last_us", "max"),
+                                               **{m: (m, "sum") for m in MEASURES})
+                        .sort_index().reset_index(drop=True))
+        prev = buckets["last_us"].shift(1)
         open_run = state.get if state.exists else None
         if open_run is not None:
             prev.iloc[0] = open_run[1]
-        new = prev.isna() | ((t - prev) > idle_us)
-        run = new.cumsum()
-        counts = rows[SOURCES].reset_index(drop=True).astype("int64")
-        counts.columns = SUMS
-        frame = pd.concat([t.rename("t"), run.rename("run"), counts], axis=1)
-        agg = frame.groupby("run").agg(run_start_us=("t", "min"), run_end_us=("t", "max"),
-                                       total_tweets=("t", "size"),
-                                       **{c: (c, "sum") for c in SUMS}).reset_index()
+        new = prev.isna() | ((buckets["first_us"] - prev) > gap_us)
+        buckets["run"] = new.cumsum()
+        runs = buckets.groupby("run").agg(run_start_us=("first_us", "min"), run_end_us=("last_us", "max"),
+                                          **{m: (m, "sum") for m in MEASURES}).reset_index()
         if open_run is not None and not bool(new.iloc[0]):
-            first = agg.index[agg["run"] == 0][0]
-            agg.loc[first, "run_start_us"] = open_run[0]
-            for i, c in enumerate(["total_tweets", *SUMS]):
-                agg.loc[first, c] += open_run[2 + i]
-        last = agg.iloc[-1]
-        state.update(tuple(int(last[c]) for c in ["run_start_us", "run_end_us", "total_tweets", *SUMS]))
-        out = pd.DataFrame({
+            first = runs.index[runs["run"] == 0][0]
+            runs.loc[first, "run_start_us"] = open_run[0]
+            for i, m in enumerate(MEASURES):
+                runs.loc[first, m] += open_run[2 + i]
+        last = runs.iloc[-1]
+        state.update(tuple(int(last[c]) for c in ["run_start_us", "run_end_us", *MEASURES]))
+        yield pd.DataFrame({
             "hashtag": key[0],
-            "run_start": pd.to_datetime(agg["run_start_us"], unit="us"),
-            "run_end": pd.to_datetime(agg["run_end_us"], unit="us"),
-            "total_tweets": agg["total_tweets"].astype("int64"),
-            **{c: agg[c].astype("int64") for c in SUMS},
+            "run_start": pd.to_datetime(runs["run_start_us"], unit="us"),
+            "run_end": pd.to_datetime(runs["run_end_us"], unit="us"),
+            **{m: runs[m].astype("int64") for m in MEASURES},
         })
-        yield out
     return fn
 
 
 def idle_runs(mentions: DataFrame, idle_seconds: int = 3600) -> DataFrame:
-    """Runs per tag from a stream of watched mentions at their arrival time."""
+    """Runs per tag from a stream of watched mentions at their arrival time.
+
+    Mentions arriving in a later micro-batch than newer ones of the same tag
+    are assumed not to exist: the arrival time orders the stream.
+    """
     ship_with_functions()
-    return mentions.groupBy("hashtag").applyInPandasWithState(
-        _runs_fn(idle_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+    gap_us = idle_seconds * 1_000_000
+    partials = mentions.select("hashtag", "log_time", *SOURCES).mapInPandas(_partials_fn(gap_us), PARTIAL_SCHEMA)
+    return partials.groupBy("hashtag").applyInPandasWithState(
+        _runs_fn(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
