@@ -25,10 +25,10 @@ def read_landed_lines(spark, path: str) -> DataFrame:
 
 
 def stream_landed_lines(spark, path: str) -> DataFrame:
-    """New raw-line files in a folder as a stream, in the raw-tweets columns
-    (``line_id`` is unique within a micro-batch)."""
+    """New raw-line files in a folder as a stream: ``source_file``,
+    ``received_at`` (the file's landing time) and ``line``."""
     return (spark.readStream.text(path)
-                 .select(F.monotonically_increasing_id().alias("line_id"),
+                 .select(F.col("_metadata.file_path").alias("source_file"),
                          F.col("_metadata.file_modification_time").alias("received_at"),
                          F.col("value").alias("line")))
 

@@ -167,3 +167,30 @@ def test_archive_compaction_keeps_rows_and_reduces_files(spark, data_dir, tmp_pa
     def count(root):
         return sum(1 for _ in Path(root).rglob("*.parquet"))
     assert count(target) <= count(source)
+
+
+def test_streaming_producer_publishes_what_the_batch_producer_does(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tagpulse.plans.raw_stream import publish_raw_tweets
+    from tagpulse.sources.wire import decode_messages
+    from tagpulse.streaming.producer import ProducerJob
+
+    tables_dir = f"{data_dir}/sf0.001"
+    # raw lines with embedded line breaks cannot be landed one per line
+    lines = (spark.read.parquet(f"{tables_dir}/raw_tweets.parquet")
+             .where("line NOT LIKE '%\\n%' AND line NOT LIKE '%\\r%'"))
+    landing = str(tmp_path / "landing")
+    lines.select("line").repartition(3).write.text(landing)
+    job = ProducerJob(spark, str(tmp_path / "producer"))
+    job.run(landing)
+
+    published = decode_messages(spark.read.text(job.path("topic")))
+    cols = ["tweet_id", "text", "edit_tweet_ids", "hashtags", "language", "retweet_count", "reply_count",
+            "like_count", "quote_count", "author_id"]
+    got = published.select(*cols, F.unix_millis("created_at").alias("ms"))
+    kept = publish_raw_tweets(spark, tables_dir).join(lines.select("line_id"), "line_id", "left_semi")
+    want = kept.select(*cols, F.unix_millis("created_at").alias("ms"))
+    assert rows_of(got) == rows_of(want)
+    rejects = spark.read.parquet(job.path("rejects"))
+    assert rejects.count() + published.count() + lines.where("line RLIKE '^\\\\s*$'").count() == lines.count()
