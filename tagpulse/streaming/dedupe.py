@@ -74,8 +74,8 @@ def first_arrivals(decoded: DataFrame, idle_seconds: int = IDLE_SECONDS, buckets
                    watermark_delay: str = "10 minutes") -> DataFrame:
     """Pass the first arrival of each tweet id of an accepted-message stream.
 
-    ``buckets`` defaults to eight per shuffle partition, so the ids each
-    bucket remembers shrink as the cluster grows. Each touched bucket
+    ``buckets`` defaults to two per shuffle partition (at least 64), so the
+    ids each bucket remembers shrink as the cluster grows. Each touched bucket
     rewrites the ids it remembers, so the state written per micro-batch is
     about (ids seen in the idle period) x (touched buckets / buckets); more
     buckets trade that for more, smaller calls. Size it near the number of
@@ -84,7 +84,7 @@ def first_arrivals(decoded: DataFrame, idle_seconds: int = IDLE_SECONDS, buckets
     against remembered ids.
     """
     if buckets is None:
-        buckets = 8 * int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(64, 2 * int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ship_with_functions()
     columns = [c for c in decoded.columns if c != "_bucket"]
     keyed = (decoded.withColumn("_bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)))
