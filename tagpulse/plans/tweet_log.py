@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tagpulse.functions.calendar import seconds_between
-from tagpulse.operators.mentions import bounded_broadcast
-from tagpulse.operators.trends import next_offsets
+from tagpulse.operators.feed import RECENT_KEY, RECENT_TTL_SECONDS, recent_order, recent_rows, resolve_recent, visible
+from tagpulse.operators.offsets import resume_messages
 from tagpulse.schemas import RECENT_STORE, TWEET_COLUMNS
 from tagpulse.session import run_folder
 from tagpulse.sources import store
 from tagpulse.sources.tables import read_table
 from tagpulse.sources.wire import decode_messages, encode_message
 
-RECENT_TTL_SECONDS = 120
 LATE_SECONDS = 3600
-# Upper bound on (topic, partition) pairs for the offset table to be broadcast.
-MAX_PARTITIONS = 100_000
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,17 +54,6 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                   F.max(lag).alias("max_lag_seconds")))
 
 
-def resume_messages(log: DataFrame, archive: DataFrame | None) -> DataFrame:
-    """Messages to process after a stop: those at or after each partition's
-    next offset, and all of any partition the archive has never seen."""
-    if archive is None:
-        return log
-    nxt = next_offsets(archive)
-    joined = log.join(bounded_broadcast(nxt, MAX_PARTITIONS), ["topic", "kafka_partition"], "left")
-    return (joined.where(F.col("next_offset").isNull() | (F.col("kafka_offset") >= F.col("next_offset")))
-                  .select(*log.columns))
-
-
 def resume_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tweet-log messages the live job must process after a stop."""
     try:
@@ -86,54 +72,9 @@ WHERE n.next_offset IS NULL OR l.kafka_offset >= n.next_offset
 """
 
 
-def starting_offsets(archive: DataFrame, max_partitions: int = MAX_PARTITIONS) -> dict[str, dict[str, int]]:
-    """Kafka ``startingOffsets`` from the archive: {topic: {partition: offset}}.
-
-    One entry per (topic, partition), so it is bounded by the partition count.
-    """
-    rows = next_offsets(archive).limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError("too many topic partitions for a starting-offsets map")
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["topic"], {})[str(r["kafka_partition"])] = int(r["next_offset"])
-    return out
-
-
 # --- recent tweets --------------------------------------------------------------
 
 
-
-def recent_order() -> list[F.Column]:
-    """Newest copy first: write time, then partition and offset."""
-    return [F.col("written_at").desc(), F.col("kafka_partition").desc(), F.col("kafka_offset").desc()]
-
-RECENT_KEY = ["tweet_id", "user_id", "created_at"]
-RECENT_COLUMNS = ["tweet_id", "user_id", "created_at", "tweet_text", "like_count", "retweet_count",
-                  "reply_count", "quote_count", "hashtags", "written_at"]
-
-
-def recent_rows(decoded: DataFrame) -> DataFrame:
-    """Store rows for tagged tweets (watched or not), before deduplication."""
-    return (decoded.where(F.col("reject_reason").isNull() & (F.size("hashtags") > 0))
-                   .select("tweet_id", F.col("author_id").alias("user_id"), "created_at",
-                           F.col("text").alias("tweet_text"), "like_count", "retweet_count",
-                           "reply_count", "quote_count", "hashtags",
-                           F.col("log_time").alias("written_at"), "kafka_partition", "kafka_offset"))
-
-
-def resolve_recent(store_rows: DataFrame) -> DataFrame:
-    """The newest copy per (tweet, author, creation time)."""
-    return store.latest(store_rows, RECENT_KEY, recent_order()).select(*RECENT_COLUMNS)
-
-
-def visible(rows: DataFrame, as_of: dt.datetime | F.Column, ttl_seconds: int = RECENT_TTL_SECONDS) -> DataFrame:
-    """Rows written in ``(as_of - ttl, as_of]``."""
-    as_of_col = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
-    start = as_of_col - F.make_interval(secs=F.lit(ttl_seconds))
-    return rows.where((F.col("written_at") > start) & (F.col("written_at") <= as_of_col))
-
-
 def compact_recent(spark: SparkSession, store_path: str, target_path: str, as_of: dt.datetime,
                    ttl_seconds: int = RECENT_TTL_SECONDS) -> DataFrame:
     """Write the still-visible newest rows of the recent-tweets store to a new

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagpulse.functions.calendar import calendar_parts
 from tagpulse.functions.lexicon import sentiment_value
 from tagpulse.operators import mentions, snapshots, trends
+from tagpulse.operators.feed import recent_rows
+from tagpulse.operators.offsets import resume_messages
 from tagpulse.operators.words import tokens
-from tagpulse.functions.calendar import calendar_parts
-from tagpulse.plans.tweet_log import recent_rows, resume_messages
 from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT,
                               RECENT_STORE, REJECTS, RUN_STORE, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT,
                               TWEET_COLUMNS, WINDOW_STORE, WORD_WINDOW_STORE)

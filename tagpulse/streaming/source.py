@@ -40,7 +40,7 @@ def kafka_tweet_log(spark: SparkSession, bootstrap_servers: str, topic: str,
     """Messages of the tweet topic read from Kafka, in tweet-log columns.
 
     ``starting_offsets`` applies only when the query has no checkpoint yet;
-    see :func:`tagpulse.plans.tweet_log.starting_offsets`.
+    see :func:`tagpulse.operators.offsets.starting_offsets`.
     """
     reader = (spark.readStream.format("kafka")
                    .option("kafka.bootstrap.servers", bootstrap_servers)

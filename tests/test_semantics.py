@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.calendar import calendar_parts, weekday_name, whole_days_between
 from tagpulse.functions.lexicon import label_of, sentiment_hits
 from tagpulse.functions.text import word_tokens
-from tagpulse.operators import coins, mentions, runs, snapshots, trends
+from tagpulse.operators import coins, feed, mentions, runs, snapshots, trends
 from tagpulse.operators.ranking import with_positions
 from tagpulse.plans import tweet_log
 from tagpulse.sources import store
@@ -150,7 +150,7 @@ def test_recent_feed_drops_rows_exactly_at_the_lifetime(spark):
     as_of = dt.datetime(2026, 2, 2, 12, 0, 0, tzinfo=UTC)
     rows = spark.createDataFrame([(as_of - dt.timedelta(seconds=119),), (as_of - dt.timedelta(seconds=120),)],
                                  "written_at TIMESTAMP")
-    assert tweet_log.visible(rows, as_of).count() == 1
+    assert feed.visible(rows, as_of).count() == 1
 
 
 def test_recent_peaks_of_nothing_are_zero(spark, tables):
@@ -226,10 +226,10 @@ def test_recent_compaction_keeps_only_visible_newest_rows(spark, data_dir, tmp_p
     d = f"{data_dir}/sf0.001"
     log = spark.read.parquet(f"{d}/tweet_log.parquet")
     path = str(tmp_path / "recent")
-    store.upsert(tweet_log.recent_rows(decode_messages(log)), path, 0)
+    store.upsert(feed.recent_rows(decode_messages(log)), path, 0)
     as_of = log.agg(F.max("log_time")).first()[0]
     compacted = tweet_log.compact_recent(spark, path, str(tmp_path / "recent-compact"), as_of, 3600)
-    expected = tweet_log.visible(tweet_log.resolve_recent(store.read_store(spark, path)), as_of, 3600)
-    cols = tweet_log.RECENT_COLUMNS
+    expected = feed.visible(feed.resolve_recent(store.read_store(spark, path)), as_of, 3600)
+    cols = feed.RECENT_COLUMNS
     assert compacted.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(compacted.select(*cols)).count() == 0

@@ -80,6 +80,7 @@ def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
 
     from pyspark.sql import functions as F
 
+    from tagpulse.operators import feed
     from tagpulse.plans import tweet_log
     from tagpulse.sources.wire import decode_messages
 
@@ -100,7 +101,7 @@ def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
     assert rejects.count() == decoded.where("reject_reason IS NOT NULL").count()
     assert rejects.where("value IS NULL AND reject_reason <> 'bad_json'").count() == 0
 
-    recent = tweet_log.resolve_recent(job.read("recent_tweets"))
+    recent = feed.resolve_recent(job.read("recent_tweets"))
     _, want = duckdb_rows(tables_dir, tweet_log.WRITE_RECENT_TWEETS_SQL)
     assert rows_of(recent) == want
 
