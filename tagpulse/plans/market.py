@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.chains import CHAIN_NAMES, CHAIN_PLATFORMS
+from tagpulse.functions.chains import CHAIN_NAMES, CHAIN_PLATFORMS, chain_name
 from tagpulse.functions.keys import address_key, ticker_key
 from tagpulse.operators import coins
 from tagpulse.session import run_folder
@@ -165,10 +165,10 @@ FROM coin_markets WHERE id IN (SELECT coin_id FROM watchlist)
 def chain_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known chains with their catalogue platform and how many coins have a
     contract address there (0 when the catalogue has none)."""
-    chains = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(cid).alias("chain_id"), F.lit(name).alias("chain_name"),
-                 F.lit(CHAIN_PLATFORMS[name]).alias("platform"))
-        for cid, name in CHAIN_NAMES.items()])))
+    platforms = F.create_map(*[F.lit(x) for kv in CHAIN_PLATFORMS.items() for x in kv])
+    chains = (spark.range(1).select(F.explode(F.array(*[F.lit(cid) for cid in CHAIN_NAMES])).alias("chain_id"))
+                   .withColumn("chain_name", chain_name("chain_id"))
+                   .withColumn("platform", F.element_at(platforms, F.col("chain_name"))))
     listed = (coins.platform_addresses(_catalogue(spark, tables_dir))
               .where(address_key("address") != "")
               .groupBy("platform").agg(F.count_distinct("id").alias("coins")))

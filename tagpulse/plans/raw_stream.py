@@ -14,6 +14,7 @@ from tagpulse.session import run_folder
 from tagpulse.sources import raw
 from tagpulse.sources.tables import read_table
 from tagpulse.sources.wire import encode_message
+from tagpulse.streaming.source import publish_to_kafka
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,13 +26,19 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
     return raw.flatten(raw.parse_lines(lines))
 
 
-def publish(flat: DataFrame, topic_path: str, rejects_path: str) -> None:
-    """Write rejected lines with their reason, and each tweet as wire JSON
-    (one unkeyed message per line) to the topic folder."""
+def publish(flat: DataFrame, topic_path: str, rejects_path: str,
+            kafka: tuple[str, str] | None = None) -> None:
+    """Write rejected lines with their reason, and each tweet as wire JSON,
+    unkeyed: to Kafka when ``kafka`` is (bootstrap servers, topic), else one
+    message per line to the topic folder."""
     bad = flat.where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != raw.BLANK))
     bad.select("line_id", "received_at", "line", "reject_reason").write.mode("append").parquet(rejects_path)
     good = flat.where(F.col("reject_reason").isNull())
-    good.select(encode_message(good).alias("value")).write.mode("append").text(topic_path)
+    messages = good.select(encode_message(good).alias("value"))
+    if kafka:
+        publish_to_kafka(messages, *kafka)
+    else:
+        messages.write.mode("append").text(topic_path)
 
 
 def publish_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

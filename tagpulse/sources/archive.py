@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.calendar import calendar_parts
 from tagpulse.schemas import ARCHIVE_PARTITIONS, ORIGIN_COLUMNS, TWEET_COLUMNS
+from tagpulse.sources.tables import read_archive_path
 
 ARCHIVE_COLUMNS = [*TWEET_COLUMNS, *ORIGIN_COLUMNS, "year", "month", "day_of_month", "hour"]
 
@@ -69,6 +70,6 @@ def compact_archive(spark, source_path: str, target_path: str) -> None:
     """
     if target_path.rstrip("/") == source_path.rstrip("/"):
         raise ValueError("compaction must write to a new location, not the one it reads")
-    rows = spark.read.parquet(source_path).select(*ARCHIVE_COLUMNS)
+    rows = read_archive_path(spark, source_path).select(*ARCHIVE_COLUMNS)
     (rows.repartition(*ARCHIVE_PARTITIONS)
          .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(target_path))

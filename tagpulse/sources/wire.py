@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.calendar import epoch_millis
-from tagpulse.schemas import TWEET_COLUMNS, WIRE_READ
+from tagpulse.functions.calendar import epoch_millis, from_epoch_millis
+from tagpulse.schemas import WIRE_READ
 
 BAD_JSON, NO_ID, NO_TIME = "bad_json", "no_id", "no_time"
 
@@ -57,7 +57,7 @@ def decode_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
         "hashtags": good(F.coalesce(w["hashtags"], F.array().cast("array<string>"))),
         "language": good(w["language"]),
         **{name: good(_count(w[src])) for name, src in _COUNTS.items()},
-        "created_at": good(F.timestamp_millis(created.try_cast("bigint"))),
+        "created_at": good(from_epoch_millis(created.try_cast("bigint"))),
         "author_id": good(w["authorId"]),
     }
     return parsed.withColumns(fields).drop("_wire")
@@ -94,8 +94,3 @@ def encode_message(tweets: DataFrame) -> Column:
         ),
         {"ignoreNullFields": "false"},
     )
-
-
-def tweet_fields(df: DataFrame, *extra: str) -> DataFrame:
-    """Keep the tweet columns plus any ``extra`` ones, in that order."""
-    return df.select(*extra, *TWEET_COLUMNS)

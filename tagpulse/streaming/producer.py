@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.sources import raw
 from tagpulse.sources.wire import encode_message
+from tagpulse.streaming.source import stream_to_kafka
 
 
 @dataclass
@@ -48,10 +49,8 @@ class ProducerJob:
         good = self.flat(landing).where(F.col("reject_reason").isNull())
         messages = good.select(encode_message(good).alias("value"))
         if kafka:
-            writer = (messages.writeStream.format("kafka")
-                              .option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1]))
-        else:
-            writer = messages.writeStream.format("text").option("path", self.path("topic"))
+            return stream_to_kafka(messages, kafka[0], kafka[1], self.path("_checkpoints/topic"), self.trigger)
+        writer = messages.writeStream.format("text").option("path", self.path("topic"))
         return self._start(writer, "topic")
 
     def run(self, landing: str, kafka: tuple[str, str] | None = None) -> list[StreamingQuery]:

@@ -60,10 +60,14 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
              .option("topic", topic).save())
 
 
-def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                    trigger: dict | None = None):
     """Continuously publish a stream's ``value`` column to a Kafka topic."""
-    return (messages.select(F.col("value").cast("string").alias("value"))
-                    .writeStream.format("kafka")
-                    .option("kafka.bootstrap.servers", bootstrap_servers)
-                    .option("topic", topic)
-                    .option("checkpointLocation", checkpoint).start())
+    writer = (messages.select(F.col("value").cast("string").alias("value"))
+                      .writeStream.format("kafka")
+                      .option("kafka.bootstrap.servers", bootstrap_servers)
+                      .option("topic", topic)
+                      .option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
