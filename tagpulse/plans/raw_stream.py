@@ -55,14 +55,24 @@ def publish_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.where(F.col("reject_reason").isNull()).select("line_id", *TWEET_COLUMNS)
 
 
+def captured(lines: DataFrame) -> DataFrame:
+    """Documents that are not retweets, each with its line exactly as received."""
+    docs = raw.documents(raw.parse_lines(lines))
+    return docs.where(raw.not_retweet()).select(
+        "line_id", F.col("doc.data.id").alias("tweet_id"),
+        raw.first_reference_type().alias("first_reference_type"), F.col("line").alias("document"))
+
+
+def append_capture(kept: DataFrame, path: str) -> None:
+    """Append captured documents to a JSON-lines folder, one per line."""
+    kept.select("document").write.mode("append").text(path)
+
+
 def capture_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture job: append documents that are not retweets to a JSON-lines
     folder, each line exactly as received."""
-    docs = raw.documents(raw.parse_lines(_lines(spark, tables_dir)))
-    kept = docs.where(raw.not_retweet()).select(
-        "line_id", F.col("doc.data.id").alias("tweet_id"),
-        raw.first_reference_type().alias("first_reference_type"), F.col("line").alias("document"))
-    kept.select("document").write.mode("append").text(run_folder(spark, "capture"))
+    kept = captured(_lines(spark, tables_dir))
+    append_capture(kept, run_folder(spark, "capture"))
     return kept
 
 

@@ -34,10 +34,15 @@ def decode_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every message; rejected ones are also kept, with their raw
     value, in a rejects table."""
     decoded = decoded_log(_log(spark, tables_dir))
+    quarantine(decoded, run_folder(spark, "rejects"))
+    return decoded.select("topic", "kafka_partition", "kafka_offset", *TWEET_COLUMNS, "reject_reason")
+
+
+def quarantine(decoded: DataFrame, path: str) -> None:
+    """Append the messages that did not decode, raw value and reason, to ``path``."""
     (decoded.where(F.col("reject_reason").isNotNull())
             .select("topic", "kafka_partition", "kafka_offset", "log_time", "value", "reject_reason")
-            .write.mode("append").parquet(run_folder(spark, "rejects")))
-    return decoded.select("topic", "kafka_partition", "kafka_offset", *TWEET_COLUMNS, "reject_reason")
+            .write.mode("append").parquet(path))
 
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:

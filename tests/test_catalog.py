@@ -125,3 +125,27 @@ def test_live_reports_keep_their_laws(spark, data_dir):
     assert {r.hashtag: r.t for r in windows.collect()} == {k: 3 * v for k, v in running.items()}
     runs = live.expiring_totals(spark, d).groupBy("hashtag").agg(F.sum("total_tweets").alias("t"))
     assert {r.hashtag: r.t for r in runs.collect()} == running
+
+
+def test_capture_folder_holds_each_kept_document_once(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/odd/raw_tweets.parquet")
+    kept = raw_stream.captured(lines)
+    folder = str(tmp_path / "capture")
+    raw_stream.append_capture(kept, folder)
+    back = spark.read.text(folder).withColumnRenamed("value", "document")
+    assert back.exceptAll(kept.select("document")).count() == 0
+    assert kept.select("document").exceptAll(back).count() == 0
+
+
+def test_quarantine_keeps_every_rejected_message_with_its_value(spark, data_dir, tmp_path):
+    from tagpulse.sources.wire import decode_messages
+    log = spark.read.parquet(f"{data_dir}/odd/tweet_log.parquet")
+    decoded = decode_messages(log)
+    folder = str(tmp_path / "rejects")
+    tweet_log.quarantine(decoded, folder)
+    rejects = spark.read.parquet(folder)
+    want = decoded.where("reject_reason IS NOT NULL").select("topic", "kafka_partition", "kafka_offset",
+                                                            "value", "reject_reason")
+    got = rejects.select("topic", "kafka_partition", "kafka_offset", "value", "reject_reason")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert rejects.count() > 0
