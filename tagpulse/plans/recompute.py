@@ -42,6 +42,12 @@ def scored_mentions(archive: DataFrame, watchlist: DataFrame, deduplicate: bool
                                      "like_count", "retweet_count", "reply_count", "quote_count")
 
 
+BATCH_ENGAGEMENT = ("hashtag STRING, total_tweets BIGINT, total_likes BIGINT, total_retweets BIGINT, "
+                    "total_replies BIGINT, total_quotes BIGINT, timestamp TIMESTAMP, record_date STRING")
+BATCH_SENTIMENT = ("hashtag STRING, total_tweets BIGINT, total_positives BIGINT, total_negatives BIGINT, "
+                   "total_neutrals BIGINT, timestamp TIMESTAMP, record_date STRING")
+
+
 def _write(table: DataFrame, path: str, partition: str) -> None:
     (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(partition).parquet(path))
@@ -71,8 +77,10 @@ def recompute(spark: SparkSession, archive: DataFrame, watchlist: DataFrame, out
                f"{out_dir}/total_sentiment_batch", "record_date")
     finally:
         daily.unpersist()
-    eng = spark.read.parquet(f"{out_dir}/total_tweets_batch").where(F.col("record_date") == run_date.isoformat())
-    sen = spark.read.parquet(f"{out_dir}/total_sentiment_batch").where(F.col("record_date") == run_date.isoformat())
+    day = F.col("record_date") == run_date.isoformat()
+    # declared schemas: a run without watched mentions writes no files
+    eng = spark.read.schema(BATCH_ENGAGEMENT).parquet(f"{out_dir}/total_tweets_batch").where(day)
+    sen = spark.read.schema(BATCH_SENTIMENT).parquet(f"{out_dir}/total_sentiment_batch").where(day)
     return (eng.select("hashtag", *ENGAGEMENT_MEASURES)
                .join(sen.select("hashtag", *SENTIMENT_MEASURES[1:]), "hashtag"))
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import math
 from collections import Counter
 
@@ -32,6 +33,11 @@ def duckdb_rows(tables_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        path = f"{tables_dir}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return rel.columns, Counter(tuple(norm(v) for v in r) for r in rel.fetchall())
