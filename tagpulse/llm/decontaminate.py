@@ -65,7 +65,7 @@ def coverage(item: np.ndarray, passage: np.ndarray, shortest: int = SHORTEST_TIL
                 if free_passage[to:to + most].all() and (item[at:at + most] == passage[to:to + most]).all():
                     free_item[at:at + most] = free_passage[to:to + most] = False
                     break
-    return 1 - free_item.mean()
+    return float((~free_item).sum() / len(item))
 
 
 @dataclass(frozen=True)

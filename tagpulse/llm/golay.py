@@ -54,13 +54,16 @@ def _codewords(segment: np.ndarray, tables) -> tuple[np.ndarray, np.ndarray]:
 def shared_keys(fingerprints: np.ndarray, tables) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each fingerprint (rows) and which places hold one.
 
-    Two fingerprints at 4 or fewer differing bits share a key. Over three
-    segments the errors fall in one of two ways:
+    The two lowest bits of a key are its side. Two fingerprints at 4 or fewer
+    differing bits share a key without regard to its side, and there are either
+    both on side 2 or on sides 0 and 1. Over three segments the errors fall in
+    one of two ways:
 
     * a segment has none: it is equal, and of the other bits, cut in five
       blocks, one block is equal too;
     * every segment has one: then two segments have exactly one, so both share
-      a codeword index, and whether their parities agree stays the same.
+      a codeword index and change their parity: the side is the first one's
+      parity, and whether the two parities agree stays the same.
     """
     fingerprints = fingerprints.astype(np.uint64)
     part = [fingerprints >> np.uint64(at) & np.uint64((1 << n) - 1) for at, n in SEGMENTS]
@@ -74,11 +77,11 @@ def shared_keys(fingerprints: np.ndarray, tables) -> tuple[np.ndarray, np.ndarra
         for b in range(BLOCKS):
             block = rest >> np.uint64(cuts[b]) & np.uint64((1 << cuts[b + 1] - cuts[b]) - 1)
             tag = np.uint64(i * 8 + b)
-            keys.append(((part[i] << np.uint64(9) | block) << np.uint64(5) | tag)[:, None])
+            keys.append(((part[i] << np.uint64(9) | block) << np.uint64(7) | tag << np.uint64(2) | np.uint64(2))[:, None])
             held.append(np.ones((len(block), 1), bool))
         (a, has_a), (b, has_b) = near[i], near[j]
         pair = (a[:, :, None] << np.uint64(12) | b[:, None, :]).reshape(len(a), 36)
-        keys.append((pair << np.uint64(1) | (parity[i] ^ parity[j])[:, None]) << np.uint64(5)
-                    | np.uint64(i * 8 + BLOCKS))
+        keys.append((pair << np.uint64(1) | (parity[i] ^ parity[j])[:, None]) << np.uint64(7)
+                    | np.uint64((i * 8 + BLOCKS) << 2) | parity[i][:, None])
         held.append((has_a[:, :, None] & has_b[:, None, :]).reshape(len(a), 36))
     return np.hstack(keys).astype(np.int64), np.hstack(held)

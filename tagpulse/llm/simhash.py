@@ -89,8 +89,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the keys find differences of 4 bits or fewer")
-    keyed = distinct.select("fingerprint", F.explode(_keys(F.col("fingerprint"))).alias("key"))
-    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    keyed = (distinct.select("fingerprint", F.explode(_keys(F.col("fingerprint"))).alias("sided"))
+                     .select("fingerprint", F.shiftright("sided", 2).alias("key"), F.col("sided").bitwiseAND(3).alias("side")))
+    bucket = Window.partitionBy("key")
+    shared = (keyed.withColumns({"n": F.count(F.lit(1)).over(bucket), "low_side": F.min("side").over(bucket),
+                                 "high_side": F.max("side").over(bucket)})
+                   .where("n > 1 and (high_side = 2 or low_side < high_side)"))
     pieces = F.ceil(F.col("n") / PIECE)
     dealt = (shared.withColumn("pieces", pieces)
                    .withColumn("piece", F.pmod(F.xxhash64("fingerprint"), F.col("pieces")))
