@@ -48,14 +48,15 @@ def _record(archive: str, written: str) -> Column:
     return F.concat(F.lit(_opening(archive)), F.concat_ws("\r\n", *lines), F.lit(END), block)
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, page_id: str = "page_id", url: str = "url",
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, compression: str = "gzip", page_id: str = "page_id", url: str = "url",
                    html: str = "html") -> str:
     """Write a WARC record per row of ``pages`` to the new ``folder``; returns the archive's id.
 
     Pages whose payload of ``min_bytes`` or more also belongs to a page with a
     larger id become revisit records without it. Spark's text writer ends each
     record with the blank lines that the format asks for, so the files can be on
-    any file system that Spark writes to. Null pages have an empty payload and
+    any file system that Spark writes to. They are compressed as a whole; with
+    ``compression="none"`` several tasks can read one file. Null pages have an empty payload and
     null urls no target.
     """
     archive, written = str(uuid.uuid4()), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -64,15 +65,15 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, page_id
                         F.sha1(payload).alias("digest"), F.octet_length(payload).cast("bigint").alias("bytes"))
     revisits = resolve_revisits(rows, min_bytes)
     records = rows.join(revisits, ["page_id", "digest"], "left").select(_record(archive, written).alias("value"))
-    records.write.option("lineSep", END).text(folder)
+    records.write.options(lineSep=END, compression=compression).text(folder)
     return archive
 
 
 def read_archives(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     """The records of the archive ``archive`` in ``folder``.
 
-    Files are split at the records' opening lines, so many tasks can share a
-    large file. Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
+    Files are cut at the records' opening lines, so a task holds one record at
+    a time. Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload`` (null for revisits), ``payload_bytes`` and ``payload_digest``;
     for responses the last two are worked out from the payload as read.
     """

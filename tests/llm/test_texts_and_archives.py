@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tagpulse.llm import quality
 from tagpulse.llm.html_text import extracted, main_text
 from tagpulse.llm.warc import read_archives, write_archives
@@ -71,14 +73,15 @@ def test_article_is_found_between_everything_else(spark, documents):
     assert got[10].split("\n") == want * 40
 
 
-def test_archives_read_back_what_was_written(spark):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archives_read_back_what_was_written(spark, compression):
     long = "line\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:0>\r\n\r\nü " * 40
     html = [long, long, long, "short", "short", None, "", long + "\r\n", long + "\r\n\r\n", "x" * 999, "x" * 999, "é" * 500, "é" * 500]
     rows = [(i, None if i == 3 else f"http://a.example/{i}\r\nX: y", page, "kept") for i, page in enumerate(html)]
     rows += [(None, None, long, "kept"), (12, "http://again", "é" * 500, "kept")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, digest string").repartition(3)
     folder = run_folder(spark, "archive-test")
-    archive = write_archives(pages, folder)
+    archive = write_archives(pages, folder, compression=compression)
     read = read_archives(spark, folder, archive).collect()
     assert len(read) == len(rows)
     original = {2: None, 0: 2, 1: 2, 11: 12, 12: None}
