@@ -12,14 +12,6 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.keys import tag_key, ticker_key
 
-# Upper bound on the watched set for it to be shipped whole to every task.
-# The watchlist is a ranked top-N coin list, so it stays far below this.
-MAX_WATCHED = 100_000
-
-
-class WatchlistTooLarge(ValueError):
-    """The watched set exceeds the size that may be broadcast."""
-
 
 def watched_tags(watchlist: DataFrame) -> DataFrame:
     """W: one row per distinct watched tag (``hashtag``)."""
@@ -27,24 +19,6 @@ def watched_tags(watchlist: DataFrame) -> DataFrame:
                      .where(F.col("hashtag").isNotNull()).distinct())
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_WATCHED) -> DataFrame:
-    """Mark ``small`` for broadcast after checking that it has at most
-    ``max_rows`` rows; a larger side is left to a shuffled join."""
-    if small.isStreaming:
-        return small
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
-def watched_list(watched: DataFrame, max_rows: int = MAX_WATCHED) -> list[str]:
-    """W as a sorted Python list, for array expressions; its size is checked."""
-    rows = watched.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise WatchlistTooLarge(f"more than {max_rows} watched tags")
-    return sorted(r[0] for r in rows)
-
-
 def explode_mentions(tweets: DataFrame, *carry: str) -> DataFrame:
     """One row per hashtag occurrence: ``hashtag`` (lower-cased) plus ``carry``.
 
@@ -57,10 +31,10 @@ def keep_watched(mentions: DataFrame, watched: DataFrame) -> DataFrame:
     """Mentions whose tag is in W.
 
     A semi-join: a ticker listed twice in the watchlist never multiplies a
-    mention, and an empty watchlist keeps nothing. W is broadcast once its
-    size is checked, so the mentions are never shuffled for the match.
+    mention, and an empty watchlist keeps nothing. The optimizer broadcasts W
+    while its bytes allow it, and shuffles partial data otherwise.
     """
-    return mentions.join(bounded_broadcast(watched), "hashtag", "left_semi")
+    return mentions.join(watched, "hashtag", "left_semi")
 
 
 def watched_mentions(tweets: DataFrame, watchlist: DataFrame, *carry: str) -> DataFrame:
@@ -75,5 +49,5 @@ def positioned_mentions(tweets: DataFrame, watched: DataFrame, *carry: str) -> D
     flagged = watched.select("hashtag", F.lit(True).alias("watched"))
     return (exploded.withColumn("position", (F.col("position") + 1).cast("int"))
                     .withColumn("hashtag", tag_key("tag"))
-                    .join(bounded_broadcast(flagged), "hashtag", "left")
+                    .join(flagged, "hashtag", "left")
                     .withColumn("watched", F.coalesce("watched", F.lit(False))))

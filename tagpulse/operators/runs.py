@@ -14,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.operators.trends import ENGAGEMENT_SUMS
+from tagpulse.schemas import ENGAGEMENT_MEASURES
 
 
 def idle_gap_runs(mentions: DataFrame, time_col: str, gap_seconds: int,
                   keys: Sequence[str] = ("hashtag",)) -> DataFrame:
-    """One row per (keys, run): run_start, run_end, mentions and engagement sums.
+    """One row per (keys, run): run_start, run_end and the summed engagement measures.
+
+    ``mentions`` has those measures per row, for one mention or for many of one instant.
 
     A new run starts at a key's first mention and whenever the gap to the
     previous mention is strictly more than ``gap_seconds``.
@@ -29,8 +31,7 @@ def idle_gap_runs(mentions: DataFrame, time_col: str, gap_seconds: int,
     buckets = (mentions.withColumn("_bucket", F.floor(t / F.lit(gap_us)))
                        .groupBy(*keys, "_bucket")
                        .agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
-                            F.count(F.lit(1)).alias("total_tweets"),
-                            *[F.sum(src).alias(name) for name, src in ENGAGEMENT_SUMS.items()]))
+                            *[F.sum(name).alias(name) for name in ENGAGEMENT_MEASURES]))
     w = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(w)
     starts = F.when(prev_last.isNull()
@@ -39,6 +40,5 @@ def idle_gap_runs(mentions: DataFrame, time_col: str, gap_seconds: int,
     numbered = buckets.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(running))
     return (numbered.groupBy(*keys, "_run")
                     .agg(F.min("_first").alias("run_start"), F.max("_last").alias("run_end"),
-                         F.sum("total_tweets").cast("bigint").alias("total_tweets"),
-                         *[F.sum(name).cast("bigint").alias(name) for name in ENGAGEMENT_SUMS])
+                         *[F.sum(name).cast("bigint").alias(name) for name in ENGAGEMENT_MEASURES])
                     .drop("_run"))

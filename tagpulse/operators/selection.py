@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +9,23 @@ from tagpulse.functions.keys import tag_key
 from tagpulse.sources.raw import cashtag_tags, hashtag_tags, not_retweet
 
 
-def _matched(tags: Column, watched: Sequence[str]) -> Column:
-    wanted = F.array(*[F.lit(t) for t in watched]).cast("array<string>")
-    return F.sort_array(F.array_intersect(F.transform(tags, tag_key), wanted))
+def _with_watched(docs: DataFrame, tags: Column, watched: DataFrame, name: str) -> DataFrame:
+    """Documents with at least one of their ``tags`` in ``watched``, and the distinct ones as ``name``."""
+    named = docs.select("line_id", F.col("doc.data.id").alias("tweet_id"),
+                        F.explode(F.array_distinct(F.transform(tags, tag_key))).alias("hashtag"))
+    return (named.join(watched, "hashtag", "left_semi").groupBy("line_id")
+                 .agg(F.first("tweet_id").alias("tweet_id"), F.sort_array(F.collect_set("hashtag")).alias(name)))
 
 
-def by_rule(docs: DataFrame, watched: Sequence[str]) -> DataFrame:
+def by_rule(docs: DataFrame, watched: DataFrame) -> DataFrame:
     """English non-retweets with at least one watched hashtag, and the
     distinct watched tags they carry."""
-    matched = _matched(hashtag_tags(), watched)
-    data = F.col("doc.data")
-    return (docs.where((data["lang"] == "en") & not_retweet())
-                .select("line_id", data["id"].alias("tweet_id"), matched.alias("matched"))
-                .where(F.size("matched") > 0))
+    return _with_watched(docs.where((F.col("doc.data.lang") == "en") & not_retweet()), hashtag_tags(), watched, "matched")
 
 
-def by_cashtag(docs: DataFrame, watched: Sequence[str]) -> DataFrame:
+def by_cashtag(docs: DataFrame, watched: DataFrame) -> DataFrame:
     """Documents naming a watched coin by cashtag, with the symbols named."""
-    symbols = _matched(cashtag_tags(), watched)
-    return (docs.select("line_id", F.col("doc.data.id").alias("tweet_id"), symbols.alias("symbols"))
-                .where(F.size("symbols") > 0))
+    return _with_watched(docs, cashtag_tags(), watched, "symbols")
 
 
 def rule_labels(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.plans import archive_reports, dashboard, learned, live, market, raw_stream, recompute, tweet_log, words
+from tagpulse.plans import archive_reports, dashboard, insights, learned, live, market, raw_stream, recompute, tweet_log, words
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -82,6 +82,14 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "with_ingest_metadata": live.with_ingest_metadata,
         "archive_tweets": live.archive_tweets,
         "learned_sentiment": learned.learned_sentiment,
+        "interval_sentiment": insights.interval_sentiment,
+        "author_leaderboard": insights.author_leaderboard,
+        "sentiment_vs_price": insights.sentiment_vs_price,
+        "sentiment_price_lag": insights.sentiment_price_lag,
+        "trending_tags": insights.trending_tags,
+        "co_mentioned_tags": insights.co_mentioned_tags,
+        "archive_gaps": insights.archive_gaps,
+        "serve_totals": insights.serve_totals,
     }
 
 
@@ -152,4 +160,12 @@ def reference_sql() -> dict[str, str]:
         "expiring_totals": live.EXPIRING_TOTALS_SQL,
         "tumbling_word_counts": live.TUMBLING_WORD_COUNTS_SQL,
         "archive_tweets": live.ARCHIVE_TWEETS_SQL,
+        "interval_sentiment": insights.INTERVAL_SENTIMENT_SQL,
+        "author_leaderboard": insights.AUTHOR_LEADERBOARD_SQL,
+        "sentiment_vs_price": insights.SENTIMENT_VS_PRICE_SQL,
+        "sentiment_price_lag": insights.SENTIMENT_PRICE_LAG_SQL,
+        "trending_tags": insights.TRENDING_TAGS_SQL,
+        "co_mentioned_tags": insights.CO_MENTIONED_TAGS_SQL,
+        "archive_gaps": insights.ARCHIVE_GAPS_SQL,
+        "serve_totals": insights.SERVE_TOTALS_SQL,
     }

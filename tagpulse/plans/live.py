@@ -8,12 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import snapshots
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
 from tagpulse.session import run_folder
 from tagpulse.sources.store import latest
 from tagpulse.sources.tables import read_table
-from tagpulse.streaming.live import ARRIVAL_COLUMNS, LiveJob
+from tagpulse.streaming.live import LiveJob
 from tagpulse.streaming.source import file_tweet_log
 from tagpulse.plans.tweet_log import ACCEPTED_SQL
 
@@ -26,68 +25,56 @@ def live_job(spark: SparkSession, tables_dir: str, label: str) -> tuple[LiveJob,
     return job, (lambda: file_tweet_log(spark, f"{tables_dir.rstrip('/')}/tweet_log.parquet"))
 
 
+def processed(spark: SparkSession, tables_dir: str, label: str) -> LiveJob:
+    """A live job that has drained the tweet log, without its archive."""
+    job, source = live_job(spark, tables_dir, label)
+    job.finish([job.process(source())])
+    return job
+
+
 def process_tweet_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live job: archive, quarantine, recent tweets, deduplication, running
     totals and sliding windows; returns each watched tag's running engagement."""
     job, source = live_job(spark, tables_dir, "live")
-    job.run(source, with_windows=True)
-    current = snapshots.current_per_tag(job.read("engagement_snapshots"))
-    return current.select("hashtag", *ENGAGEMENT_MEASURES)
+    job.run(source)
+    return job.totals().select("hashtag", *ENGAGEMENT_MEASURES)
 
 
 def running_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mentions per sentiment class per watched tag over the stream."""
-    job, source = live_job(spark, tables_dir, "running")
-    job.finish([job.deduplicate(source())])
-    job.finish([job.running_totals()])
-    return snapshots.current_per_tag(job.read("sentiment_snapshots")).select("hashtag", *SENTIMENT_MEASURES)
+    return processed(spark, tables_dir, "running").totals().select("hashtag", *SENTIMENT_MEASURES)
 
 
 def dedupe_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrivals of each tweet id, forgetting ids idle for an hour."""
-    job, source = live_job(spark, tables_dir, "dedupe")
-    job.finish([job.deduplicate(source())])
-    return job.read("first_arrivals").select(*ARRIVAL_COLUMNS)
-
-
-def _windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job, source = live_job(spark, tables_dir, "windows")
-    job.finish([job.deduplicate(source())])
-    job.finish([job.sliding_windows()])
-    return job.newest("windows", ["window_start", "hashtag"])
+    return processed(spark, tables_dir, "dedupe").first_arrivals()
 
 
 def sliding_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement per watched tag over 30 s windows sliding every 10 s."""
-    return _windows(spark, tables_dir).select(*WINDOW_COLUMNS, *ENGAGEMENT_MEASURES)
+    return processed(spark, tables_dir, "windows").windows().select(*WINDOW_COLUMNS, *ENGAGEMENT_MEASURES)
 
 
 def sliding_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment classes per watched tag over 30 s windows sliding every 10 s."""
-    return _windows(spark, tables_dir).select(*WINDOW_COLUMNS, *SENTIMENT_MEASURES)
+    return processed(spark, tables_dir, "windows").windows().select(*WINDOW_COLUMNS, *SENTIMENT_MEASURES)
 
 
 def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each watched tag's most recent non-empty sliding window."""
-    rows = _windows(spark, tables_dir).select(*WINDOW_COLUMNS, *ENGAGEMENT_MEASURES)
-    return latest(rows, ["hashtag"], [F.col("window_start").desc()])
+    return latest(sliding_engagement(spark, tables_dir), ["hashtag"], [F.col("window_start").desc()])
 
 
 def expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of engagement per watched tag, restarting after an idle hour."""
-    job, source = live_job(spark, tables_dir, "runs")
-    job.finish([job.deduplicate(source())])
-    job.finish([job.expiring_runs()])
-    return job.newest("runs", ["hashtag", "run_start"]).select(
-        "hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES)
+    return processed(spark, tables_dir, "runs").runs().select("hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES)
 
 
 def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per 30 s window of arrival over all accepted messages."""
     job, source = live_job(spark, tables_dir, "words")
     job.finish([job.tumbling_words(source())])
-    return job.newest("word_windows", ["window_start", "word"]).select(
-        "window_start", "window_end", "word", "count")
+    return job.word_windows()
 
 
 def with_ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import code_points
 from tagpulse.operators import selection
-from tagpulse.operators.mentions import watched_list, watched_tags
+from tagpulse.operators.mentions import watched_tags
 from tagpulse.schemas import TWEET_COLUMNS
 from tagpulse.session import run_folder
 from tagpulse.sources import raw
@@ -78,7 +78,7 @@ def capture_raw_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English non-retweets carrying a watched ticker hashtag."""
-    w = watched_list(watched_tags(read_table(spark, tables_dir, "watchlist")))
+    w = watched_tags(read_table(spark, tables_dir, "watchlist"))
     return selection.by_rule(raw.documents(raw.parse_lines(_lines(spark, tables_dir))), w)
 
 
@@ -89,7 +89,7 @@ def rule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_cashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw documents naming a watched coin by cashtag."""
-    w = watched_list(watched_tags(read_table(spark, tables_dir, "watchlist")))
+    w = watched_tags(read_table(spark, tables_dir, "watchlist"))
     return selection.by_cashtag(raw.documents(raw.parse_lines(_lines(spark, tables_dir))), w)
 
 

@@ -7,11 +7,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tagpulse.functions.calendar import seconds_between
 from tagpulse.operators.feed import RECENT_KEY, RECENT_TTL_SECONDS, recent_order, recent_rows, resolve_recent, visible
-from tagpulse.operators.offsets import resume_messages
+from tagpulse.operators.offsets import READ_ERRORS, after_offsets
+from tagpulse.operators.trends import next_offsets
 from tagpulse.schemas import RECENT_STORE, TWEET_COLUMNS
 from tagpulse.session import run_folder
 from tagpulse.sources import store
@@ -61,12 +61,12 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tweet-log messages the live job must process after a stop."""
+    folder = run_folder(spark, "next-offsets")
     try:
-        archive = read_table(spark, tables_dir, "tweet_archive").select(
-            "topic", "kafka_partition", "kafka_offset")
-    except AnalysisException:
-        archive = None
-    return resume_messages(_log(spark, tables_dir), archive)
+        next_offsets(read_table(spark, tables_dir, "tweet_archive")).write.parquet(folder)
+    except READ_ERRORS:  # without a readable archive everything is processed again
+        return _log(spark, tables_dir)
+    return after_offsets(_log(spark, tables_dir), spark.read.parquet(folder))
 
 
 RESUME_FROM_ARCHIVE_SQL = """

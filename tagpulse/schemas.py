@@ -27,27 +27,6 @@ ARCHIVE = (
 # One message of the tweet topic, as a stream source delivers it.
 TWEET_LOG = "topic STRING, kafka_partition INT, kafka_offset BIGINT, log_time TIMESTAMP, value STRING"
 
-# The camelCase wire form of a tweet. Every leaf is read as text so that one
-# field of an unexpected type cannot spoil the rest of the message; the
-# decoder converts and validates each field itself.
-WIRE_READ = (
-    "tweetId STRING, text STRING, editTweetIds ARRAY<STRING>, hashtags ARRAY<STRING>, "
-    "language STRING, retweetCount STRING, replyCount STRING, likeCount STRING, "
-    "quoteCount STRING, createdAt STRING, authorId STRING, _corrupt_record STRING"
-)
-
-# A raw document of the filtered post stream: the fields any job reads.
-RAW_READ = (
-    "data STRUCT<id: STRING, text: STRING, author_id: STRING, created_at: STRING, "
-    "lang: STRING, edit_history_tweet_ids: ARRAY<STRING>, "
-    "public_metrics: STRUCT<retweet_count: STRING, reply_count: STRING, "
-    "like_count: STRING, quote_count: STRING>, "
-    "entities: STRUCT<hashtags: ARRAY<STRUCT<tag: STRING>>, "
-    "cashtags: ARRAY<STRUCT<tag: STRING>>>, "
-    "referenced_tweets: ARRAY<STRUCT<type: STRING, id: STRING>>>, "
-    "matching_rules ARRAY<STRUCT<id: STRING, tag: STRING>>, _corrupt_record STRING"
-)
-
 COIN_LIST = "coin_id STRING, ticker STRING, name STRING, market_cap_rank INT"
 
 ENGAGEMENT_MEASURES = ["total_tweets", "total_likes", "total_retweets", "total_replies", "total_quotes"]
@@ -73,20 +52,6 @@ RECENT_TWEET = (
 # that orders copies, and the micro-batch that wrote them.
 RECENT_STORE = RECENT_TWEET + ", kafka_partition INT, kafka_offset BIGINT, batch_id BIGINT"
 
-# Sliding-window store of the live job: engagement and sentiment per window.
-WINDOW_STORE = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, total_tweets BIGINT, "
-    "total_likes BIGINT, total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT, "
-    "total_positives BIGINT, total_negatives BIGINT, total_neutrals BIGINT, batch_id BIGINT"
-)
-
-RUN_STORE = (
-    "hashtag STRING, run_start TIMESTAMP, run_end TIMESTAMP, total_tweets BIGINT, total_likes BIGINT, "
-    "total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT, batch_id BIGINT"
-)
-
-WORD_WINDOW_STORE = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT"
-
 REJECTS = (
     "topic STRING, kafka_partition INT, kafka_offset BIGINT, log_time TIMESTAMP, value STRING, "
     "reject_reason STRING"

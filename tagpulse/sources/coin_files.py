@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.schemas import COIN_LIST
 
+#: Values come back as they were written: padded, empty, quoted or with line breaks. Null is an empty field.
+EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 def read_coin_list(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read a coin list; files written by hand may lack the header line."""
-    return spark.read.csv(path, schema=COIN_LIST, header=header)
+    return spark.read.options(**EXACT, multiLine=True).csv(path, schema=COIN_LIST, header=header)
 
 
 def write_coin_list(coins: DataFrame, path: str) -> None:
@@ -18,4 +21,4 @@ def write_coin_list(coins: DataFrame, path: str) -> None:
     The list is a threshold on market-cap rank, so its size is bounded by the
     rank cut plus ties; one file keeps its order for readers of the file.
     """
-    coins.coalesce(1).write.mode("errorifexists").csv(path, header=True)
+    coins.coalesce(1).write.mode("errorifexists").options(**EXACT).csv(path, header=True)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.schemas import RAW_READ
+from tagpulse.functions.json import json_object
 
 BLANK, BAD_JSON, NO_DATA, NO_ID, NO_TIME = "blank", "bad_json", "no_data", "no_id", "no_time"
+#: An ISO-8601 instant: a date, a time and a zone.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def read_landed_lines(spark, path: str) -> DataFrame:
@@ -40,15 +42,28 @@ def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     # The document is parsed inside a one-row generator so that filters on
     # derived columns never re-parse it.
     line = F.col(line_col)
-    parsed = F.from_json(line, RAW_READ, {"columnNameOfCorruptRecord": "_corrupt_record"})
     blank = F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
+    kind = F.schema_of_variant(F.try_variant_get("_json", "$.data", "variant"))
     return (raw.withColumn("blank", blank)
-               .select("*", F.explode(F.array(parsed)).alias("_doc"))
-               .withColumn("is_object", ~F.col("blank") & F.col("_doc").isNotNull()
-                           & F.col("_doc._corrupt_record").isNull())
-               .withColumn("doc", F.when(F.col("is_object") & F.col("_doc.data").isNotNull(),
-                                         F.col("_doc")))
-               .drop("_doc"))
+               .select("*", F.explode(F.array(json_object(line))).alias("_json"))
+               .withColumn("is_object", ~F.col("blank") & F.col("_json").isNotNull())
+               .withColumn("doc", F.when(F.col("is_object") & kind.startswith("OBJECT"), _document(F.col("_json"))))
+               .drop("_json"))
+
+
+def _document(json: Column) -> Column:
+    """The fields any job reads, each null if absent or of another type."""
+    def fields(path: str, **kinds: str) -> Column:
+        return F.struct(*[F.try_variant_get(json, f"{path}.{name}", kind).alias(name) for name, kind in kinds.items()])
+
+    tags = "array<struct<tag:string>>"
+    counts = dict.fromkeys(("retweet_count", "reply_count", "like_count", "quote_count"), "bigint")
+    data = fields("$.data", id="string", text="string", author_id="string", created_at="string", lang="string",
+                  edit_history_tweet_ids="array<string>", referenced_tweets="array<struct<type:string,id:string>>")
+    data = data.withField("public_metrics", fields("$.data.public_metrics", **counts))
+    data = data.withField("entities", fields("$.data.entities", hashtags=tags, cashtags=tags))
+    return F.struct(data.alias("data"), F.try_variant_get(json, "$.matching_rules", "array<struct<id:string,tag:string>>")
+                    .alias("matching_rules"))
 
 
 def documents(parsed: DataFrame) -> DataFrame:
@@ -94,7 +109,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
     """
     doc = F.col("doc")
     data = doc["data"]
-    created = F.try_to_timestamp(data["created_at"])
+    created = F.when(data["created_at"].rlike(INSTANT), F.try_to_timestamp(data["created_at"]))
     reason = (F.when(F.col("blank"), F.lit(BLANK))
               .when(F.col("is_object") & doc.isNull(), F.lit(NO_DATA))
               .when(doc.isNull(), F.lit(BAD_JSON))

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.calendar import epoch_millis, from_epoch_millis
-from tagpulse.schemas import WIRE_READ
+from tagpulse.functions.json import json_object
 
 BAD_JSON, NO_ID, NO_TIME = "bad_json", "no_id", "no_time"
+MAX_MILLIS = (2**63 - 1) // 1000  # a timestamp counts microseconds in 64 bits
 
 _COUNTS = {
     "retweet_count": "retweetCount", "reply_count": "replyCount",
@@ -20,45 +21,44 @@ _COUNTS = {
 }
 
 
-def _count(field: Column) -> Column:
-    return F.coalesce(field.try_cast("bigint"), F.lit(0).cast("bigint"))
-
-
 def decode_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded tweet columns and ``reject_reason`` to each message.
 
     The reason is the first that applies: ``bad_json`` (null or not a JSON
     object), ``no_id`` (tweetId absent, null or empty), ``no_time`` (createdAt
-    absent or not an integer). Rejected messages get null tweet fields.
-    Lists default to empty and counts to 0; unknown fields are ignored.
+    absent, not an integer, or beyond the times Spark can hold). Rejected
+    messages get null tweet fields. Lists default to empty and counts to 0, also
+    where a field has another type; unknown fields are ignored.
     """
-    j = F.from_json(F.col(value_col), WIRE_READ, {"columnNameOfCorruptRecord": "_corrupt_record"})
     # Parsed inside a one-row generator: predicates on the reject reason stay
     # above it, so the optimizer never copies the parse into each condition.
-    parsed = log.select("*", F.explode(F.array(j)).alias("_wire"))
-    w = F.col("_wire")
-    created = w["createdAt"]
-    reason = (
-        F.when(F.col(value_col).isNull() | w.isNull() | w["_corrupt_record"].isNotNull(), F.lit(BAD_JSON))
-        .when(F.coalesce(w["tweetId"], F.lit("")) == "", F.lit(NO_ID))
-        .when(~F.coalesce(created.rlike(r"^-?[0-9]+$"), F.lit(False))
-              | created.try_cast("bigint").isNull(), F.lit(NO_TIME))
-    )
+    parsed = log.select("*", F.explode(F.array(json_object(F.col(value_col)))).alias("_wire"))
+
+    def field(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get("_wire", f"$.{name}", kind)
+
+    created = field("createdAt", "bigint")
+    integer = F.schema_of_variant(field("createdAt", "variant")) == "BIGINT"
+    reason = (F.when(F.col("_wire").isNull(), BAD_JSON)
+              .when(F.coalesce(field("tweetId"), F.lit("")) == "", NO_ID)
+              .when(~F.coalesce(integer & created.between(-MAX_MILLIS, MAX_MILLIS), F.lit(False)), NO_TIME))
     parsed = parsed.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
 
     def good(c: Column) -> Column:
-        return F.when(ok, c)
+        return F.when(F.col("reject_reason").isNull(), c)
+
+    def strings(name: str) -> Column:
+        return F.coalesce(field(name, "array<string>"), F.array().cast("array<string>"))
 
     fields = {
-        "tweet_id": good(w["tweetId"]),
-        "text": good(w["text"]),
-        "edit_tweet_ids": good(F.coalesce(w["editTweetIds"], F.array().cast("array<string>"))),
-        "hashtags": good(F.coalesce(w["hashtags"], F.array().cast("array<string>"))),
-        "language": good(w["language"]),
-        **{name: good(_count(w[src])) for name, src in _COUNTS.items()},
-        "created_at": good(from_epoch_millis(created.try_cast("bigint"))),
-        "author_id": good(w["authorId"]),
+        "tweet_id": good(field("tweetId")),
+        "text": good(field("text")),
+        "edit_tweet_ids": good(strings("editTweetIds")),
+        "hashtags": good(strings("hashtags")),
+        "language": good(field("language")),
+        **{name: good(F.coalesce(field(src, "bigint"), F.lit(0).cast("bigint"))) for name, src in _COUNTS.items()},
+        "created_at": good(from_epoch_millis(created)),
+        "author_id": good(field("authorId")),
     }
     return parsed.withColumns(fields).drop("_wire")
 

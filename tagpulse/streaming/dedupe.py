@@ -1,95 +1,41 @@
-"""Streaming deduplication: the first arrival of each tweet id passes.
+"""First arrivals of each tweet id, in whatever order messages are read.
 
 A copy passes when the previous copy of the same id, in arrival order
-(log_time, partition, offset), arrived more than ``idle`` earlier, or there
-is none. Dropped copies count as previous copies, so a steady trickle of
+(log_time, partition, offset), arrived more than ``idle_seconds`` earlier, or
+there is none. Dropped copies count as previous copies, so a steady trickle of
 resends keeps an id remembered.
 
-State is sharded by a hash bucket of the id: each bucket keeps, for the ids
-seen within the idle period, the arrival time of their last copy. One
-vectorised call per touched bucket and micro-batch decides every copy in it,
-so the work per batch does not depend on how many distinct ids it holds.
-Ids idle for longer than the period (measured against the watermark) are
-evicted, since any later copy would pass anyway.
+A lagging partition can deliver a copy that belongs before one already counted.
+Then the later copy may have to be taken back. So a micro-batch gives changes:
++1 for a copy that passes, -1 for one that no longer does. Summed, they are the
+same however the log was split and ordered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tagpulse.session import ship_with_functions
 
 IDLE_SECONDS = 3600
-STATE_SCHEMA = "ids ARRAY<STRING>, last_us ARRAY<BIGINT>"
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    ts = pd.to_datetime(ts)
-    if ts.dt.tz is not None:
-        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-    return (ts - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-
-
-def decide(rows: pd.DataFrame, known: pd.Series, idle_us: int) -> tuple[pd.Series, pd.Series]:
-    """Pass flags for ``rows`` (in arrival order) and each id's last arrival.
-
-    ``known`` maps ids to the arrival time (µs) of their last earlier copy.
-    """
-    t = _micros(rows["log_time"])
-    ids = rows["tweet_id"]
-    prev = t.groupby(ids, sort=False).shift(1)
-    first = prev.isna()
-    prev = prev.where(~first, ids.map(known))
-    keep = prev.isna() | ((t - prev) > idle_us)
-    last = t.groupby(ids, sort=False).max()
-    return keep, last
-
-
-def _bucket_fn(columns: list[str], idle_us: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["log_time", "kafka_partition", "kafka_offset"], kind="stable")
-        known = pd.Series(dtype="int64")
-        if state.exists:
-            ids, last_us = state.get
-            known = pd.Series(list(last_us), index=list(ids), dtype="int64")
-        keep, last = decide(rows, known, idle_us)
-        merged = pd.concat([known, last.astype("int64")]).groupby(level=0).max()
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        merged = merged[merged + idle_us >= watermark_us]
-        if len(merged):
-            state.update((list(merged.index), [int(x) for x in merged.values]))
-        else:
-            state.remove()
-        yield rows.loc[keep.values, columns]
-    return fn
 
 
-def first_arrivals(decoded: DataFrame, idle_seconds: int = IDLE_SECONDS, buckets: int | None = None,
-                   watermark_delay: str = "10 minutes") -> DataFrame:
-    """Pass the first arrival of each tweet id of an accepted-message stream.
+def arrival_changes(new: DataFrame, remembered: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The copies whose standing changes when ``new`` messages join the ``remembered`` ones,
+    with ``change`` 1 or -1. Both have the same columns.
 
-    ``buckets`` defaults to two per shuffle partition (at least 64), so the
-    ids each bucket remembers shrink as the cluster grows. Each touched bucket
-    rewrites the ids it remembers, so the state written per micro-batch is
-    about (ids seen in the idle period) x (touched buckets / buckets); more
-    buckets trade that for more, smaller calls. Size it near the number of
-    distinct ids per micro-batch when an hour of ids is large. ``watermark_delay`` bounds
-    how far behind the newest arrival a message may be and still be judged
-    against remembered ids.
+    Of earlier messages only those that arrived within ``idle_seconds`` of some
+    new message matter, before or after; others may be left out.
     """
-    if buckets is None:
-        buckets = max(64, 2 * int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ship_with_functions()
-    columns = [c for c in decoded.columns if c != "_bucket"]
-    keyed = (decoded.withColumn("_bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)))
-                    .withWatermark("log_time", watermark_delay))
-    schema = decoded.select(*columns).schema
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _bucket_fn(columns, idle_seconds * 1_000_000), schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    seen = remembered.join(new.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    rows = seen.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    order = Window.partitionBy("tweet_id").orderBy("log_time", "kafka_partition", "kafka_offset")
+
+    def passes(previous: Column) -> Column:
+        return previous.isNull() | (F.unix_micros("log_time") - F.unix_micros(previous) > idle_seconds * 1_000_000)
+
+    known = F.last(F.when(~F.col("is_new"), F.col("log_time")), ignorenulls=True)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("previous", F.lag("log_time").over(order)).withColumn("known", known.over(before))
+                .withColumn("change", passes(F.col("previous")).cast("int")
+                            - (~F.col("is_new") & passes(F.col("known"))).cast("int"))
+                .where("change <> 0").drop("is_new", "previous", "known"))

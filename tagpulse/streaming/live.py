@@ -1,8 +1,13 @@
-"""The live job: one source of tweet-topic messages, several streaming queries.
+"""The live job: tweet-topic messages to archive, feed, first arrivals and totals.
+
+Two streaming queries read the topic. ``archive`` appends every accepted message
+to the partitioned archive; ``process`` does everything else, decoding each
+micro-batch once. Its stores get one ``batch_id=`` folder per micro-batch, which
+a replay replaces, and hold partial sums that readers add up. Nothing is dropped
+for being late, and no result depends on how the log was split or ordered.
 
 All output lives below one job folder; checkpoints sit in
-``<folder>/_checkpoints/<query>``, so a restarted job resumes every query
-from its last committed micro-batch without loss or double counting.
+``<folder>/_checkpoints/<query>``.
 """
 
 from __future__ import annotations
@@ -16,35 +21,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.functions.calendar import calendar_parts
 from tagpulse.functions.lexicon import sentiment_value
-from tagpulse.operators import mentions, snapshots, trends
+from tagpulse.operators import mentions, snapshots
 from tagpulse.operators.feed import recent_rows
-from tagpulse.operators.offsets import resume_messages
+from tagpulse.operators.offsets import READ_ERRORS, after_offsets
+from tagpulse.operators.runs import idle_gap_runs
+from tagpulse.operators.trends import ENGAGEMENT_SUMS, next_offsets
 from tagpulse.operators.words import tokens
 from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT,
-                              RECENT_STORE, REJECTS, RUN_STORE, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT,
-                              TWEET_COLUMNS, WINDOW_STORE, WORD_WINDOW_STORE)
+                              RECENT_STORE, REJECTS, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT, TWEET, TWEET_COLUMNS)
 from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
 from tagpulse.sources.wire import accepted, decode_messages, rejected
-from tagpulse.streaming import runs
-from tagpulse.streaming.dedupe import first_arrivals
+from tagpulse.streaming.dedupe import IDLE_SECONDS, arrival_changes
 
+ORIGIN = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
 ARRIVAL_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "log_time", *TWEET_COLUMNS]
-ARRIVAL_SCHEMA = (
-    "topic STRING, kafka_partition INT, kafka_offset BIGINT, log_time TIMESTAMP, tweet_id STRING, "
-    "text STRING, edit_tweet_ids ARRAY<STRING>, hashtags ARRAY<STRING>, language STRING, "
-    "retweet_count BIGINT, reply_count BIGINT, like_count BIGINT, quote_count BIGINT, "
-    "created_at TIMESTAMP, author_id STRING"
-)
-COUNTS = ["like_count", "retweet_count", "reply_count", "quote_count"]
-INGEST_METADATA = (ARRIVAL_SCHEMA + ", reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
-                   "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT")
+ARRIVAL_SCHEMA = f"{ORIGIN}, log_time TIMESTAMP, {TWEET}"
+COUNTS = list(ENGAGEMENT_SUMS.values())
+MEASURES = [*ENGAGEMENT_MEASURES, *SENTIMENT_MEASURES[1:]]
+SUMS = ", ".join(f"{name} BIGINT" for name in MEASURES)
+#: What deduplication and the totals need of every accepted message.
+MEMORY = ["topic", "kafka_partition", "kafka_offset", "log_time", "tweet_id", "hashtags", *COUNTS, "sentiment_value"]
+MEMORY_SCHEMA = (f"{ORIGIN}, log_time TIMESTAMP, tweet_id STRING, hashtags ARRAY<STRING>, "
+                 + ", ".join(f"{c} BIGINT" for c in COUNTS) + ", sentiment_value INT, log_hour BIGINT, batch_id BIGINT")
 STORE_SCHEMAS = {
-    "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE,
-    "first_arrivals": ARRIVAL_SCHEMA, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
-    "sentiment_snapshots": SENTIMENT_SNAPSHOT, "windows": WINDOW_STORE, "runs": RUN_STORE,
-    "word_windows": WORD_WINDOW_STORE, "ingest_metadata": INGEST_METADATA,
+    "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE, "messages": MEMORY_SCHEMA,
+    "arrivals": ARRIVAL_SCHEMA, "retractions": ORIGIN, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
+    "sentiment_snapshots": SENTIMENT_SNAPSHOT, "totals": f"hashtag STRING, {SUMS}, batch_id BIGINT",
+    "mention_sums": f"hashtag STRING, log_time TIMESTAMP, {SUMS}, batch_id BIGINT",
+    "window_sums": f"window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, {SUMS}, batch_id BIGINT",
+    "word_sums": "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT",
+    "ingest_metadata": (f"{ARRIVAL_SCHEMA}, reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
+                        "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT"),
 }
+OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
+
+
+def _added(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partial sums added up per key, without keys that were fully taken back."""
+    return (rows.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in MEASURES])
+                .where("total_tweets <> 0"))
 
 
 @dataclass
@@ -59,13 +75,11 @@ class LiveJob:
     folder: str
     watchlist: DataFrame
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
-    idle_seconds: int = 3600
+    idle_seconds: int = IDLE_SECONDS
     window: str = "30 seconds"
     slide: str = "10 seconds"
     tumble: str = "30 seconds"
-    watermark_delay: str = "10 minutes"
-    dedupe_buckets: int | None = None
-    arrival_files_per_trigger: int | None = None
+    archive_files_per_hour: int = 1
 
     # --- locations -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -74,21 +88,20 @@ class LiveJob:
     def checkpoint(self, name: str) -> str:
         return self.path(f"_checkpoints/{name}")
 
+    def _found(self, pattern: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return files is not None and len(files) > 0
+
     # --- plumbing ----------------------------------------------------------------
     def _start(self, writer, name: str) -> StreamingQuery:
         return (writer.queryName(f"{name}-{abs(hash(self.folder)) % 10**8}")
                       .option("checkpointLocation", self.checkpoint(name))
                       .trigger(**self.trigger).start())
 
-    def _file_sink(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> StreamingQuery:
-        writer = df.writeStream.format("parquet").option("path", self.path(name)).outputMode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return self._start(writer, name)
-
-    def _upserts(self, df: DataFrame, name: str, write: Callable[[DataFrame, int], None],
-                 mode: str = "update") -> StreamingQuery:
-        return self._start(df.writeStream.outputMode(mode).foreachBatch(write), name)
+    def _each_batch(self, source: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        return self._start(source.writeStream.foreachBatch(write), name)
 
     @staticmethod
     def finish(queries: list[StreamingQuery]) -> None:
@@ -100,152 +113,179 @@ class LiveJob:
 
     # --- starting positions -------------------------------------------------------
     def has_started(self) -> bool:
-        """True once any query of this job has a checkpoint."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.checkpoint(""))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
-    def resumed(self, source: DataFrame, archive: DataFrame | None) -> DataFrame:
-        """The source from the archive's next offsets when the job has no
-        checkpoint yet; after that the checkpoints decide where to resume."""
-        if self.has_started() or archive is None:
-            return source
-        return resume_messages(source, archive)
-
-    # --- ingest --------------------------------------------------------------------
+        """True once some query of this job has finished a micro-batch."""
+        return self._found(self.checkpoint("*/commits/0"))
+
+    def start_after(self, archive: DataFrame | None) -> None:
+        """Fix where a new job starts: after the offsets of ``archive``.
+
+        They are worked out once and kept in the job folder, so that all
+        queries, and all later runs, start at the same messages. A job that has
+        finished a micro-batch keeps its positions. Without an archive, or if
+        it can't be read, everything is processed.
+        """
+        if self._found(self.path("_start/_SUCCESS")):
+            return
+        nothing = self.spark.createDataFrame([], OFFSETS)
+        offsets = nothing if archive is None or self.has_started() else next_offsets(archive)
+        try:
+            offsets.write.mode("overwrite").parquet(self.path("_start"))
+        except READ_ERRORS:
+            nothing.write.mode("overwrite").parquet(self.path("_start"))
+
+    def positioned(self, source: DataFrame) -> DataFrame:
+        """The messages of ``source`` from the job's starting positions on."""
+        return after_offsets(source, self.spark.read.schema(OFFSETS).parquet(self.path("_start")))
+
+    # --- queries --------------------------------------------------------------------
     def archive(self, source: DataFrame) -> StreamingQuery:
-        """Every accepted message, before deduplication, partitioned by origin
-        and hour. Rows are grouped by folder first, so each micro-batch writes
-        one file per hour folder, spread over many tasks. The file sink
-        commits each micro-batch once."""
-        rows = archive_rows(decode_messages(source)).repartition(*ARCHIVE_PARTITIONS)
-        return self._file_sink(rows, "archive", ARCHIVE_PARTITIONS)
-
-    def quarantine(self, source: DataFrame) -> StreamingQuery:
-        """Messages that did not decode, with their raw value and reason."""
-        bad = rejected(decode_messages(source)).select(
-            "topic", "kafka_partition", "kafka_offset", "log_time", "value", "reject_reason")
-        return self._file_sink(bad, "rejects")
-
-    def recent(self, source: DataFrame) -> StreamingQuery:
-        """Tagged tweets upserted into the recent-tweets store."""
-        path = self.path("recent_tweets")
-
+        """Every accepted message, before deduplication, partitioned by origin and hour.
+
+        Each micro-batch writes up to ``archive_files_per_hour`` files per hour
+        folder, so that a burst hour can be spread over several tasks. The file
+        sink commits each micro-batch once.
+        """
+        rows = archive_rows(decode_messages(source))
+        part = F.pmod(F.col("kafka_offset"), F.lit(self.archive_files_per_hour))
+        writer = rows.repartition(*ARCHIVE_PARTITIONS, part).writeStream.format("parquet").outputMode("append")
+        return self._start(writer.option("path", self.path("archive")).partitionBy(*ARCHIVE_PARTITIONS), "archive")
+
+    def process(self, source: DataFrame) -> StreamingQuery:
+        """Rejects, recent tweets, first arrivals, totals and windows from one decoding."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            store.upsert(recent_rows(batch), path, batch_id)
-        return self._upserts(decode_messages(source), "recent_tweets", write, "append")
+            decoded = decode_messages(batch).withColumn("sentiment_value", sentiment_value("text")).persist()
+            try:
+                self._keep(rejected(decoded).select("topic", "kafka_partition", "kafka_offset", "log_time", "value",
+                                                    "reject_reason"), "rejects", batch_id)
+                self._keep(recent_rows(decoded), "recent_tweets", batch_id)
+                self._count(accepted(decoded), batch_id)
+            finally:
+                decoded.unpersist()
+        return self._each_batch(source, "process", write)
+
+    def _keep(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        store.upsert(rows, self.path(name), batch_id)
+
+    def _remembered(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Messages of earlier micro-batches that arrived within the idle time of new ones.
+
+        Only the hour folders in question are listed and read.
+        """
+        spark = new.sparkSession
+        reader = spark.read.schema(MEMORY_SCHEMA).option("basePath", self.path("messages"))
+        low, high = new.agg(F.min(F.unix_seconds("log_time")), F.max(F.unix_seconds("log_time"))).first()
+        hours = [] if low is None else range((low - self.idle_seconds) // 3600, (high + self.idle_seconds) // 3600 + 1)
+        found = [p for p in (self.path(f"messages/log_hour={hour}") for hour in hours) if self._found(p)]
+        if not found:
+            return spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)
+        return reader.parquet(*found).where(F.col("batch_id") < batch_id).select(*MEMORY)
+
+    def _count(self, new: DataFrame, batch_id: int) -> None:
+        kept = new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"),
+                          F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("log_hour", "batch_id").parquet(self.path("messages")))
+        changes = arrival_changes(new.select(*MEMORY), self._remembered(new, batch_id), self.idle_seconds).persist()
+        try:
+            origin = ["topic", "kafka_partition", "kafka_offset"]
+            self._keep(new.select(*ARRIVAL_COLUMNS).join(changes.where("change = 1").select(*origin), origin, "left_semi"),
+                       "arrivals", batch_id)
+            self._keep(changes.where("change = -1").select(*origin), "retractions", batch_id)
+            self._total(changes, batch_id)
+        finally:
+            changes.unpersist()
+
+    def _total(self, changes: DataFrame, batch_id: int) -> None:
+        """Partial sums of watched mentions per instant, per window and per tag."""
+        watched = mentions.watched_mentions(changes, self.watchlist, "log_time", "change", "sentiment_value", *COUNTS)
+        change = F.col("change")
+        classes = {"total_positives": 1, "total_negatives": -1, "total_neutrals": 0}
+        sums = watched.groupBy("hashtag", "log_time").agg(
+            F.sum(change).alias("total_tweets"),
+            *[F.sum(change * F.col(count)).alias(name) for name, count in ENGAGEMENT_SUMS.items()],
+            *[F.sum(F.when(F.col("sentiment_value") == value, change).otherwise(0)).alias(name)
+              for name, value in classes.items()]).persist()
+        try:
+            self._keep(sums, "mention_sums", batch_id)
+            windows = sums.withColumn("window", F.window("log_time", self.window, self.slide))
+            self._keep(_added(windows, "window", "hashtag").select(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES),
+                "window_sums", batch_id)
+            # each version holds all tags, so the next one reads no other; there are no more tags than watched coins
+            earlier = self.read("totals").where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+            totals = _added(earlier.unionByName(sums.drop("log_time")), "hashtag")
+            self._keep(totals, "totals", batch_id)
+            touched = snapshots.stamp(self._version("totals", batch_id).join(sums.select("hashtag").distinct(), "hashtag",
+                                                                            "left_semi"))
+            self._keep(touched.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"),
+                       "engagement_snapshots", batch_id)
+            self._keep(touched.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"),
+                       "sentiment_snapshots", batch_id)
+        finally:
+            sums.unpersist()
 
     def ingest_metadata(self, source: DataFrame) -> StreamingQuery:
         """Decoded messages with the half-open offset range their micro-batch
         read from each partition."""
-        path = self.path("ingest_metadata")
-
         def write(batch: DataFrame, batch_id: int) -> None:
             ranges = batch.groupBy("topic", "kafka_partition").agg(
-                F.min("kafka_offset").alias("from_offset"),
-                (F.max("kafka_offset") + 1).alias("until_offset"))
-            # one row per topic partition in the batch
-            rows = (batch.join(F.broadcast(ranges), ["topic", "kafka_partition"])
-                         .withColumns(calendar_parts("created_at")))
-            store.upsert(rows.drop("value"), path, batch_id)
-        return self._upserts(decode_messages(source), "ingest_metadata", write, "append")
-
-    def deduplicate(self, source: DataFrame) -> StreamingQuery:
-        """First arrivals of each tweet id, committed once to a file sink."""
-        decoded = accepted(decode_messages(source)).select(*ARRIVAL_COLUMNS)
-        passed = first_arrivals(decoded, self.idle_seconds, self.dedupe_buckets, self.watermark_delay)
-        return self._file_sink(passed, "first_arrivals")
-
-    def arrivals(self) -> DataFrame:
-        """The first-arrivals sink read back as a stream."""
-        reader = self.spark.readStream.schema(ARRIVAL_SCHEMA)
-        if self.arrival_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.arrival_files_per_trigger)
-        return reader.parquet(self.path("first_arrivals"))
-
-    # --- aggregates over first arrivals ------------------------------------------------
-    def watched(self, arrivals: DataFrame, *carry: str) -> DataFrame:
-        scored = arrivals.withColumn("sentiment_value", sentiment_value("text"))
-        return mentions.watched_mentions(scored, self.watchlist, *carry)
-
-    def running_totals(self) -> StreamingQuery:
-        """Running engagement and sentiment per watched tag; after each
-        micro-batch the tags it touched are upserted, stamped with the write
-        time and its day."""
-        m = self.watched(self.arrivals(), "sentiment_value", *COUNTS)
-        totals = trends.combined_totals(m)
-        eng, sen = self.path("engagement_snapshots"), self.path("sentiment_snapshots")
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            stamped = snapshots.stamp(batch).persist()
-            try:
-                store.upsert(stamped.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"), eng, batch_id)
-                store.upsert(stamped.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"), sen, batch_id)
-            finally:
-                stamped.unpersist()
-        return self._upserts(totals, "running_totals", write)
-
-    def sliding_windows(self) -> StreamingQuery:
-        """Engagement and sentiment per watched tag over sliding windows of
-        arrival time, upserted by (hashtag, window_start)."""
-        m = self.watched(self.arrivals().withWatermark("log_time", self.watermark_delay),
-                         "log_time", "sentiment_value", *COUNTS)
-        win = trends.combined_totals(m, [F.window("log_time", self.window, self.slide), "hashtag"])
-        rows = win.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                          "hashtag", *ENGAGEMENT_MEASURES, *SENTIMENT_MEASURES[1:])
-        path = self.path("windows")
-        return self._upserts(rows, "windows", lambda b, i: store.upsert(b, path, i))
-
-    def expiring_runs(self) -> StreamingQuery:
-        """Per-tag engagement runs that restart after an idle gap."""
-        m = self.watched(self.arrivals(), "log_time", "kafka_partition", "kafka_offset", *COUNTS)
-        path = self.path("runs")
-        return self._upserts(runs.idle_runs(m, self.idle_seconds), "runs",
-                             lambda b, i: store.upsert(b, path, i))
+                F.min("kafka_offset").alias("from_offset"), (F.max("kafka_offset") + 1).alias("until_offset"))
+            rows = (decode_messages(batch).join(ranges, ["topic", "kafka_partition"])
+                                          .withColumns(calendar_parts("created_at")))
+            self._keep(rows.drop("value"), "ingest_metadata", batch_id)
+        return self._each_batch(source, "ingest_metadata", write)
 
     def tumbling_words(self, source: DataFrame) -> StreamingQuery:
         """Token counts per non-overlapping window of arrival time."""
-        texts = accepted(decode_messages(source)).withWatermark("log_time", self.watermark_delay)
-        words = tokens(texts, "text", "log_time")
-        counted = words.groupBy(F.window("log_time", self.tumble), "word").agg(F.count(F.lit(1)).alias("count"))
-        rows = counted.select(F.col("window.start").alias("window_start"),
-                              F.col("window.end").alias("window_end"), "word", "count")
-        path = self.path("word_windows")
-        return self._upserts(rows, "word_windows", lambda b, i: store.upsert(b, path, i))
+        def write(batch: DataFrame, batch_id: int) -> None:
+            words = tokens(accepted(decode_messages(batch)), "text", "log_time")
+            counted = words.groupBy(F.window("log_time", self.tumble), "word").agg(F.count(F.lit(1)).alias("count"))
+            self._keep(counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                                      "word", "count"), "word_sums", batch_id)
+        return self._each_batch(source, "word_sums", write)
 
     # --- whole job ---------------------------------------------------------------------
-    def run(self, source: Callable[[], DataFrame], with_windows: bool = True,
-            with_runs: bool = False, resume_archive: DataFrame | None = None) -> list[StreamingQuery]:
-        """Run the live job. With an ``availableNow`` trigger the ingest and
-        deduplication queries drain first, then the aggregates drain their
-        output; with a processing-time trigger they all run side by side.
-        A first run given ``resume_archive`` starts after its offsets.
-        Returns the queries, which keep running under a processing-time
-        trigger until stopped."""
-        started = self.has_started()
-
-        def positioned() -> DataFrame:
-            return source() if started else self.resumed(source(), resume_archive)
-        first = [self.archive(positioned()), self.quarantine(positioned()), self.recent(positioned()),
-                 self.deduplicate(positioned())]
-        drain = "availableNow" in self.trigger or "once" in self.trigger
-        if drain:
-            self.finish(first)
-        rest = [self.running_totals()]
-        if with_windows:
-            rest.append(self.sliding_windows())
-        if with_runs:
-            rest.append(self.expiring_runs())
-        if drain:
-            self.finish(rest)
-        return first + rest
+    def run(self, source: Callable[[], DataFrame], resume_archive: DataFrame | None = None) -> list[StreamingQuery]:
+        """Start the live job; with an ``availableNow`` trigger, wait until it has drained.
+
+        A new job given ``resume_archive`` starts after its offsets. Returns the
+        queries, which keep running under a processing-time trigger until stopped.
+        """
+        self.start_after(resume_archive)
+        queries = [self.archive(self.positioned(source())), self.process(self.positioned(source()))]
+        if "availableNow" in self.trigger or "once" in self.trigger:
+            self.finish(queries)
+        return queries
 
     # --- reading results ---------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """An output of the job; stores that received no rows read as empty."""
+        if not self._found(self.path(name)):
+            return self.spark.createDataFrame([], STORE_SCHEMAS[name])
         return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(self.path(name))
 
-    def newest(self, name: str, keys: list[str]) -> DataFrame:
-        """A versioned store resolved to its newest row per key."""
-        return store.latest(self.read(name), keys, [F.col("batch_id").desc()]).drop("batch_id")
+    def _version(self, name: str, batch_id: int) -> DataFrame:
+        return self.read(name).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def first_arrivals(self) -> DataFrame:
+        """The copies that count: those that passed and were not taken back."""
+        return self.read("arrivals").select(*ARRIVAL_COLUMNS).join(
+            self.read("retractions").select("topic", "kafka_partition", "kafka_offset"),
+            ["topic", "kafka_partition", "kafka_offset"], "left_anti").select(*ARRIVAL_COLUMNS)
+
+    def totals(self) -> DataFrame:
+        """Running engagement and sentiment per watched tag, after the last micro-batch."""
+        return _added(self.read("mention_sums"), "hashtag")
+
+    def windows(self) -> DataFrame:
+        """Engagement and sentiment per watched tag and sliding window of arrival time."""
+        return _added(self.read("window_sums"), "window_start", "window_end", "hashtag")
+
+    def runs(self) -> DataFrame:
+        """Engagement per watched tag and run of activity, which ends after an idle gap."""
+        return idle_gap_runs(_added(self.read("mention_sums"), "hashtag", "log_time"), "log_time", self.idle_seconds)
+
+    def word_windows(self) -> DataFrame:
+        """Token counts per non-overlapping window of arrival time."""
+        return (self.read("word_sums").groupBy("window_start", "window_end", "word")
+                    .agg(F.sum("count").cast("bigint").alias("count")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +27,28 @@ def file_tweet_log(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
 def kafka_tweet_log(spark: SparkSession, bootstrap_servers: str, topic: str,
-                    starting_offsets: dict[str, dict[str, int]] | None = None) -> DataFrame:
+                    starting_offsets: dict[str, dict[str, int]] | None = None,
+                    max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> DataFrame:
     """Messages of the tweet topic read from Kafka, in tweet-log columns.
 
     ``starting_offsets`` applies only when the query has no checkpoint yet;
-    see :func:`tagpulse.operators.offsets.starting_offsets`.
+    see :func:`tagpulse.operators.offsets.starting_offsets`. The query fails
+    when messages have expired before they were read, unless
+    ``fail_on_data_loss`` is off.
     """
     reader = (spark.readStream.format("kafka")
                    .option("kafka.bootstrap.servers", bootstrap_servers)
                    .option("subscribe", topic)
                    .option("startingOffsets", json.dumps(starting_offsets) if starting_offsets else "earliest")
-                   .option("failOnDataLoss", "false"))
+                   .option("failOnDataLoss", fail_on_data_loss))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
         F.col("topic"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("log_time"), F.col("value").cast("string").alias("value"))

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["raw_tweets", "tweet_log", "tweet_archive", "engagement_snapshots", "sentiment_snapshots",
-          "coin_markets", "coin_catalogue", "watchlist"]
+          "coin_markets", "coin_catalogue", "watchlist", "market_history"]
 
 
 def norm(v):

@@ -9,11 +9,13 @@ from tagpulse.functions.calendar import calendar_parts, weekday_name, whole_days
 from tagpulse.functions.lexicon import label_of, sentiment_hits
 from tagpulse.functions.text import word_tokens
 from tagpulse.operators import coins, feed, mentions, runs, snapshots, trends
+from tagpulse.operators.offsets import starting_offsets
 from tagpulse.operators.ranking import with_positions
 from tagpulse.plans import tweet_log
 from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows, calendar_predicate, write_archive
-from tagpulse.sources.raw import first_reference_type, not_retweet, parse_lines
+from tagpulse.sources.coin_files import read_coin_list, write_coin_list
+from tagpulse.sources.raw import first_reference_type, flatten, not_retweet, parse_lines
 from tagpulse.sources.wire import decode_messages
 
 UTC = dt.timezone.utc
@@ -75,6 +77,44 @@ def test_decode_rejects_and_defaults(spark):
     assert got[1].tweet_id is None
 
 
+def test_one_odd_field_never_loses_a_message(spark):
+    # made-up wire messages with fields of other types, text after the object, and extreme times
+    values = ['{"tweetId":"1","createdAt":5,"hashtags":"btc","likeCount":"x"}', '{"tweetId":"1","createdAt":5} tail',
+              '{"tweetId":"1","createdAt":5} {"a":1}', '{"tweetId":"1","createdAt":"5"}', '{"tweetId":"1","createdAt":5.5}',
+              '{"tweetId":"1","createdAt":1770000000000000}', '{"tweetId":"1","createdAt":9223372036854775807}',
+              ' {"tweetId":"1","createdAt":-5,"text":{"a":1}} ', '{"tweetId":"1","createdAt":5},{"a":1}']
+    log = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                "topic STRING, kafka_partition INT, kafka_offset BIGINT, value STRING")
+    got = {r.kafka_offset: r for r in decode_messages(log).withColumn("created_at", F.unix_millis("created_at")).collect()}
+    assert [got[i].reject_reason for i in range(9)] == [None, "bad_json", "bad_json", "no_time", "no_time", None, "no_time",
+                                                        None, "bad_json"]
+    assert (got[0].hashtags, got[0].like_count, got[5].created_at) == ([], 0, 1770000000000000)
+
+
+def test_raw_documents_keep_their_good_fields(spark):
+    # made-up raw documents whose other fields have unexpected types, and times that are no instants
+    lines = ['{"data":{"id":"1","created_at":"2026-02-05T10:00:00.000Z","entities":[]},"matching_rules":[{"id":"5","tag":"x"}]}',
+             '{"data":{"id":"2","created_at":"2026-02-05"}}', '{"data":{"id":"3","created_at":"12:30"}}', '{"data":[]}',
+             '{"data":{"id":"4","created_at":"2026-02-05T10:00:00+01:00","lang":{}}} x']
+    df = flatten(parse_lines(spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, line STRING")))
+    got = {r.line_id: r for r in df.collect()}
+    assert [got[i].reject_reason for i in range(5)] == [None, "no_time", "no_time", "no_data", "bad_json"]
+    assert got[0].hashtags == [] and got[0].doc.matching_rules[0].tag == "x"
+
+
+def test_coin_list_values_survive_the_file(spark, tmp_path):
+    rows = [("a", " BTC ", "", 1), ("b", "x,y", 'say "hi"', 2), ("c", "two\nlines", "back\\slash", 3), ("d", None, "end", 4)]
+    table = spark.createDataFrame(rows, "coin_id STRING, ticker STRING, name STRING, market_cap_rank INT")
+    write_coin_list(table, str(tmp_path / "coins"))
+    assert sorted(map(tuple, read_coin_list(spark, str(tmp_path / "coins")).collect())) == rows
+
+
+def test_starting_offsets_name_every_partition(spark):
+    archive = spark.createDataFrame([("t", 0, 98), ("t", 0, 100), ("other", 3, 1)],
+                                    "topic STRING, kafka_partition INT, kafka_offset BIGINT")
+    assert starting_offsets(archive, {"t": 3}) == {"t": {"0": 101, "1": -2, "2": -2}}
+
+
 def test_first_reference_decides_retweets(spark):
     # made-up raw documents
     lines = ['{"data":{"id":"1","referenced_tweets":[{"type":"retweeted"}]}}',
@@ -139,9 +179,9 @@ def test_share_of_total_rounds_halves_up_and_gives_nulls_for_zero(spark):
 def test_idle_runs_split_only_on_gaps_over_the_limit(spark):
     base = dt.datetime(2026, 2, 2, tzinfo=UTC)
     times = [0, 30 * 60, 2 * 3600, 3 * 3600]  # the last gap is exactly one hour
-    df = spark.createDataFrame([("btc", base + dt.timedelta(seconds=s), 1, 0, 0, 0) for s in times],
-                               "hashtag STRING, log_time TIMESTAMP, like_count BIGINT, retweet_count BIGINT, "
-                               "reply_count BIGINT, quote_count BIGINT")
+    df = spark.createDataFrame([("btc", base + dt.timedelta(seconds=s), 1, 1, 0, 0, 0) for s in times],
+                               "hashtag STRING, log_time TIMESTAMP, total_tweets BIGINT, total_likes BIGINT, "
+                               "total_retweets BIGINT, total_replies BIGINT, total_quotes BIGINT")
     got = sorted((r.run_start, r.total_tweets) for r in runs.idle_gap_runs(df, "log_time", 3600).collect())
     assert [n for _, n in got] == [2, 2]
 

@@ -1,153 +1,125 @@
 """The live job gives the same result however the log is split into
 micro-batches and however often it is stopped and restarted."""
 
+import os
+import random
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tagpulse.operators import snapshots
+from tagpulse.operators import feed
+from tagpulse.plans import tweet_log
 from tagpulse.plans.live import (DEDUPE_TWEETS_SQL, EXPIRING_TOTALS_SQL, PROCESS_TWEET_STREAM_SQL,
                                  RUNNING_SENTIMENT_SQL, SLIDING_ENGAGEMENT_SQL)
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
+from tagpulse.sources import store
 from tagpulse.sources.tables import read_table
-from tagpulse.streaming.live import ARRIVAL_COLUMNS, LiveJob
+from tagpulse.sources.wire import decode_messages
+from tagpulse.streaming.live import LiveJob
 from tagpulse.streaming.source import file_tweet_log
 
 from helpers import duckdb_rows, rows_of
 
 
-def land(log_path, folder, parts):
-    """Write the log as ``parts`` files in arrival order; return their paths."""
+def land(log_path, folder, parts, seed=None):
+    """The log as ``parts`` files, in arrival order or, with a ``seed``, shuffled."""
     table = pq.read_table(log_path)
-    table = table.take(pc.sort_indices(table, [("log_time", "ascending"), ("kafka_partition", "ascending"),
-                                               ("kafka_offset", "ascending")]))
+    if seed is None:
+        table = table.take(pc.sort_indices(table, [("log_time", "ascending"), ("kafka_partition", "ascending"),
+                                                   ("kafka_offset", "ascending")]))
+    else:
+        table = table.take(random.Random(seed).sample(range(table.num_rows), table.num_rows))
     size = -(-table.num_rows // parts)
-    files = []
-    for i in range(parts):
-        files.append((folder / f"part-{i:03d}.parquet", table.slice(i * size, size)))
-    return files
+    return [(folder / f"part-{i:03d}.parquet", table.slice(i * size, size)) for i in range(parts)]
 
 
-def test_stream_survives_restarts_and_batch_splits(spark, data_dir, tmp_path):
-    tables_dir = f"{data_dir}/sf0.01"
+def assert_results(job, tables_dir):
+    """All results of ``job`` equal what the whole log gives at once."""
+    for got, sql in ((job.first_arrivals(), DEDUPE_TWEETS_SQL),
+                     (job.totals().select("hashtag", *ENGAGEMENT_MEASURES), PROCESS_TWEET_STREAM_SQL),
+                     (job.totals().select("hashtag", *SENTIMENT_MEASURES), RUNNING_SENTIMENT_SQL),
+                     (job.windows().select("window_start", "window_end", "hashtag", *ENGAGEMENT_MEASURES),
+                      SLIDING_ENGAGEMENT_SQL),
+                     (job.runs().select("hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES), EXPIRING_TOTALS_SQL)):
+        assert rows_of(got) == duckdb_rows(tables_dir, sql)[1]
+
+
+def test_shuffled_messages_and_restarts_change_nothing(spark, data_dir, tmp_path):
+    tables_dir = f"{data_dir}/sf0.001"
     landing = tmp_path / "landing"
     landing.mkdir()
-    files = land(f"{tables_dir}/tweet_log.parquet", landing, 6)
-    folder = str(tmp_path / "job")
+    files = land(f"{tables_dir}/tweet_log.parquet", landing, 4, seed=3)
     watch = read_table(spark, tables_dir, "watchlist")
-
-    def run_once():
-        job = LiveJob(spark, folder, watch)
-        source = file_tweet_log(spark, str(landing), max_files_per_trigger=1)
-        job.finish([job.deduplicate(source)])
-        job.finish([job.running_totals(), job.sliding_windows(), job.expiring_runs()])
-        return job
-
-    for path, part in files[:3]:
-        pq.write_table(part, path)
-    run_once()
-    for path, part in files[3:]:
-        pq.write_table(part, path)
-    job = run_once()
-
-    _, want_arrivals = duckdb_rows(tables_dir, DEDUPE_TWEETS_SQL)
-    assert rows_of(job.read("first_arrivals").select(*ARRIVAL_COLUMNS)) == want_arrivals
-
-    _, want_totals = duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)
-    current = snapshots.current_per_tag(job.read("engagement_snapshots"))
-    assert rows_of(current.select("hashtag", *ENGAGEMENT_MEASURES)) == want_totals
-
-    _, want_sentiment = duckdb_rows(tables_dir, RUNNING_SENTIMENT_SQL)
-    current = snapshots.current_per_tag(job.read("sentiment_snapshots"))
-    assert rows_of(current.select("hashtag", *SENTIMENT_MEASURES)) == want_sentiment
-
-    batches = job.read("engagement_snapshots").select("batch_id").distinct().count()
-    assert batches >= 2
-
-    _, want_windows = duckdb_rows(tables_dir, SLIDING_ENGAGEMENT_SQL)
-    windows = job.newest("windows", ["window_start", "hashtag"])
-    assert rows_of(windows.select("window_start", "window_end", "hashtag", *ENGAGEMENT_MEASURES)) == want_windows
-
-    _, want_runs = duckdb_rows(tables_dir, EXPIRING_TOTALS_SQL)
-    runs = job.newest("runs", ["hashtag", "run_start"])
-    assert rows_of(runs.select("hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES)) == want_runs
-    assert job.read("runs").select("batch_id").distinct().count() >= 2
+    for some in (files[:2], files[2:]):
+        for path, part in some:
+            pq.write_table(part, path)
+        job = LiveJob(spark, str(tmp_path / "job"), watch)
+        job.finish([job.process(file_tweet_log(spark, str(landing), max_files_per_trigger=1))])
+    assert job.read("mention_sums").select("batch_id").distinct().count() == 4
+    assert job.read("retractions").count() > 0
+    assert_results(job, tables_dir)
+    newest = store.latest(job.read("engagement_snapshots"), ["hashtag"], [F.col("batch_id").desc()])
+    assert rows_of(newest.select("hashtag", *ENGAGEMENT_MEASURES)) == duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)[1]
 
 
 def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from tagpulse.operators import feed
-    from tagpulse.plans import tweet_log
-    from tagpulse.sources.wire import decode_messages
-
     tables_dir = f"{data_dir}/sf0.001"
     job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
-    job.run(lambda: file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"), with_windows=True)
+    job.run(lambda: file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"))
     decoded = decode_messages(spark.read.parquet(f"{tables_dir}/tweet_log.parquet"))
 
-    archive = job.read("archive")
-    assert archive.count() == decoded.where("reject_reason IS NULL").count()
-    top = sorted(os.listdir(tmp_path / "job" / "archive"))
-    assert any(name.startswith("topic=") for name in top)
+    assert job.read("archive").count() == decoded.where("reject_reason IS NULL").count()
     first = next(p for p in (tmp_path / "job" / "archive").rglob("hour=*"))
     assert [part.split("=")[0] for part in first.relative_to(tmp_path / "job" / "archive").parts] == [
         "topic", "kafka_partition", "year", "month", "day_of_month", "hour"]
-
     rejects = job.read("rejects")
     assert rejects.count() == decoded.where("reject_reason IS NOT NULL").count()
     assert rejects.where("value IS NULL AND reject_reason <> 'bad_json'").count() == 0
-
-    recent = feed.resolve_recent(job.read("recent_tweets"))
     _, want = duckdb_rows(tables_dir, tweet_log.WRITE_RECENT_TWEETS_SQL)
-    assert rows_of(recent) == want
+    assert rows_of(feed.resolve_recent(job.read("recent_tweets"))) == want
 
-    windows = job.read("windows")
-    assert windows.count() > 0 and windows.where(F.col("window_end") <= F.col("window_start")).count() == 0
-
-
-def test_fresh_job_starts_after_the_archive(spark, data_dir, tmp_path):
-    from tagpulse.plans.tweet_log import resume_from_archive
 
+def test_all_queries_of_a_new_job_start_after_the_archive(spark, data_dir, tmp_path):
     tables_dir = f"{data_dir}/sf0.001"
     archive = spark.read.parquet(f"{tables_dir}/tweet_archive.parquet")
-    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
-    assert not job.has_started()
-    source = job.resumed(file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"), archive)
-    job.finish([job.quarantine(source), job.archive(source)])
-    assert job.has_started()
-    seen = (job.read("archive").select("topic", "kafka_partition", "kafka_offset")
-            .unionByName(job.read("rejects").select("topic", "kafka_partition", "kafka_offset")))
-    want = resume_from_archive(spark, tables_dir).select("topic", "kafka_partition", "kafka_offset")
-    assert rows_of(seen) == rows_of(want)
+    watch = read_table(spark, tables_dir, "watchlist")
+    origin = ["topic", "kafka_partition", "kafka_offset"]
+    want = decode_messages(tweet_log.resume_from_archive(spark, tables_dir))
+    good, bad = (rows_of(want.where(f"reject_reason IS {x} NULL").select(*origin)) for x in ("", "NOT"))
+    os.makedirs(tmp_path / "job" / "_checkpoints" / "process")  # stopped before its first micro-batch was done
+    for _ in range(2):
+        job = LiveJob(spark, str(tmp_path / "job"), watch)
+        job.run(lambda: file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"), resume_archive=archive)
+        for name, rows in (("archive", good), ("messages", good), ("rejects", bad)):
+            assert rows_of(job.read(name).select(*origin)) == rows, name
+
+
+def test_an_unreadable_archive_means_the_full_log(spark, data_dir, tmp_path):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/tweet_log.parquet")
+    log.write.parquet(str(tmp_path / "tweet_log.parquet"))
+    (tmp_path / "tweet_archive.parquet").write_bytes(b"PAR1 damaged for the test PAR1")
+    assert tweet_log.resume_from_archive(spark, str(tmp_path)).count() == log.count()
 
 
 def test_queries_run_side_by_side_as_a_service(spark, data_dir, tmp_path):
     tables_dir = f"{data_dir}/sf0.001"
     landing = tmp_path / "landing"
     landing.mkdir()
-    files = land(f"{tables_dir}/tweet_log.parquet", landing, 3)
     job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"),
                   trigger={"processingTime": "1 second"})
-    queries = job.run(lambda: file_tweet_log(spark, str(landing)), with_windows=False)
+    queries = job.run(lambda: file_tweet_log(spark, str(landing)))
     try:
-        ingest, aggregates = queries[:4], queries[4:]
-        for path, part in files:
+        for path, part in land(f"{tables_dir}/tweet_log.parquet", landing, 2):
             pq.write_table(part, path)
-            for q in ingest:
-                q.processAllAvailable()
-            for q in aggregates:
+            for q in queries:
                 q.processAllAvailable()
         assert all(q.isActive for q in queries)
     finally:
         for q in queries:
             q.stop()
-    _, want_totals = duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)
-    current = snapshots.current_per_tag(job.read("engagement_snapshots"))
-    assert rows_of(current.select("hashtag", *ENGAGEMENT_MEASURES)) == want_totals
+    assert_results(job, tables_dir)
 
 
 def test_archive_compaction_keeps_rows_and_reduces_files(spark, data_dir, tmp_path):
