@@ -12,9 +12,7 @@ def approx_authors(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Mentions and a HyperLogLog++ estimate of distinct non-null authors per tag."""
     return (mentions.groupBy("hashtag")
                     .agg(F.count(F.lit(1)).alias("mentions"),
-                         F.approx_count_distinct("author_id", rsd).alias("_est"))
-                    .select("hashtag", "mentions",
-                            F.greatest(F.col("_est"), F.lit(1)).cast("bigint").alias("authors_estimate")))
+                         F.approx_count_distinct("author_id", rsd).alias("authors_estimate")))
 
 
 def approx_like_quantiles(mentions: DataFrame, accuracy: int = 10_000) -> DataFrame:

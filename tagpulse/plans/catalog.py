@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.plans import archive_reports, dashboard, insights, learned, live, market, raw_stream, recompute, tweet_log, words
+from tagpulse.plans import archive_reports, dashboard, insights, learned, live, maintenance, market, raw_stream, recompute, tweet_log, words
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -90,6 +90,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "co_mentioned_tags": insights.co_mentioned_tags,
         "archive_gaps": insights.archive_gaps,
         "serve_totals": insights.serve_totals,
+        "compact_stores": maintenance.compact_stores,
     }
 
 
@@ -168,4 +169,5 @@ def reference_sql() -> dict[str, str]:
         "co_mentioned_tags": insights.CO_MENTIONED_TAGS_SQL,
         "archive_gaps": insights.ARCHIVE_GAPS_SQL,
         "serve_totals": insights.SERVE_TOTALS_SQL,
+        "compact_stores": maintenance.COMPACT_STORES_SQL,
     }

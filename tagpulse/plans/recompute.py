@@ -54,10 +54,14 @@ def _write(table: DataFrame, path: str, partition: str) -> None:
 
 
 def recompute(spark: SparkSession, archive: DataFrame, watchlist: DataFrame, out_dir: str,
-              run_date: dt.date | None = None, deduplicate: bool = True) -> DataFrame:
-    """Write the four batch tables below ``out_dir`` and return the totals."""
-    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    stamp = F.current_timestamp()
+              run_time: dt.datetime | None = None, deduplicate: bool = True) -> DataFrame:
+    """Write the four batch tables below ``out_dir`` and return the totals.
+
+    Rows are stamped with ``run_time`` (now by default): a rerun for the same
+    time leaves the tables unchanged.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    run_date, stamp = run_time.date(), F.lit(run_time)
     # One pass over the archive: daily totals are small (tags x days), and the
     # all-time totals are their sums, so only the daily rows are kept in memory.
     daily = trends.combined_totals(scored_mentions(archive, watchlist, deduplicate), ["day", "hashtag"]).cache()

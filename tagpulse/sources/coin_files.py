@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.schemas import COIN_LIST
 
-#: Values come back as they were written: padded, empty, quoted or with line breaks. Null is an empty field.
+#: Values come back as they were written: padded, quoted or with line breaks. An empty value is quoted, null is not.
 EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+NOTHING = "\0"  # no field is read as null because of its text
 
 
 def read_coin_list(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read a coin list; files written by hand may lack the header line."""
-    return spark.read.options(**EXACT, multiLine=True).csv(path, schema=COIN_LIST, header=header)
+    return spark.read.options(**EXACT, multiLine=True, emptyValue="", nullValue=NOTHING).csv(path, schema=COIN_LIST, header=header)
 
 
 def write_coin_list(coins: DataFrame, path: str) -> None:
