@@ -181,11 +181,12 @@ class LiveJob:
         return reader.parquet(*found).where(F.col("batch_id") < batch_id).select(*MEMORY)
 
     def _count(self, new: DataFrame, batch_id: int) -> None:
+        remembered = self._remembered(new, batch_id)
         kept = new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"),
                           F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (kept.repartition("log_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("log_hour", "batch_id").parquet(self.path("messages")))
-        changes = arrival_changes(new.select(*MEMORY), self._remembered(new, batch_id), self.idle_seconds).persist()
+        changes = arrival_changes(new.select(*MEMORY), remembered, self.idle_seconds).persist()
         try:
             origin = ["topic", "kafka_partition", "kafka_offset"]
             self._keep(new.select(*ARRIVAL_COLUMNS).join(changes.where("change = 1").select(*origin), origin, "left_semi"),
