@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def upsert(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``rows`` as version ``batch_id`` of the store at ``path``."""
+def upsert(rows: DataFrame, path: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
+    """Write ``rows`` as version ``batch_id`` of the store at ``path``, below folders of ``partitions``."""
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+         .partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -13,9 +13,12 @@ All output lives below one job folder; checkpoints sit in
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +30,7 @@ from tagpulse.operators.offsets import READ_ERRORS, after_offsets
 from tagpulse.operators.runs import idle_gap_runs
 from tagpulse.operators.trends import ENGAGEMENT_SUMS, next_offsets
 from tagpulse.operators.words import tokens
-from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT,
+from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT, ORIGIN_COLUMNS,
                               RECENT_STORE, REJECTS, SENTIMENT_MEASURES, SENTIMENT_SNAPSHOT, TWEET, TWEET_COLUMNS)
 from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
@@ -54,12 +57,15 @@ STORE_SCHEMAS = {
     "ingest_metadata": (f"{ARRIVAL_SCHEMA}, reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
                         "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT"),
 }
+#: Folders above ``batch_id=`` in a store.
+STORE_PARTITIONS = {"messages": ["log_hour"]}
 OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
 
 
-def _added(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partial sums added up per key, without keys that were fully taken back."""
-    return (rows.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in MEASURES])
+def _added(rows: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    """Partial sums added up per key, without keys that were fully taken back, and ``others`` by name."""
+    return (rows.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in MEASURES],
+                                    *[column.alias(name) for name, column in others.items()])
                 .where("total_tweets <> 0"))
 
 
@@ -153,18 +159,46 @@ class LiveJob:
     def process(self, source: DataFrame) -> StreamingQuery:
         """Rejects, recent tweets, first arrivals, totals and windows from one decoding."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            decoded = decode_messages(batch).withColumn("sentiment_value", sentiment_value("text")).persist()
-            try:
-                self._keep(rejected(decoded).select("topic", "kafka_partition", "kafka_offset", "log_time", "value",
-                                                    "reject_reason"), "rejects", batch_id)
-                self._keep(recent_rows(decoded), "recent_tweets", batch_id)
-                self._count(accepted(decoded), batch_id)
-            finally:
-                decoded.unpersist()
+            with ExitStack() as stack:
+                def reused(rows: DataFrame) -> DataFrame:
+                    stack.callback(rows.unpersist)
+                    return rows.persist()
+
+                decoded = reused(decode_messages(batch).withColumn("sentiment_value", sentiment_value("text")))
+                new = accepted(decoded)
+                changes = reused(arrival_changes(new.select(*MEMORY), self._remembered(new, batch_id), self.idle_seconds))
+                sums = reused(self._mention_sums(changes))
+                totals = reused(self._running_totals(sums, batch_id))
+                snapshot = snapshots.stamp(totals.where("touched"))
+                self._keep({
+                    "rejects": rejected(decoded).select("topic", "kafka_partition", "kafka_offset", "log_time", "value",
+                                                        "reject_reason"),
+                    "recent_tweets": recent_rows(decoded),
+                    "messages": new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"))
+                                   .repartition("log_hour"),
+                    "arrivals": new.select(*ARRIVAL_COLUMNS).join(
+                        changes.where("change = 1").select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_semi"),
+                    "retractions": changes.where("change = -1").select(*ORIGIN_COLUMNS),
+                    "mention_sums": sums,
+                    "window_sums": self._window_sums(sums),
+                    "totals": totals.drop("touched"),
+                    "engagement_snapshots": snapshot.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"),
+                    "sentiment_snapshots": snapshot.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"),
+                }, batch_id)
         return self._each_batch(source, "process", write)
 
-    def _keep(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        store.upsert(rows, self.path(name), batch_id)
+    def _keep(self, outputs: dict[str, DataFrame], batch_id: int) -> None:
+        """Write each output as version ``batch_id`` of its store.
+
+        The writes run side by side: with small micro-batches most of their
+        time is planning and committing, not work for the executors.
+        """
+        def write(name: str) -> None:
+            store.upsert(outputs[name], self.path(name), batch_id, STORE_PARTITIONS.get(name, ()))
+
+        with ThreadPoolExecutor(len(outputs)) as pool:
+            for written in [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in outputs]:
+                written.result()
 
     def _remembered(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Messages of earlier micro-batches that arrived within the idle time of new ones.
@@ -180,50 +214,32 @@ class LiveJob:
             return spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)
         return reader.parquet(*found).where(F.col("batch_id") < batch_id).select(*MEMORY)
 
-    def _count(self, new: DataFrame, batch_id: int) -> None:
-        remembered = self._remembered(new, batch_id)
-        kept = new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"),
-                          F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (kept.repartition("log_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("log_hour", "batch_id").parquet(self.path("messages")))
-        changes = arrival_changes(new.select(*MEMORY), remembered, self.idle_seconds).persist()
-        try:
-            origin = ["topic", "kafka_partition", "kafka_offset"]
-            self._keep(new.select(*ARRIVAL_COLUMNS).join(changes.where("change = 1").select(*origin), origin, "left_semi"),
-                       "arrivals", batch_id)
-            self._keep(changes.where("change = -1").select(*origin), "retractions", batch_id)
-            self._total(changes, batch_id)
-        finally:
-            changes.unpersist()
-
-    def _total(self, changes: DataFrame, batch_id: int) -> None:
-        """Partial sums of watched mentions per instant, per window and per tag."""
+    def _mention_sums(self, changes: DataFrame) -> DataFrame:
+        """Partial sums of watched mentions per tag and instant."""
         watched = mentions.watched_mentions(changes, self.watchlist, "log_time", "change", "sentiment_value", *COUNTS)
         change = F.col("change")
         classes = {"total_positives": 1, "total_negatives": -1, "total_neutrals": 0}
-        sums = watched.groupBy("hashtag", "log_time").agg(
+        return watched.groupBy("hashtag", "log_time").agg(
             F.sum(change).alias("total_tweets"),
             *[F.sum(change * F.col(count)).alias(name) for name, count in ENGAGEMENT_SUMS.items()],
             *[F.sum(F.when(F.col("sentiment_value") == value, change).otherwise(0)).alias(name)
-              for name, value in classes.items()]).persist()
-        try:
-            self._keep(sums, "mention_sums", batch_id)
-            windows = sums.withColumn("window", F.window("log_time", self.window, self.slide))
-            self._keep(_added(windows, "window", "hashtag").select(
-                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES),
-                "window_sums", batch_id)
-            # each version holds all tags, so the next one reads no other; there are no more tags than watched coins
-            earlier = self.read("totals").where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-            totals = _added(earlier.unionByName(sums.drop("log_time")), "hashtag")
-            self._keep(totals, "totals", batch_id)
-            touched = snapshots.stamp(self._version("totals", batch_id).join(sums.select("hashtag").distinct(), "hashtag",
-                                                                            "left_semi"))
-            self._keep(touched.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"),
-                       "engagement_snapshots", batch_id)
-            self._keep(touched.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"),
-                       "sentiment_snapshots", batch_id)
-        finally:
-            sums.unpersist()
+              for name, value in classes.items()])
+
+    def _window_sums(self, sums: DataFrame) -> DataFrame:
+        """Partial sums per tag and sliding window."""
+        windows = sums.withColumn("window", F.window("log_time", self.window, self.slide))
+        return _added(windows, "window", "hashtag").select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES)
+
+    def _running_totals(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        """Totals after this micro-batch, and whether it ``touched`` them.
+
+        Each version holds all tags, so the next one reads no other; there are
+        no more tags than watched coins.
+        """
+        earlier = self.read("totals").where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        return _added(earlier.withColumn("touched", F.lit(False)).unionByName(
+            sums.drop("log_time").withColumn("touched", F.lit(True))), "hashtag", touched=F.max("touched"))
 
     def ingest_metadata(self, source: DataFrame) -> StreamingQuery:
         """Decoded messages with the half-open offset range their micro-batch
@@ -233,7 +249,7 @@ class LiveJob:
                 F.min("kafka_offset").alias("from_offset"), (F.max("kafka_offset") + 1).alias("until_offset"))
             rows = (decode_messages(batch).join(ranges, ["topic", "kafka_partition"])
                                           .withColumns(calendar_parts("created_at")))
-            self._keep(rows.drop("value"), "ingest_metadata", batch_id)
+            self._keep({"ingest_metadata": rows.drop("value")}, batch_id)
         return self._each_batch(source, "ingest_metadata", write)
 
     def tumbling_words(self, source: DataFrame) -> StreamingQuery:
@@ -241,8 +257,8 @@ class LiveJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             words = tokens(accepted(decode_messages(batch)), "text", "log_time")
             counted = words.groupBy(F.window("log_time", self.tumble), "word").agg(F.count(F.lit(1)).alias("count"))
-            self._keep(counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                                      "word", "count"), "word_sums", batch_id)
+            self._keep({"word_sums": counted.select(F.col("window.start").alias("window_start"),
+                                                    F.col("window.end").alias("window_end"), "word", "count")}, batch_id)
         return self._each_batch(source, "word_sums", write)
 
     # --- whole job ---------------------------------------------------------------------
@@ -265,14 +281,10 @@ class LiveJob:
             return self.spark.createDataFrame([], STORE_SCHEMAS[name])
         return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(self.path(name))
 
-    def _version(self, name: str, batch_id: int) -> DataFrame:
-        return self.read(name).where(F.col("batch_id") == batch_id).drop("batch_id")
-
     def first_arrivals(self) -> DataFrame:
         """The copies that count: those that passed and were not taken back."""
         return self.read("arrivals").select(*ARRIVAL_COLUMNS).join(
-            self.read("retractions").select("topic", "kafka_partition", "kafka_offset"),
-            ["topic", "kafka_partition", "kafka_offset"], "left_anti").select(*ARRIVAL_COLUMNS)
+            self.read("retractions").select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_anti").select(*ARRIVAL_COLUMNS)
 
     def totals(self) -> DataFrame:
         """Running engagement and sentiment per watched tag, after the last micro-batch."""
