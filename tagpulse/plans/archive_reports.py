@@ -254,19 +254,19 @@ def top_watched_tag(watchlist_df: DataFrame) -> str | None:
 def newest_with_tag(archive_df: DataFrame, tag: str, n: int) -> DataFrame:
     """The ``n`` newest deduplicated tweets carrying ``tag`` (any case).
 
-    Only ids with some copy carrying the tag are deduplicated, so the
-    shuffle carries candidate rows, not the archive; the top ``n`` is a
-    per-task partial top-n followed by a merge of n rows per task.
+    They are found without their texts: ids with some copy carrying the tag
+    are deduplicated on narrow columns, and the top ``n`` is a per-task partial
+    top-n. Only those ``n`` rows then fetch their texts.
     """
-    cols = ["tweet_id", "author_id", "created_at", "text", "hashtags", "kafka_offset", "kafka_partition"]
-    rows = archive_df.select(*cols)
-    ids = rows.where(carries_tag(tag)).select("tweet_id").distinct()
-    first = dedupe.first_copies(rows.join(ids, "tweet_id", "left_semi")).where(carries_tag(tag))
+    found = ["tweet_id", "kafka_offset", "kafka_partition"]
+    copies = archive_df.select(*found, "created_at", "hashtags")
+    ids = copies.where(carries_tag(tag)).select("tweet_id").distinct()
+    first = dedupe.first_copies(copies.join(ids, "tweet_id", "left_semi")).where(carries_tag(tag))
     order = [F.col("created_at").desc(), F.col("tweet_id").try_cast("decimal(38,0)").desc()]
-    top = first.orderBy(*order).limit(n)
     w = Window.orderBy(*order)  # at most n rows reach this window
-    return top.select(F.row_number().over(w).cast("int").alias("rank"),
-                      "tweet_id", "author_id", "created_at", "text")
+    top = first.orderBy(*order).limit(n).select(*found, F.row_number().over(w).cast("int").alias("rank"))
+    rows = archive_df.select(*found, "author_id", "created_at", "text").join(F.broadcast(top), found)
+    return dedupe.first_copies(rows).select("rank", "tweet_id", "author_id", "created_at", "text")
 
 
 def search_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:

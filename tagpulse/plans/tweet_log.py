@@ -90,23 +90,29 @@ def compact_recent(spark: SparkSession, store_path: str, target_path: str, as_of
     return spark.read.parquet(target_path)
 
 
+def _recent_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions in a recent-tweets store after upserting the log's tagged tweets."""
+    path = run_folder(spark, "recent-tweets")
+    store.upsert(recent_rows(decoded_log(_log(spark, tables_dir))), path, 0)
+    return store.read_store(spark, path, RECENT_STORE)
+
+
 def write_recent_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert tagged tweets into the recent-tweets store and read it back
     resolved: one row per key, the newest copy winning."""
-    path = run_folder(spark, "recent-tweets")
-    store.upsert(recent_rows(decoded_log(_log(spark, tables_dir))), path, 0)
-    return resolve_recent(store.read_store(spark, path, RECENT_STORE))
+    return resolve_recent(_recent_store(spark, tables_dir))
 
 
 def recent_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recent-tweets feed as of the last message: rows written within the
-    previous 120 seconds."""
-    log = _log(spark, tables_dir)
-    rows = write_recent_tweets(spark, tables_dir)
-    as_of = log.agg(F.max("log_time")).first()[0]
-    if as_of is None:
-        return rows.limit(0)
-    return visible(rows, as_of)
+    previous 120 seconds.
+
+    Only those rows are read from the store and resolved; a key's newest copy is
+    among them if any is, as nothing was written later.
+    """
+    as_of = _log(spark, tables_dir).agg(F.max("log_time")).first()[0]
+    rows = _recent_store(spark, tables_dir)
+    return resolve_recent(rows.limit(0) if as_of is None else visible(rows, as_of))
 
 
 def recent_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
