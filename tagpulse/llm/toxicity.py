@@ -77,21 +77,28 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, epochs: int = 4, key: str = "doc_id",
-          text: str = "text", label: str = "toxic", seed: int = 42) -> ToxicityModel:
-    """Learn from the texts of ``docs`` that ``labels`` marks 1 (toxic) or 0.
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, key: str, text: str, label: str, seed: int) -> DataFrame:
+    """``text`` and ``label`` of ``max_rows`` labelled rows at most, in the order of a seeded hash of the key.
 
-    At most ``max_rows`` labelled rows are used, chosen by a seeded hash of the
-    key; their keys are few enough to broadcast, and one task learns from them
-    in that order. Rows with a null key, label or text are left out. Without
-    any row every text scores 0.5.
+    The bound holds before the join, so that the keys can be broadcast, and after
+    it, as many rows may share a key.
     """
     order = F.xxhash64(F.lit(seed), F.col("key"))
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
                     .where("key is not null and label in (0, 1)").orderBy(order, "label").limit(max_rows))
-    rows = (docs.select(docs[key].alias("key"), docs[text].alias("text")).where("text is not null")
-                .join(F.broadcast(chosen), "key").repartition(1).sortWithinPartitions(order, "label").select("text", "label"))
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text")).where("text is not null")
+    return rows.join(F.broadcast(chosen), "key").orderBy(order, "label", F.xxhash64("text")).limit(max_rows).select("text", "label")
+
 
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, epochs: int = 4, key: str = "doc_id",
+          text: str = "text", label: str = "toxic", seed: int = 42) -> ToxicityModel:
+    """Learn from the texts of ``docs`` that ``labels`` marks 1 (toxic) or 0.
+
+    At most ``max_rows`` labelled rows are used, chosen by a seeded hash of the
+    key, and one task learns from them in that order. Rows with a null key,
+    label or text are left out. Without any row every text scores 0.5.
+    """
+    rows = training_rows(docs, labels, max_rows, key, text, label, seed)
     ship_with_functions()
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,3 +103,11 @@ def test_urls_odd_tables(spark):
     pages = spark.createDataFrame([(1, "http://x.net/", "kept"), (1, None, "kept")], "page_id bigint, url string, label string")
     assert [(r["verdict"], r["label"]) for r in judge(pages, RULES).collect()] == [("allow", "kept")] * 2
     assert judge(pages.limit(0), RULES).count() == 0
+
+
+def test_training_rows_stay_bounded_when_many_texts_share_a_key(spark):
+    docs = spark.createDataFrame([(1, f"copy {i}") for i in range(50)] + [(2, "other"), (None, "no key"), (3, None)],
+                                 "doc_id BIGINT, text STRING")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, 1)], "doc_id BIGINT, toxic INT")
+    for most, want in ((10, 10), (1000, 101)):
+        assert toxicity.training_rows(docs, labels, most, "doc_id", "text", "toxic", 42).count() == want
