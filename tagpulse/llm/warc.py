@@ -73,13 +73,15 @@ def read_archives(spark: SparkSession, folder: str, archive: str) -> DataFrame:
     """The records of the archive ``archive`` in ``folder``.
 
     Files are cut at the records' opening lines, so a task holds one record at
-    a time. Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
+    a time. The blank lines before them are not part of the cut: records can end
+    in more of them, and a text reader misses a separator that begins within
+    another's failed match at the end of its buffer. Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload`` (null for revisits), ``payload_bytes`` and ``payload_digest``;
     for responses the last two are worked out from the payload as read.
     """
-    text = spark.read.option("lineSep", END + _opening(archive)).text(folder)
-    record = F.regexp_replace("value", f"^{_opening(archive)}", "")
-    parts = (text.select(record.alias("record")).withColumn("head", F.substring_index("record", END, 1))
+    # a file begins with an opening, so its first piece is empty
+    text = spark.read.option("lineSep", _opening(archive)).text(folder).where("value <> ''")
+    parts = (text.select(F.col("value").alias("record")).withColumn("head", F.substring_index("record", END, 1))
                  .withColumn("block", F.expr("substr(record, length(head) + 5)"))
                  .withColumn("http", F.substring_index("block", END, 1)))
 

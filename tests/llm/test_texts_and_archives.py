@@ -99,3 +99,19 @@ def test_archives_read_back_what_was_written(spark, compression):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     empty = run_folder(spark, "archive-test")
     assert read_archives(spark, empty, write_archives(pages.limit(0), empty)).count() == 0
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_no_record_is_lost_where_a_read_buffer_ends(spark, compression):
+    pages = spark.range(20_000).selectExpr("id AS page_id", "concat('http://a.example/', id) AS url",
+                                           "if(id % 2 = 0, repeat('same ', 300), '') AS html").coalesce(1)
+    folder = run_folder(spark, "archive-test")
+    archive = write_archives(pages, folder, compression=compression)
+    # small buffers end at as many places in these files as the usual ones do in large files
+    spark.conf.set("io.file.buffer.size", "4096")
+    try:
+        read = read_archives(spark, folder, archive)
+        assert read.select("page_id").distinct().count() == read.count() == 20_000
+        assert read.where("record_type = 'revisit'").count() == 9_999
+    finally:
+        spark.conf.unset("io.file.buffer.size")
