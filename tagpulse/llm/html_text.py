@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,20 +39,44 @@ SIDE_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored
 notices alert popup modal overlay newsletter subscribe signup login comment comments disqus replies respond sidebar
 complementary menu nav navbar navigation breadcrumb breadcrumbs footer contentinfo masthead related recommended share
 sharing social widget search toolbar pagination pager""".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 SHORT_CHARS = 70
 LINK_DENSITY = 0.5
 STOP_DENSITY = 0.2
 
 
-@dataclass
+@dataclass(eq=False)
+class Wrapper:
+    """An element named like a side part, which it is unless it holds the page's article."""
+
+    outer: Wrapper | None
+    depth: int
+    side: bool = True
+
+    def clear(self) -> list[Wrapper]:
+        """Mark this element and those around it as no side parts; returns those that were."""
+        cleared, wrapper = [], self
+        while wrapper and wrapper.side:
+            wrapper.side = False
+            cleared.append(wrapper)
+            wrapper = wrapper.outer
+        return cleared
+
+
+@dataclass(eq=False)
 class Region:
     """A part of the page whose short blocks belong together."""
 
     side: bool = False
     article: bool = False
+    #: Whether an article element is around, and whether this is an outermost one.
+    in_article: bool = False
+    outermost: bool = False
+    wrapper: Wrapper | None = None
+    #: For a wrapper's own region: the one that its text belongs to if it is no side part.
+    around: Region | None = None
 
 
 @dataclass
@@ -60,14 +86,67 @@ class Block:
     region: Region
     good: bool | None = None
 
+    @property
+    def unlinked(self) -> int:
+        return len(self.text) - self.linked
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name in lower case; the first of equal names counts."""
+    return {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(text))}
+
+
+def _is_side(tag: str, attributes: dict[str, str], region: Region) -> bool:
+    return (tag in SIDE_TAGS or tag == "header" and not region.article or "hidden" in attributes
+            or attributes.get("aria-hidden", "").strip().lower() == "true"
+            or UNDISPLAYED.search(attributes.get("style", "")) is not None)
+
+
+def _enter(tag: str, attributes: dict[str, str], region: Region) -> Region:
+    """The region of an element that begins in ``region``."""
+    if region.side:
+        return region
+    if _is_side(tag, attributes, region):
+        return Region(side=True)
+    wrapper = region.wrapper
+    if tag == "main":
+        if wrapper and not region.in_article:
+            wrapper.clear()
+        return Region(article=True, in_article=region.in_article, wrapper=wrapper)
+    names = set(re.split(r"[^a-z]+", " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()))
+    if tag == "article":
+        # readers' comments are often articles too
+        outermost = not region.in_article and "comment" not in names
+        return Region(article=True, in_article=True, outermost=outermost, wrapper=wrapper)
+    if SIDE_NAMES.isdisjoint(names):
+        return region
+    return Region(article=region.article, in_article=region.in_article, around=region,
+                  wrapper=Wrapper(wrapper, wrapper.depth + 1 if wrapper else 0))
+
+
+def _settle(page: list[Block]) -> None:
+    """Give blocks within wrappers their final regions.
+
+    Wrappers around ``main`` are no side parts, nor are those whose outermost
+    articles have more text outside links than all that is in no side part.
+    """
+    def aside(region: Region) -> bool:
+        return region.side or region.wrapper is not None and region.wrapper.side
 
-def _is_side(tag: str, attributes: str, region: Region) -> bool:
-    if tag in SIDE_TAGS or tag == "header" and not region.article or UNSEEN.search(attributes):
-        return True
-    if tag in ("article", "main"):
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    text, articles = Counter(), Counter()
+    for block in page:
+        if not block.region.side:
+            text[block.region.wrapper] += block.unlinked
+            if block.region.outermost and aside(block.region):
+                articles[block.region.wrapper] += block.unlinked
+    elsewhere = sum(chars for wrapper, chars in text.items() if not wrapper or not wrapper.side)
+    for _, level in groupby(sorted(articles, key=lambda wrapper: wrapper.depth), lambda wrapper: wrapper.depth):
+        larger = [wrapper for wrapper in level if articles[wrapper] > elsewhere]
+        elsewhere += sum(text[cleared] for wrapper in larger for cleared in wrapper.clear())
+    for block in page:
+        while block.region.around and not aside(block.region):
+            block.region = block.region.around
+        block.region.side = aside(block.region)
 
 
 def blocks(html: str) -> list[Block]:
@@ -100,12 +179,7 @@ def blocks(html: str) -> list[Block]:
         if tag not in NESTED_TAGS:
             continue
         if not end:
-            region = open_tags[-1][1]
-            if not region.side and _is_side(tag, attributes, region):
-                region = Region(side=True)
-            elif not region.side and tag in ("article", "main"):
-                region = Region(article=True)
-            open_tags.append((tag, region))
+            open_tags.append((tag, _enter(tag, _attributes(attributes), open_tags[-1][1])))
         else:
             for depth in range(len(open_tags) - 1, 0, -1):
                 if open_tags[depth][0] == tag:
@@ -113,6 +187,7 @@ def blocks(html: str) -> list[Block]:
                     break
     add(html[at:])
     close_block()
+    _settle(found)
     return found
 
 

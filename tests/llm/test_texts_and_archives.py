@@ -73,6 +73,17 @@ def test_article_is_found_between_everything_else(spark, documents):
     assert got[10].split("\n") == want * 40
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>{}</p></main><div class='sidebar'><p>{}</p></div></div>",
+    "<div class='no-sidebar'><div id='menu-open'><article><p>{}</p></article></div></div><p>Imprint</p>",
+    "<main><div class='no-sidebar'><article><p>{}</p></article><div class='related'><article>More</article></div></div></main>",
+    "<main><p>{}</p><div class='comments'><article class='comment-body'><p>{} {}</p></article></div></main>",
+    "<div class='flex hidden md:block' data-id='ad'><p>{}</p></div><div hidden><p>{}</p></div><div aria-hidden=true>{}</div>",
+    "<section title='The hidden valley'><p>{}</p></section><section class=a hidden><p>{}</p></section>"])
+def test_words_in_names_and_values_do_not_hide_the_article(page):
+    assert main_text(page.replace("{}", BODY)).replace("\nImprint", "") == BODY
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_read_back_what_was_written(spark, compression):
     long = "line\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:0>\r\n\r\nü " * 40
