@@ -34,12 +34,16 @@ th thead tr ul""".split())
 NESTED_TAGS = frozenset("""article aside blockquote details dialog div dl fieldset figure footer form header main menu nav ol
 section table ul""".split())
 SIDE_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
+#: Blocks that hold no others: the next block ends them.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Words in class, id or role that name what is not the article.
 SIDE_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice
 notices alert popup modal overlay newsletter subscribe signup login comment comments disqus replies respond sidebar
 complementary menu nav navbar navigation breadcrumb breadcrumbs footer contentinfo masthead related recommended share
 sharing social widget search toolbar pagination pager""".split())
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: A slash after a name or quoted value; one within an unquoted value belongs to the address.
+SELF_CLOSED = re.compile(r"""(?:["'\s]|^)/\s*$""")
 UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 SHORT_CHARS = 70
@@ -150,8 +154,13 @@ def _settle(page: list[Block]) -> None:
 
 
 def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, with white space as one space and references decoded."""
+    """The page's text blocks in order, with white space as one space and references decoded.
+
+    A link can hold blocks, but one left open ends with the element it is in.
+    """
     found, parts, linked, in_link, at = [], [], 0, False, 0
+    # the block that began last if it is still open, the one that the link is in, and how many nested ones are around the link
+    inside, link_inside, link_depth = "", "", 0
     open_tags: list[tuple[str, Region]] = [("", Region())]
 
     def close_block() -> None:
@@ -170,12 +179,16 @@ def blocks(html: str) -> list[Block]:
         at = token.end()
         end, tag, attributes = token[2], (token[3] or "").lower(), token[4] or ""
         if tag == "a":
-            in_link = not end
+            in_link = not end and "href" in _attributes(attributes) and not SELF_CLOSED.search(attributes)
+            link_inside, link_depth = inside, len(open_tags)
         elif tag == "br":
             add(" ")
         if tag not in BLOCK_TAGS:
             continue
         close_block()
+        if link_inside in TEXT_TAGS or tag == link_inside and tag not in NESTED_TAGS:
+            in_link = False
+        inside = "" if end else tag
         if tag not in NESTED_TAGS:
             continue
         if not end:
@@ -184,6 +197,7 @@ def blocks(html: str) -> list[Block]:
             for depth in range(len(open_tags) - 1, 0, -1):
                 if open_tags[depth][0] == tag:
                     del open_tags[depth:]
+                    in_link = in_link and depth >= link_depth
                     break
     add(html[at:])
     close_block()

@@ -84,6 +84,15 @@ def test_words_in_names_and_values_do_not_hide_the_article(page):
     assert main_text(page.replace("{}", BODY)).replace("\nImprint", "") == BODY
 
 
+@pytest.mark.parametrize("page", [
+    "<article><a id='s1'/><p>{}</p></article>", "<a name=top><p>{}</p>", "<article><a href='#s1' /><p>{}</p></article>",
+    "<p><a href=x>More</a> <a href=y>and more</p><p>{}</p>", "<p><a href=x>More of this<p>{}",
+    "<ul><li><a href=x>More<li><a href=y>and more</ul><p>{}</p>", "<div><a href=x>More</div><p>{}</p>",
+    "<p>{}</p><div><a href=http://a.example/><h3>More</h3><p>{}</p></a></div>"])
+def test_only_links_count_as_linked_text(page):
+    assert main_text(page.replace("{}", BODY)) == BODY
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_read_back_what_was_written(spark, compression):
     long = "line\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:0>\r\n\r\nü " * 40
