@@ -8,6 +8,7 @@ and reads it again, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.llm import decontaminate, mixing, sharding, simhash, toxicity
 from tagpulse.llm.common import staged
@@ -16,9 +17,13 @@ from tagpulse.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the model, trained on all labelled documents, finds toxic."""
+    """Drop documents that the model, trained on all labelled documents, finds toxic.
+
+    Documents without anything that the model has a weight for stay, so all do if it has learned nothing.
+    """
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return docs.where(model.score(docs.text) < 0.5)
+    score = model.score(docs.text)
+    return docs.where((score < 0.5) | (F.abs(score - model.prior) < 1e-12))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,10 @@ def features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Ftrl:
-    """FTRL-proximal logistic regression: a learning rate per coordinate and exact zeros by ``l1``."""
+    """FTRL-proximal logistic regression: a learning rate per coordinate and exact zeros by ``l1``.
+
+    The bias is the last coordinate, also of those asked for, and free of ``l1``.
+    """
 
     alpha: float = 1.0
     beta: float = 1.0
@@ -40,7 +43,9 @@ class Ftrl:
     def weights(self, at: np.ndarray | slice) -> np.ndarray:
         z, n = self.z[at], self.n[at]
         steps = (self.beta + np.sqrt(n)) / self.alpha + self.l2
-        return np.where(np.abs(z) > self.l1, (np.sign(z) * self.l1 - z) / steps, 0.0)
+        w = np.where(np.abs(z) > self.l1, (np.sign(z) * self.l1 - z) / steps, 0.0)
+        w[-1] = -z[-1] / steps[-1]
+        return w
 
     def learn(self, at: np.ndarray, label: int) -> None:
         w = self.weights(at)
@@ -58,6 +63,11 @@ class ToxicityModel:
     weight: np.ndarray
     bias: float
 
+    @property
+    def prior(self) -> float:
+        """The score of a text without features."""
+        return float(1 / (1 + np.exp(-np.clip(self.bias, -35, 35))))
+
     def score(self, text: Column) -> Column:
         """Probability that ``text`` is toxic. Null and empty texts get that of a text without features."""
         index, weight, bias = self.index, self.weight, self.bias

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_toxic
 from tagpulse.llm import language, toxicity
 from tagpulse.llm.url_filter import UrlRule, judge
 
@@ -42,6 +44,18 @@ def test_toxicity_odd_rows(odd_documents, clashing, documents, spark):
     assert {r[0] for r in odd_documents.select(untaught.score(odd_documents.text)).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("taught", [0, 4, 400])
+def test_only_texts_with_toxic_features_are_dropped(documents, spark, tables, taught):
+    rows, truth = labelled_texts(400, 1)
+    # as many toxic texts as others, or fewer labels than any weight needs
+    labels = [(i, y) for i, y in truth if i % 4 < 2][:taught]
+    docs = documents(rows + [(1000, "", "en", "a"), (1001, None, "en", "a"), (1002, "unheard", "en", "a")])
+    folder = tables(labels=spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    kept = {r["doc_id"] for r in drop_toxic(spark, docs, folder).collect()}
+    assert kept >= {1000, 1001, 1002}
+    assert len(kept) == 403 if taught < 400 else len(kept & {i for i, y in truth if y}) <= 5 and len(kept) >= 290
+
+
 def spoken(language_seed, n):
     """Made-up languages: words from syllables that each draws for itself."""
     draw = random.Random(language_seed)
