@@ -41,3 +41,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     folder = run_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def looked_up(rows: DataFrame, values: DataFrame, key: str, spread_by: str, tasks: int = 64) -> DataFrame:
+    """``rows`` joined with ``values`` on ``key``, which is unique in ``values``.
+
+    One key may hold most of ``rows``: its rows are dealt to ``tasks`` parts by
+    a hash of ``spread_by``, and its value is copied to the parts that it has.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    copies = dealt.select(key, "_part").distinct().join(values, key)
+    return dealt.join(copies, [key, "_part"]).drop("_part")

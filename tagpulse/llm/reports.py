@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontaminate, html_text, language, mixing, quality, sharding, simhash, toxicity, url_filter, warc
+from tagpulse.llm import (centroids, decontaminate, html_text, language, mixing, quality, quality_model, sharding, simhash, toxicity,
+                          url_filter, warc)
+from tagpulse.llm.common import staged
 from tagpulse.session import run_folder
 from tagpulse.sources.tables import read_table
 
@@ -100,3 +102,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, by a model that learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    measured = staged(docs.select("doc_id", quality_model.statistics(docs.text).alias("stats")), "document-statistics")
+    model = quality_model.train(measured, read_table(spark, tables_dir, "labels").where(~held_out))
+    return (measured.select("doc_id", held_out.alias("held_out"), model.score(F.col("stats")).alias("score"))
+                    .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how tight each cluster is."""
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
