@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,13 +69,41 @@ def coverage(item: np.ndarray, passage: np.ndarray, shortest: int = SHORTEST_TIL
     return float((~free_item).sum() / len(item))
 
 
+def _places(index: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """All places in the sorted ``index`` that hold one of the distinct ``hashes``."""
+    low, high = (np.searchsorted(index, hashes, side) for side in ("left", "right"))
+    n = high - low
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Hashes of all runs of ``length`` words in benchmark items, in order, and the item and place of each."""
+
+    length: int
+    hashes: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+    @staticmethod
+    def of(items: list[np.ndarray], chosen: list[int], length: int) -> Runs:
+        up, down = (powers(base, max([length, *map(len, items)])) for base in (BASE, INVERSE))
+        found = [windows(items[i], length, up, down) for i in chosen]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *found])
+        order = np.argsort(hashes, kind="stable")
+        sizes = [len(h) for h in found]
+        places = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
+        return Runs(length, hashes[order], np.repeat(np.array(chosen, np.int64), sizes)[order], places[order])
+
+
 @dataclass(frozen=True)
 class Benchmark:
-    """Word hashes of benchmark texts, and their seeds in order with the item that each comes from."""
+    """Word hashes of benchmark texts, their seeds by length, and the shortest runs that tiles can have."""
 
     ids: list[int]
     items: list[np.ndarray]
-    seeds: dict[int, tuple[np.ndarray, np.ndarray]]
+    seeds: list[Runs]
+    shortest: Runs
 
     @staticmethod
     def of(rows: list[tuple[int, str | None]]) -> Benchmark:
@@ -82,45 +111,60 @@ class Benchmark:
         for tokens in tokenized(pa.array([text for _, text in rows], pa.string())):
             for i in range(tokens.texts):
                 items[tokens.first + i] = tokens.hashes[slice(*np.searchsorted(tokens.text, [i, i + 1]))]
-        n = max([SEED_WORDS, *map(len, items)])
-        up, down = powers(BASE, n), powers(INVERSE, n)
-        seeds = {}
-        for length in sorted({min(len(x), SEED_WORDS) for x in items} - {0}):
-            found = [(windows(x, length, up, down), i) for i, x in enumerate(items) if min(len(x), SEED_WORDS) == length]
-            hashes = np.concatenate([h for h, _ in found])
-            order = np.argsort(hashes, kind="stable")
-            seeds[length] = hashes[order], np.repeat([i for _, i in found], [len(h) for h, _ in found])[order]
-        return Benchmark([i for i, _ in rows], items, seeds)
+        by_length: dict[int, list[int]] = {}
+        for i, words in enumerate(items):
+            by_length.setdefault(min(len(words), SEED_WORDS), []).append(i)
+        seeds = [Runs.of(items, chosen, length) for length, chosen in sorted(by_length.items()) if length]
+        return Benchmark([i for i, _ in rows], items, seeds, Runs.of(items, list(range(len(items))), SHORTEST_TILE))
+
+    def most_coverage(self, passage: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+        """An upper bound of every item's coverage: the share of its words in the shortest runs that ``passage`` holds too."""
+        at = _places(self.shortest.hashes, np.unique(windows(passage, SHORTEST_TILE, up, down)))
+        sizes = np.array([len(words) for words in self.items])
+        first = np.cumsum(sizes) - sizes
+        begins = first[self.shortest.item[at]] + self.shortest.place[at]
+        words = np.unique(np.concatenate([begins + step for step in range(SHORTEST_TILE)]))
+        held = np.bincount(np.searchsorted(first, words, "right") - 1, minlength=len(sizes)) if len(words) else np.zeros(len(sizes))
+        return np.where(sizes > SHORTEST_TILE, held / np.maximum(sizes, 1), 1.0)
+
+    def leaks(self, text: np.ndarray, near: set[int], least: float, up: np.ndarray, down: np.ndarray) -> list[dict]:
+        """The items in ``near``, which share a seed with ``text``, that it holds to a share of ``least`` or more."""
+        bound = self.most_coverage(text, up, down)
+        found = []
+        for item in sorted(i for i in near if bound[i] >= least):
+            words = self.items[item]
+            length, wide = min(len(words), SEED_WORDS), len(words)
+            places = np.flatnonzero(np.isin(windows(text, length, up, down), windows(words, length, up, down)))
+            around = np.zeros(len(text) + 1, np.int64)
+            np.add.at(around, np.maximum(places - wide, 0), 1)
+            np.add.at(around, np.minimum(places + 2 * wide, len(text)), -1)
+            if (share := coverage(words, text[np.cumsum(around)[:-1] > 0])) >= least:
+                found.append({"item_id": self.ids[item], "coverage": share})
+        return found
 
 
 def _found(text: Column, benchmark: Benchmark, least: float) -> Column:
     @arrow_column(HITS)
     def benchmark_hits(texts: pa.Array) -> pa.Array:
-        hits = [[] for _ in range(len(texts))]
-        filters = {}
-        for length, (seeds, _) in benchmark.seeds.items():
-            filters[length] = np.zeros(1 << FILTER_BITS, bool)
-            filters[length][seeds >> np.uint64(64 - FILTER_BITS)] = True
+        hits: list[list[dict]] = [[] for _ in range(len(texts))]
+        filters = []
+        for seeds in benchmark.seeds:
+            filters.append(np.zeros(1 << FILTER_BITS, bool))
+            filters[-1][seeds.hashes >> np.uint64(64 - FILTER_BITS)] = True
         for tokens in tokenized(texts):
-            up, down = (powers(base, len(tokens.hashes) + 1) for base in (BASE, INVERSE))
-            near: dict[tuple[int, int], list[int]] = {}
-            for length, (seeds, items) in benchmark.seeds.items():
-                runs = windows(tokens.hashes, length, up, down)
-                at = np.flatnonzero(filters[length][runs >> np.uint64(64 - FILTER_BITS)])
-                at = at[tokens.text[at] == tokens.text[at + length - 1]]
-                low, high = (np.searchsorted(seeds, runs[at], side) for side in ("left", "right"))
-                for place, a, b in zip(at[high > low], low[high > low], high[high > low]):
-                    for item in set(items[a:b].tolist()):
-                        near.setdefault((int(tokens.text[place]), item), []).append(int(place))
-            for (row, item), places in near.items():
+            up, down = (powers(base, max([len(tokens.hashes), *map(len, benchmark.items)]) + 1) for base in (BASE, INVERSE))
+            near: dict[int, set[int]] = {}
+            for seeds, likely in zip(benchmark.seeds, filters):
+                runs = windows(tokens.hashes, seeds.length, up, down)
+                at = np.flatnonzero(likely[runs >> np.uint64(64 - FILTER_BITS)])
+                at = at[tokens.text[at] == tokens.text[at + seeds.length - 1]]
+                for row in np.unique(tokens.text[at]):
+                    items = seeds.item[_places(seeds.hashes, np.unique(runs[at[tokens.text[at] == row]]))]
+                    if len(items):
+                        near.setdefault(int(row), set()).update(np.unique(items).tolist())
+            for row, items in near.items():
                 begin, end = np.searchsorted(tokens.text, [row, row + 1])
-                wide = len(benchmark.items[item])
-                around = np.zeros(end - begin + 1, np.int64)
-                np.add.at(around, np.maximum(np.array(places) - begin - wide, 0), 1)
-                np.add.at(around, np.minimum(np.array(places) - begin + 2 * wide, end - begin), -1)
-                passage = tokens.hashes[begin:end][np.cumsum(around)[:-1] > 0]
-                if (share := coverage(benchmark.items[item], passage)) >= least:
-                    hits[tokens.first + row].append({"item_id": benchmark.ids[item], "coverage": share})
+                hits[tokens.first + row] = benchmark.leaks(tokens.hashes[begin:end], items, least, up, down)
         return pa.array(hits, pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())])))
     return benchmark_hits(text)
 
@@ -133,24 +177,31 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, text:
     five words in a row stand in an item (all words of shorter items). There
     greedy string tiling measures how many of the item's words the document
     repeats in runs of three or more, so passages whose sentences were moved
-    count in full.
+    count in full. Items that can't reach ``least``, as too few of their
+    three-word runs are in the document, are not tiled.
 
     The benchmark is sent to every task in blocks of about ``block_bytes`` of
-    text; each block takes one pass over ``docs``, and no row is shuffled. Null
-    and empty texts have no leaks; null items are not searched for. A column
-    ``leaks`` is replaced.
+    text, and each block takes one pass over the texts. With one block no row is
+    shuffled; with more, the leaks found are joined to ``docs`` by a hash of
+    the text. Null and empty texts have no leaks; null items are not searched
+    for. A column ``leaks`` is replaced.
     """
     items = benchmark.select(F.col(item).cast("bigint").alias("id"), F.col(item_text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    docs = docs.withColumn("leaks", F.array().cast(HITS))
-    for block in range(blocks):
+
+    def found(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        found = _found(docs[text], Benchmark.of([tuple(r) for r in rows]), least)
-        docs = docs.withColumn("leaks", found if block == 0 else F.concat("leaks", found))
-        if block < blocks - 1:
-            docs = staged(docs, "leaks")
-    return docs
+        return _found(docs[text], Benchmark.of([tuple(row) for row in rows]), least)
+    if blocks == 1:
+        return docs.withColumn("leaks", found(0))
+    of_text = F.struct(*[F.xxhash64(F.lit(side), docs[text]) for side in range(2)])
+    parts = [staged(docs.select(of_text.alias("_text"), found(block).alias("_leaks")).where(F.size("_leaks") > 0), "leaks")
+             for block in range(blocks)]
+    leaks = reduce(DataFrame.union, parts).distinct().groupBy("_text").agg(F.flatten(F.collect_list("_leaks")).alias("_leaks"))
+    row = F.struct(*[docs[c] for c in docs.columns if c != "leaks"]).alias("_row")
+    return docs.select(row, of_text.alias("_text")).join(leaks, "_text", "left").select(
+        "_row.*", F.coalesce("_leaks", F.array().cast(HITS)).alias("leaks"))
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:

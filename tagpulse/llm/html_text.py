@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import groupby
@@ -23,17 +25,20 @@ de la le et les des en un du une que est pour qui dans a par plus pas au sur ne
 el que y los se del las por con una su para como más pero sus lo al este ya entre cuando muy sin sobre también
 """.split())
 
-HIDDEN_TAGS = "script|style|noscript|template|title|textarea|select|iframe|object|svg|math|canvas|audio|video"
-TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN_TAGS})\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
+#: What they hold is never shown as text.
+HIDDEN_TAGS = frozenset("""script style noscript template title textarea select iframe object svg math canvas audio
+video""".split())
+TAG_NAME = re.compile(r"(/?)([a-z][a-z0-9:-]*)", re.I)
+TAG_STOP = re.compile(r"""[>"']""")
+#: A tag with more quoted values than this is one whose quotes don't match.
+QUOTED_VALUES = 1000
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot
 th thead tr ul""".split())
 #: Elements whose nesting is followed; others may be left open without harm.
 NESTED_TAGS = frozenset("""article aside blockquote details dialog div dl fieldset figure footer form header main menu nav ol
 section table ul""".split())
-SIDE_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
+SIDE_TAGS = frozenset("nav footer aside menu dialog fieldset".split())
 #: Blocks that hold no others: the next block ends them.
 TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Words in class, id or role that name what is not the article.
@@ -46,17 +51,25 @@ ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 SELF_CLOSED = re.compile(r"""(?:["'\s]|^)/\s*$""")
 UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
-SHORT_CHARS = 70
+SHORT_BYTES = 70
 LINK_DENSITY = 0.5
+FEW_LINKS = 0.2
 STOP_DENSITY = 0.2
 
 
+#: Those of them that also name whole pages or their frames.
+FRAME_NAMES = SIDE_NAMES - frozenset("""ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice
+notices alert newsletter subscribe signup login comment comments disqus replies respond related recommended""".split())
+
+
 @dataclass(eq=False)
 class Wrapper:
-    """An element named like a side part, which it is unless it holds the page's article."""
+    """A form or an element named like a side part, which it is unless it holds the page's article."""
 
     outer: Wrapper | None
     depth: int
+    #: Whether it could be the frame of a whole page.
+    frame: bool
     side: bool = True
 
     def clear(self) -> list[Wrapper]:
@@ -94,6 +107,23 @@ class Block:
     def unlinked(self) -> int:
         return len(self.text) - self.linked
 
+    @property
+    def long(self) -> bool:
+        """Counted in bytes, as scripts that need more of them say more with a letter."""
+        return len(self.text) >= SHORT_BYTES or len(self.text.encode()) >= SHORT_BYTES
+
+    @property
+    def reads(self) -> bool:
+        """Whether this is running text: long, and with few links or many stop words.
+
+        Few links are enough, as the stop words of most languages aren't known here.
+        """
+        if not self.long or self.linked > LINK_DENSITY * len(self.text):
+            return False
+        words = self.text.lower().split()
+        return (self.linked <= FEW_LINKS * len(self.text)
+                or sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= STOP_DENSITY * len(words))
+
 
 def _attributes(text: str) -> dict[str, str]:
     """Values by name in lower case; the first of equal names counts."""
@@ -122,35 +152,104 @@ def _enter(tag: str, attributes: dict[str, str], region: Region) -> Region:
         # readers' comments are often articles too
         outermost = not region.in_article and "comment" not in names
         return Region(article=True, in_article=True, outermost=outermost, wrapper=wrapper)
-    if SIDE_NAMES.isdisjoint(names):
+    if tag != "form" and SIDE_NAMES.isdisjoint(names):
         return region
     return Region(article=region.article, in_article=region.in_article, around=region,
-                  wrapper=Wrapper(wrapper, wrapper.depth + 1 if wrapper else 0))
+                  wrapper=Wrapper(wrapper, wrapper.depth + 1 if wrapper else 0, SIDE_NAMES & names <= FRAME_NAMES))
+
+
+def _aside(region: Region) -> bool:
+    return region.side or region.wrapper is not None and region.wrapper.side
 
 
 def _settle(page: list[Block]) -> None:
     """Give blocks within wrappers their final regions.
 
     Wrappers around ``main`` are no side parts, nor are those whose outermost
-    articles have more text outside links than all that is in no side part.
+    articles have more text outside links than all that is in no side part. If
+    nothing outside wrappers reads like an article, the page itself is in one:
+    in that with the most such text, and around it.
     """
-    def aside(region: Region) -> bool:
-        return region.side or region.wrapper is not None and region.wrapper.side
-
-    text, articles = Counter(), Counter()
+    text, articles, running = Counter(), Counter(), Counter()
     for block in page:
         if not block.region.side:
             text[block.region.wrapper] += block.unlinked
-            if block.region.outermost and aside(block.region):
+            running[block.region.wrapper] += block.unlinked if block.reads else 0
+            if block.region.outermost and _aside(block.region):
                 articles[block.region.wrapper] += block.unlinked
     elsewhere = sum(chars for wrapper, chars in text.items() if not wrapper or not wrapper.side)
     for _, level in groupby(sorted(articles, key=lambda wrapper: wrapper.depth), lambda wrapper: wrapper.depth):
         larger = [wrapper for wrapper in level if articles[wrapper] > elsewhere]
         elsewhere += sum(text[cleared] for wrapper in larger for cleared in wrapper.clear())
+    if not any(chars for wrapper, chars in running.items() if not wrapper or not wrapper.side):
+        frames = [wrapper for wrapper, chars in running.items() if chars and wrapper.frame]
+        if frames:
+            max(frames, key=running.__getitem__).clear()
     for block in page:
-        while block.region.around and not aside(block.region):
-            block.region = block.region.around
-        block.region.side = aside(block.region)
+        block.region = _home(block.region)
+        block.region.side = _aside(block.region)
+
+
+def _home(region: Region) -> Region:
+    """The region that text of ``region`` belongs to, now that it is known which wrappers are side parts."""
+    passed = []
+    while region.around and not _aside(region):
+        passed.append(region)
+        region = region.around
+    for inner in passed:
+        inner.around = region
+    return region
+
+
+def _tag_end(html: str, at: int) -> tuple[int, int]:
+    """Where the tag that began before ``at`` ends, and up to where its quotes were found not to match.
+
+    It ends at the next ``>`` outside quotes, or at any if quotes don't match.
+    """
+    place = at
+    for _ in range(QUOTED_VALUES):
+        stop = TAG_STOP.search(html, place)
+        if stop and stop[0] == ">":
+            return stop.end(), 0
+        place = html.find(stop[0], stop.end()) + 1 if stop else 0
+        if not place:
+            return html.find(">", at) + 1, 0
+    return html.find(">", at) + 1, place
+
+
+def _tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Begin, end, slash of an end tag, name and attributes of all markup in order.
+
+    Comments, declarations and hidden elements have no name. Every search goes
+    on from where the last one ended, and a ``<`` that nothing closes is text.
+    """
+    last, at, unmatched = html.rfind(">"), 0, 0
+    while 0 <= (begin := html.find("<", at)):
+        if html.startswith("<!--", begin):
+            at = html.find("-->", begin + 4) + 3
+            at = at if at > 2 else len(html)
+            yield begin, at, "", "", ""
+            continue
+        name = TAG_NAME.match(html, begin + 1)
+        if begin > last:
+            return
+        if not name:
+            declared = html[begin + 1:begin + 2] in ("!", "?", "/")
+            at = html.find(">", begin) + 1 if declared else begin + 1
+            if declared:
+                yield begin, at, "", "", ""
+            continue
+        if begin < unmatched:
+            at = html.find(">", begin) + 1
+        else:
+            at, unmatched = _tag_end(html, name.end())
+        tag = name[2].lower()
+        if tag in HIDDEN_TAGS and not name[1]:
+            closed = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            at = closed.end() if closed else len(html)
+            yield begin, at, "", "", ""
+        else:
+            yield begin, at, name[1], tag, html[name.end():at - 1]
 
 
 def blocks(html: str) -> list[Block]:
@@ -162,6 +261,7 @@ def blocks(html: str) -> list[Block]:
     # the block that began last if it is still open, the one that the link is in, and how many nested ones are around the link
     inside, link_inside, link_depth = "", "", 0
     open_tags: list[tuple[str, Region]] = [("", Region())]
+    still_open: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal parts, linked
@@ -174,10 +274,9 @@ def blocks(html: str) -> list[Block]:
         parts.append(text)
         linked += len(text) if in_link else 0
 
-    for token in TOKEN.finditer(html):
-        add(html[at:token.start()])
-        at = token.end()
-        end, tag, attributes = token[2], (token[3] or "").lower(), token[4] or ""
+    for begin, after, end, tag, attributes in _tags(html):
+        add(html[at:begin])
+        at = after
         if tag == "a":
             in_link = not end and "href" in _attributes(attributes) and not SELF_CLOSED.search(attributes)
             link_inside, link_depth = inside, len(open_tags)
@@ -193,12 +292,13 @@ def blocks(html: str) -> list[Block]:
             continue
         if not end:
             open_tags.append((tag, _enter(tag, _attributes(attributes), open_tags[-1][1])))
-        else:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
-                    in_link = in_link and depth >= link_depth
-                    break
+            still_open[tag] += 1
+        elif still_open[tag]:
+            closed = ""
+            while closed != tag:
+                closed = open_tags.pop()[0]
+                still_open[closed] -= 1
+            in_link = in_link and len(open_tags) >= link_depth
     add(html[at:])
     close_block()
     _settle(found)
@@ -209,35 +309,28 @@ def classify(page: list[Block]) -> None:
     """Mark every block good or not.
 
     First each block alone: parts that are not the article and blocks of links
-    are bad, long blocks with many stop words are good, and the rest stays
-    open. Then open blocks take the label of the nearest decided block of their
-    region, the good one if two are as near. An article without a decided block
-    is good; elsewhere the nearest decided block of the page counts, and a page
-    without any is good.
+    are bad, running text is good, and the rest stays open. Then open blocks
+    take the label of the nearest decided block of their region, the good one if
+    two are as near. An article without a decided block is good; elsewhere the
+    nearest decided block of the page counts, and a page without any is good.
     """
-    for block in page:
-        words = block.text.lower().split()
-        stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+    decided: dict[Region | None, list[int]] = {None: []}
+    for i, block in enumerate(page):
         if block.region.side or block.linked > LINK_DENSITY * len(block.text):
             block.good = False
-        elif len(block.text) >= SHORT_CHARS and stops >= STOP_DENSITY:
+        elif block.reads:
             block.good = True
-    decided = [(i, block) for i, block in enumerate(page) if block.good is not None]
-    for region in {id(block.region): block.region for block in page if block.good is None}.values():
-        inside = [(i, block.good) for i, block in decided if block.region is region]
-        near = inside or [] if region.article else inside or [(i, block.good) for i, block in decided]
-        _inherit(page, region, near)
-
-
-def _inherit(page: list[Block], region: Region, decided: list[tuple[int, bool]]) -> None:
-    after = 0
+        if block.good is not None:
+            decided[None].append(i)
+            decided.setdefault(block.region, []).append(i)
+    labels = [block.good for block in page]
     for i, block in enumerate(page):
-        while after < len(decided) and decided[after][0] < i:
-            after += 1
-        if block.region is region and block.good is None:
-            sides = decided[max(after - 1, 0):after + 1]
-            nearest = min((abs(at - i) for at, _ in sides), default=0)
-            block.good = not sides or any(good for at, good in sides if abs(at - i) == nearest)
+        if block.good is None:
+            near = decided.get(block.region) or ([] if block.region.article else decided[None])
+            after = bisect(near, i)
+            sides = near[max(after - 1, 0):after + 1]
+            nearest = min((abs(at - i) for at in sides), default=0)
+            block.good = not sides or any(labels[at] for at in sides if abs(at - i) == nearest)
 
 
 def main_text(html: str | None) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +39,6 @@ class LanguageModel:
 
         @arrow_column(RESULT)
         def language(texts: pa.Array) -> pa.Array:
-            letters = re.compile(r"[^\W\d_]")
             coders = []
             for name in names:
                 words = zstandard.ZstdCompressionDict(raw[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -49,7 +47,7 @@ class LanguageModel:
                                                        write_dict_id=False))
             out = []
             for text in texts.to_pylist():
-                if not names or text is None or not letters.search(text):
+                if not names or text is None or not any(map(str.isalpha, text)):
                     out.append({"lang": "und", "score": 0.0, "accepted": False})
                     continue
                 data = text.lower().encode()

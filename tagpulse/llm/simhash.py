@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagpulse.llm.common import arrow_column, group_key, staged
+from tagpulse.llm.common import arrow_column, group_key, looked_up, staged
 from tagpulse.llm.components import connected_components
 from tagpulse.llm.golay import decoding_tables, shared_keys
 
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     members = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     groups = members.groupBy("component").agg(F.min("first").alias("first"))
-    labels = staged(members.select("fingerprint", "component").join(groups, "component").drop("component"), "groups")
+    labels = staged(looked_up(members.select("fingerprint", "component"), groups, "component", spread_by="fingerprint").drop("component"), "groups")
     return rows.join(labels, "fingerprint")
 
 

@@ -128,6 +128,24 @@ def test_leaks_are_found_in_whole_texts(documents, spark):
     assert sorted(r["doc_id"] for r in clean(docs, items).collect()) == [2, 3, 5, 6]
 
 
+def test_items_with_a_common_opening_equal_plain_tiling(documents, spark):
+    draw = random.Random(2)
+    opening = "read the following text and then answer the question below".split()
+
+    def some(n):
+        return [draw.choice("abcdefghijklmnop") + draw.choice("xyz") for _ in range(n)]
+    items = [(i, " ".join(opening + some(draw.choice([2, 9, 30])))) for i in range(60)]
+    texts = []
+    for _ in range(40):  # made-up documents: the opening, and parts of an item in another order
+        words = draw.choice(items)[1].split()
+        cut = draw.randrange(len(words))
+        texts.append(" ".join(some(20) + words[cut:] + opening + some(5) + words[:cut] + some(20)))
+    docs = documents([(i, text, "en", "a") for i, text in enumerate(texts)])
+    found = {r["doc_id"]: {x["item_id"] for x in r["leaks"]} for r in with_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    plain = {i: {item for item, words in items if coverage(hashes(words), hashes(text)) >= 0.8} for i, text in enumerate(texts)}
+    assert found == plain and any(plain.values())
+
+
 def test_leaks_odd_tables(clashing, documents, spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert clean(clashing, items).count() == 10

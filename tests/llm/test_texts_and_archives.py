@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -93,6 +94,32 @@ def test_only_links_count_as_linked_text(page):
     assert main_text(page.replace("{}", BODY)) == BODY
 
 
+MENU = "<ul><li><a href=/a>%s</a><li><a href=/b>%s</a></ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (MENU % ("Главная", "Новости") + "<p>{}</p>", "Вчера жители города собрались на площади, чтобы обсудить новый мост через реку и школу."),
+    (MENU % ("Start", "Sport") + "<p>{}</p>", "Wczoraj mieszkańcy miasta zebrali się na placu, aby porozmawiać o nowym moście przez rzekę."),
+    (MENU % ("ホーム", "ニュース") + "<p>{}</p>", "昨日、町の人々は広場に集まり、川に架かる新しい橋と学校について話し合った。"),
+    ("<form id=site><nav>Menu of the site</nav><main><article><p>{}</p></article></main><footer>Imprint</footer></form>", BODY),
+    ("<form id=site><div class=menu><a href=/a>Home</a></div><div><p>{}</p></div><footer>Imprint</footer></form>", BODY),
+    ("<div class='widget page'><p>{}</p><div class=comments><p>Nice, " + BODY * 3 + "</p></div></div>", BODY)])
+def test_pages_in_any_language_and_frame_keep_their_article(page, text):
+    assert main_text(page.replace("{}", text)) == text
+
+
+def test_notices_alone_are_no_article():
+    assert main_text(f"<a href=/a>Home</a><div class='cookie-notice'><p>{BODY}</p></div>") == ""
+
+
+@pytest.mark.parametrize("page", ["<article>x</article>" * 20_000, "<a " * 300_000, "<a '>'" * 150_000, "<a \"\"" * 100_000 + "'>'",
+                                  "<div>" * 50_000 + "</section>" * 50_000, "<!x" * 300_000, "<div class=widget>x" * 20_000])
+def test_broken_pages_take_time_in_proportion_to_their_length(page):
+    begin = time.process_time()
+    main_text(page)
+    assert time.process_time() - begin < 10
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_read_back_what_was_written(spark, compression):
     long = "line\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:0>\r\n\r\nü " * 40
