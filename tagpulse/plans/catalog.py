@@ -62,6 +62,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "capture_raw_tweets": raw_stream.capture_raw_tweets,
         "filter_by_rule": raw_stream.filter_by_rule,
         "rule_labels": raw_stream.rule_labels,
+        "match_rules": raw_stream.match_rules,
         "track_cashtags": raw_stream.track_cashtags,
         "text_lengths": raw_stream.text_lengths,
         "decode_tweets": tweet_log.decode_tweets,
@@ -140,6 +141,7 @@ def reference_sql() -> dict[str, str]:
         "chain_names": market.CHAIN_NAMES_SQL,
         "text_lengths": raw_stream.TEXT_LENGTHS_SQL,
         "filter_by_rule": raw_stream.FILTER_BY_RULE_SQL,
+        "match_rules": raw_stream.MATCH_RULES_SQL,
         "track_cashtags": raw_stream.TRACK_CASHTAGS_SQL,
         "rule_labels": raw_stream.RULE_LABELS_SQL,
         "capture_raw_tweets": raw_stream.CAPTURE_RAW_TWEETS_SQL,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import code_points
-from tagpulse.operators import selection
+from tagpulse.operators import rules, selection
 from tagpulse.operators.mentions import watched_tags
 from tagpulse.schemas import TWEET_COLUMNS
 from tagpulse.session import run_folder
@@ -87,6 +87,12 @@ def rule_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.rule_labels(raw.documents(raw.parse_lines(_lines(spark, tables_dir))))
 
 
+def match_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels of the watchlist's own filter rules that each raw document meets."""
+    built = rules.coin_rules(read_table(spark, tables_dir, "watchlist"))
+    return rules.matching_rules(raw.documents(raw.parse_lines(_lines(spark, tables_dir))), built)
+
+
 def track_cashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw documents naming a watched coin by cashtag."""
     w = watched_tags(read_table(spark, tables_dir, "watchlist"))
@@ -137,6 +143,25 @@ SELECT line_id, d->>'id' AS tweet_id,
 FROM ({_DOCS})
 """
 
+_CONDITIONS = f") {rules.COIN_CONDITIONS}"
+MATCH_RULES_SQL = f"""
+WITH RECURSIVE tickers AS (
+  SELECT row_number() OVER (ORDER BY market_cap_rank, coin_id) AS i, trim(ticker) AS ticker FROM watchlist),
+filled AS (
+  SELECT i, ticker, 0 AS rule, length('(#' || ticker || '{_CONDITIONS}') AS chars FROM tickers WHERE i = 1
+  UNION ALL
+  SELECT t.i, t.ticker, f.rule + (f.chars + length(' OR #' || t.ticker) > {rules.MOST_CHARS})::INTEGER,
+         CASE WHEN f.chars + length(' OR #' || t.ticker) > {rules.MOST_CHARS} THEN length('(#' || t.ticker || '{_CONDITIONS}')
+              ELSE f.chars + length(' OR #' || t.ticker) END
+  FROM filled f JOIN tickers t ON t.i = f.i + 1),
+docs AS ({_DOCS}),
+tags AS (SELECT line_id, lower(unnest(CAST(d->'entities'->'hashtags' AS JSON[]))->>'tag') AS tag
+         FROM docs WHERE d->>'lang' = 'en' AND coalesce(first_type, '') <> 'retweeted'),
+met AS (SELECT line_id, list_sort(list(DISTINCT 'coin ' || rule)) AS labels
+        FROM tags JOIN filled ON tag = lower(ticker) GROUP BY line_id)
+SELECT line_id, d->>'id' AS tweet_id, coalesce(labels, []) AS labels FROM docs LEFT JOIN met USING (line_id)
+"""
+
 CAPTURE_RAW_TWEETS_SQL = f"""
 SELECT line_id, d->>'id' AS tweet_id, first_type AS first_reference_type, line AS document
 FROM ({_DOCS}) WHERE coalesce(first_type, '') <> 'retweeted'
