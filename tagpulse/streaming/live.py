@@ -36,6 +36,7 @@ from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
 from tagpulse.sources.wire import accepted, decode_messages, rejected
 from tagpulse.streaming.dedupe import IDLE_SECONDS, arrival_changes
+from tagpulse.streaming.runs import ENDED_RUNS, ended_runs
 
 ORIGIN = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
 ARRIVAL_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "log_time", *TWEET_COLUMNS]
@@ -54,6 +55,7 @@ STORE_SCHEMAS = {
     "mention_sums": f"hashtag STRING, log_time TIMESTAMP, {SUMS}, batch_id BIGINT",
     "window_sums": f"window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, {SUMS}, batch_id BIGINT",
     "word_sums": "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT",
+    "ended_runs": ENDED_RUNS,
     "ingest_metadata": (f"{ARRIVAL_SCHEMA}, reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
                         "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT"),
 }
@@ -261,6 +263,18 @@ class LiveJob:
                                                     F.col("window.end").alias("window_end"), "word", "count")}, batch_id)
         return self._each_batch(source, "word_sums", write)
 
+    def end_runs(self, lateness: str = "1 hour") -> StreamingQuery:
+        """Runs of activity, each written once to ``ended_runs`` when no mention can extend it any more.
+
+        Reads the mention sums that ``process`` writes. RocksDB keeps the open
+        runs, so their number isn't bounded by memory.
+        """
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        sums = self.spark.readStream.schema(STORE_SCHEMAS["mention_sums"]).parquet(self.path("mention_sums"))
+        writer = ended_runs(sums, self.idle_seconds, lateness).writeStream.format("parquet").outputMode("append")
+        return self._start(writer.option("path", self.path("ended_runs")), "ended_runs")
+
     # --- whole job ---------------------------------------------------------------------
     def run(self, source: Callable[[], DataFrame], resume_archive: DataFrame | None = None) -> list[StreamingQuery]:
         """Start the live job; with an ``availableNow`` trigger, wait until it has drained.
