@@ -100,25 +100,30 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, key: str, t
     return rows.join(F.broadcast(chosen), "key").orderBy(order, "label", F.xxhash64("text")).limit(max_rows).select("text", "label")
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, epochs: int = 4, key: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_features: int = 100_000_000, epochs: int = 4, key: str = "doc_id",
           text: str = "text", label: str = "toxic", seed: int = 42) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks 1 (toxic) or 0.
 
     At most ``max_rows`` labelled rows are used, chosen by a seeded hash of the
-    key, and one task learns from them in that order. Rows with a null key,
-    label or text are left out. Without any row every text scores 0.5.
+    key, and one task learns from them in that order, up to the row with which
+    they have ``max_features`` features; this bounds its memory however long the
+    texts are. Rows with a null key, label or text are left out. Without any row
+    every text scores 0.5.
     """
     rows = training_rows(docs, labels, max_rows, key, text, label, seed)
     ship_with_functions()
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+        examples, held = [], 0
         for batch in batches:
             for tokens in tokenized(batch.column("text")):
+                if held >= max_features:
+                    break
                 at, text_of = features(tokens)
                 pairs = np.unique(text_of << BITS | at)
                 cuts = np.searchsorted(pairs >> BITS, np.arange(1, tokens.texts))
                 found = np.split((pairs & (1 << BITS) - 1).astype(np.int32), cuts)
+                held += len(pairs)
                 examples += zip(found, batch.column("label").to_pylist()[tokens.first:tokens.first + tokens.texts])
         model = Ftrl()
         for _ in range(epochs):
