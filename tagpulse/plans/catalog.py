@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.plans import archive_reports, dashboard, insights, learned, live, maintenance, market, raw_stream, recompute, tweet_log, words
+from tagpulse.plans import archive_reports, dashboard, indexed, insights, learned, live, maintenance, market, raw_stream, recompute, tweet_log, words
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -92,6 +92,10 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "archive_gaps": insights.archive_gaps,
         "serve_totals": insights.serve_totals,
         "compact_stores": maintenance.compact_stores,
+        "indexed_search": indexed.indexed_search,
+        "shift_engagement": indexed.shift_engagement,
+        "tag_audience": indexed.tag_audience,
+        "author_calls": indexed.author_calls,
     }
 
 
@@ -172,4 +176,7 @@ def reference_sql() -> dict[str, str]:
         "archive_gaps": insights.ARCHIVE_GAPS_SQL,
         "serve_totals": insights.SERVE_TOTALS_SQL,
         "compact_stores": maintenance.COMPACT_STORES_SQL,
+        "indexed_search": indexed.INDEXED_SEARCH_SQL,
+        "shift_engagement": indexed.SHIFT_ENGAGEMENT_SQL,
+        "author_calls": indexed.AUTHOR_CALLS_SQL,
     }

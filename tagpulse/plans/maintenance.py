@@ -32,7 +32,7 @@ def compact_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     counts = []
     for name, (before, after) in stores.items():
-        writer = after.write.partitionBy(*ARCHIVE_PARTITIONS) if name == "tweet_archive" else after.write
+        writer = after.repartition(*ARCHIVE_PARTITIONS).write.partitionBy(*ARCHIVE_PARTITIONS) if name == "tweet_archive" else after.write
         writer.parquet(f"{folder}/{name}")
         counts.append((name, before.count(), spark.read.schema(after.schema).parquet(f"{folder}/{name}").count()))
     return spark.createDataFrame(counts, "store STRING, rows_before BIGINT, rows_after BIGINT")

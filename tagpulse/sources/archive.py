@@ -33,7 +33,7 @@ def write_archive(rows: DataFrame, path: str) -> None:
          .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
 
 
-def _utc(ts: dt.datetime) -> dt.datetime:
+def utc(ts: dt.datetime) -> dt.datetime:
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
 
 
@@ -45,7 +45,7 @@ def calendar_predicate(start: dt.datetime, end: dt.datetime) -> Column:
     for long ranges and prunes partitions (or Parquet row groups) before any
     row is read. The exact time filter is still applied on ``created_at``.
     """
-    start, end = _utc(start), _utc(end)
+    start, end = utc(start), utc(end)
     if end <= start:
         return F.lit(False)
     days: dict[tuple[int, str], list[int]] = {}
