@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,8 @@ def json_object(text: Column) -> Column:
     kind = F.schema_of_variant(parsed)
     one = kind.startswith("ARRAY<OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
     return F.when(one, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let the last of equally named fields count, as most JSON readers do, instead of refusing the whole object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -23,6 +23,8 @@ from tagpulse.sources.tables import read_table
 from tagpulse.sources.wire import accepted, decode_messages
 
 PRICE_LAGS = (0, 1, 2, 3)
+#: Authors of one tag, or offsets of one partition, that a task orders, as a power of two.
+BLOCK_BITS = 20
 
 
 def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +68,19 @@ def author_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     authors = known.groupBy("author_id").agg(F.sum("mentions").cast("bigint").alias("author_mentions"),
                                              F.sum("engagement").cast("bigint").alias("author_engagement"))
     ranked = with_positions(authors, best_first("author_"), "author_rank")
-    order = Window.partitionBy("hashtag").orderBy(*best_first())
-    return (known.join(in_tag, "hashtag").join(ranked, "author_id")
-                 .withColumn("tag_rank", F.row_number().over(order).cast("bigint"))
-                 .withColumn("upto", F.sum("mentions").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                 .select("hashtag", "author_id", "mentions", "engagement", "tag_rank",
-                         (F.col("mentions") / F.col("tag_mentions")).alias("share"),
-                         (F.col("upto") / F.col("tag_mentions")).alias("top_share"),
-                         "author_mentions", "author_engagement", "author_rank"))
+    # authors of all tags get one numbering, so no task ranks a whole tag; sums go on from block to block of it
+    placed = with_positions(known, [F.col("hashtag").asc(), *best_first()], "place").withColumn("block", F.shiftright("place", BLOCK_BITS))
+    inside = Window.partitionBy("hashtag", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("hashtag").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("hashtag", "block").agg(F.sum("mentions").alias("sum"), F.min("place").alias("least"))
+                    .select("hashtag", "block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"),
+                            F.min("least").over(Window.partitionBy("hashtag")).alias("first")))
+    return (placed.withColumn("upto", F.sum("mentions").over(inside)).join(blocks, ["hashtag", "block"])
+                  .join(in_tag, "hashtag").join(ranked, "author_id")
+                  .select("hashtag", "author_id", "mentions", "engagement", (F.col("place") - F.col("first") + 1).alias("tag_rank"),
+                          (F.col("mentions") / F.col("tag_mentions")).alias("share"),
+                          ((F.col("before") + F.col("upto")) / F.col("tag_mentions")).alias("top_share"),
+                          "author_mentions", "author_engagement", "author_rank"))
 
 
 AUTHOR_LEADERBOARD_SQL = f"""
@@ -207,24 +214,30 @@ def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row; only logged messages that lie in a gap are looked at one by one.
     """
     part = ["topic", "kafka_partition"]
-    held = read_table(spark, tables_dir, "tweet_archive").select(*part, "kafka_offset").distinct()
-    following = F.lead("kafka_offset").over(Window.partitionBy(*part).orderBy("kafka_offset"))
-    gaps = (held.withColumn("next", following).where("next > kafka_offset + 1")
-                .select(*part, (F.col("kafka_offset") + 1).alias("first_offset"), (F.col("next") - 1).alias("last_offset")))
+    block = F.shiftright("kafka_offset", BLOCK_BITS).alias("block")
+    held = read_table(spark, tables_dir, "tweet_archive").select(*part, "kafka_offset", block).distinct()
     log = decode_messages(read_table(spark, tables_dir, "tweet_log")).select(
-        *part, "kafka_offset", F.col("reject_reason").isNotNull().alias("bad"))
-    # a missing message belongs to the gap that begins last before it
-    marks = gaps.select(*part, F.col("first_offset").alias("kafka_offset"), F.lit(None).cast("boolean").alias("bad"),
-                        F.lit(0).alias("kind"), "first_offset", "last_offset").unionByName(
-        log.select("*", F.lit(1).alias("kind")), allowMissingColumns=True)
-    so_far = Window.partitionBy(*part).orderBy("kafka_offset", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    placed = marks.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in ("first_offset", "last_offset")})
-    logged = F.col("kind") == 1
-    return (placed.where("kafka_offset between first_offset and last_offset").groupBy(*part, "first_offset", "last_offset")
-                  .agg(F.count_if(logged & F.col("bad")).alias("rejected"), F.count_if(logged & ~F.col("bad")).alias("lost"))
-                  .withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1)
-                  .select(*part, "first_offset", "last_offset", "missing", "rejected", "lost",
-                          (F.col("missing") - F.col("rejected") - F.col("lost")).alias("expired")))
+        *part, "kafka_offset", block, F.col("reject_reason").isNotNull().alias("bad"))
+    marks = held.withColumn("archived", F.col("kafka_offset")).unionByName(log, allowMissingColumns=True)
+    # ranges of offsets are ordered side by side; each needs only the archived offsets next to it from the others
+    ranges = Window.partitionBy(*part).orderBy("block")
+    edges = marks.groupBy(*part, "block").agg(F.min("archived").alias("low"), F.max("archived").alias("high")).select(
+        *part, "block", F.last("high", True).over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("last_before"),
+        F.min("low").over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("next_after"))
+    inside = Window.partitionBy(*part, "block").orderBy("kafka_offset")
+    gaps = (held.withColumn("next", F.lead("kafka_offset").over(inside)).join(edges, [*part, "block"])
+                .withColumn("last_offset", F.coalesce("next", "next_after") - 1).where("last_offset > kafka_offset")
+                .select(*part, (F.col("kafka_offset") + 1).alias("first_offset"), "last_offset"))
+    # a missing message belongs to the gap after the last archived offset before it
+    before = F.last("archived", True).over(inside.rangeBetween(Window.unboundedPreceding, 0))
+    logged = (marks.withColumn("last", before).join(edges, [*part, "block"])
+                   .withColumn("first_offset", F.coalesce("last", "last_before") + 1)
+                   .where("archived is null and kafka_offset >= first_offset")
+                   .groupBy(*part, "first_offset").agg(F.count_if("bad").alias("rejected"), F.count_if(~F.col("bad")).alias("lost")))
+    return (gaps.join(logged, [*part, "first_offset"], "left").fillna(0, ["rejected", "lost"])
+                .withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1)
+                .select(*part, "first_offset", "last_offset", "missing", "rejected", "lost",
+                        (F.col("missing") - F.col("rejected") - F.col("lost")).alias("expired")))
 
 
 ARCHIVE_GAPS_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.json import json_object
+from tagpulse.functions.json import accept_repeated_fields, json_object
 
 BLANK, BAD_JSON, NO_DATA, NO_ID, NO_TIME = "blank", "bad_json", "no_data", "no_id", "no_time"
 #: An ISO-8601 instant: a date, a time and a zone.
@@ -41,6 +41,7 @@ def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     ``blank`` (the line is empty after trimming white space)."""
     # The document is parsed inside a one-row generator so that filters on
     # derived columns never re-parse it.
+    accept_repeated_fields(raw.sparkSession)
     line = F.col(line_col)
     blank = F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
     kind = F.schema_of_variant(F.try_variant_get("_json", "$.data", "variant"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.calendar import epoch_millis, from_epoch_millis
-from tagpulse.functions.json import json_object
+from tagpulse.functions.json import accept_repeated_fields, json_object
 
 BAD_JSON, NO_ID, NO_TIME = "bad_json", "no_id", "no_time"
 MAX_MILLIS = (2**63 - 1) // 1000  # a timestamp counts microseconds in 64 bits
@@ -32,6 +32,7 @@ def decode_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
     """
     # Parsed inside a one-row generator: predicates on the reject reason stay
     # above it, so the optimizer never copies the parse into each condition.
+    accept_repeated_fields(log.sparkSession)
     parsed = log.select("*", F.explode(F.array(json_object(F.col(value_col)))).alias("_wire"))
 
     def field(name: str, kind: str = "string") -> Column:

@@ -64,11 +64,11 @@ STORE_PARTITIONS = {"messages": ["log_hour"]}
 OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
 
 
-def _added(rows: DataFrame, *keys: str, **others: Column) -> DataFrame:
-    """Partial sums added up per key, without keys that were fully taken back, and ``others`` by name."""
+def _added(rows: DataFrame, *keys: str, keep: str = "false", **others: Column) -> DataFrame:
+    """Partial sums added up per key, without keys that were fully taken back (unless ``keep`` holds), and ``others`` by name."""
     return (rows.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in MEASURES],
                                     *[column.alias(name) for name, column in others.items()])
-                .where("total_tweets <> 0"))
+                .where(f"total_tweets <> 0 or {keep}"))
 
 
 @dataclass
@@ -88,6 +88,7 @@ class LiveJob:
     slide: str = "10 seconds"
     tumble: str = "30 seconds"
     archive_files_per_hour: int = 1
+    message_files_per_hour: int = 2
 
     # --- locations -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -177,7 +178,7 @@ class LiveJob:
                                                         "reject_reason"),
                     "recent_tweets": recent_rows(decoded),
                     "messages": new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"))
-                                   .repartition("log_hour"),
+                                   .repartition("log_hour", F.pmod("kafka_offset", F.lit(self.message_files_per_hour))),
                     "arrivals": new.select(*ARRIVAL_COLUMNS).join(
                         changes.where("change = 1").select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_semi"),
                     "retractions": changes.where("change = -1").select(*ORIGIN_COLUMNS),
@@ -236,12 +237,16 @@ class LiveJob:
     def _running_totals(self, sums: DataFrame, batch_id: int) -> DataFrame:
         """Totals after this micro-batch, and whether it ``touched`` them.
 
-        Each version holds all tags, so the next one reads no other; there are
-        no more tags than watched coins.
+        Each version holds all tags, so the next one reads no other, by its
+        path; there are no more tags than watched coins. A tag whose mentions were
+        all taken back now stays with zeros, so that its snapshot is corrected.
         """
-        earlier = self.read("totals").where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        before = self.path(f"totals/batch_id={batch_id - 1}")
+        schema = STORE_SCHEMAS["totals"].removesuffix(", batch_id BIGINT")
+        spark = sums.sparkSession
+        earlier = spark.read.schema(schema).parquet(before) if self._found(before) else spark.createDataFrame([], schema)
         return _added(earlier.withColumn("touched", F.lit(False)).unionByName(
-            sums.drop("log_time").withColumn("touched", F.lit(True))), "hashtag", touched=F.max("touched"))
+            sums.drop("log_time").withColumn("touched", F.lit(True))), "hashtag", keep="touched", touched=F.max("touched"))
 
     def ingest_metadata(self, source: DataFrame) -> StreamingQuery:
         """Decoded messages with the half-open offset range their micro-batch

@@ -273,3 +273,13 @@ def test_recent_compaction_keeps_only_visible_newest_rows(spark, data_dir, tmp_p
     cols = feed.RECENT_COLUMNS
     assert compacted.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(compacted.select(*cols)).count() == 0
+
+
+def test_repeated_json_fields_lose_no_message(spark):
+    """Made-up messages in which fields appear twice."""
+    wire = '{"tweetId": "1", "text": "a", "createdAt": 1000, "text": "b", "x": 1, "x": 2}'
+    decoded = decode_messages(spark.createDataFrame([(wire,)], "value string")).first()
+    assert (decoded.reject_reason, decoded.tweet_id, decoded.text) == (None, "1", "b")
+    line = '{"data": {"id": "1", "id": "2", "lang": "en"}, "data": {"id": "3", "lang": "en", "lang": "de"}}'
+    doc = parse_lines(spark.createDataFrame([(1, line)], "line_id bigint, line string")).first().doc
+    assert (doc.data.id, doc.data.lang) == ("3", "de")

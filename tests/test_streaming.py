@@ -1,6 +1,8 @@
 """The live job gives the same result however the log is split into
 micro-batches and however often it is stopped and restarted."""
 
+import datetime as dt
+import json
 import os
 import random
 from pathlib import Path
@@ -13,7 +15,7 @@ from tagpulse.operators import feed
 from tagpulse.plans import tweet_log
 from tagpulse.plans.live import (DEDUPE_TWEETS_SQL, EXPIRING_TOTALS_SQL, PROCESS_TWEET_STREAM_SQL,
                                  RUNNING_SENTIMENT_SQL, SLIDING_ENGAGEMENT_SQL)
-from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
+from tagpulse.schemas import COIN_LIST, ENGAGEMENT_MEASURES, SENTIMENT_MEASURES, TWEET_LOG
 from tagpulse.sources import store
 from tagpulse.sources.tables import read_table
 from tagpulse.sources.wire import decode_messages
@@ -167,3 +169,18 @@ def test_streaming_producer_publishes_what_the_batch_producer_does(spark, data_d
     assert rows_of(got) == rows_of(want)
     rejects = spark.read.parquet(job.path("rejects"))
     assert rejects.count() + published.count() + lines.where("line RLIKE '^\\\\s*$'").count() == lines.count()
+
+
+def test_a_tag_that_loses_its_only_mention_gets_a_new_snapshot(spark, tmp_path):
+    """Made-up copies of one post: the earlier one, without the tag, comes last."""
+    def message(offset, second, tags):
+        value = json.dumps({"tweetId": "1", "createdAt": 1000, "hashtags": tags})
+        return ("t", 0, offset, dt.datetime(2026, 2, 9, 12, 0, second, tzinfo=dt.timezone.utc), value)
+    landing = tmp_path / "landing"
+    watch = spark.createDataFrame([("b", "btc", "B", 1)], COIN_LIST)
+    for row in (message(5, 30, ["btc"]), message(4, 10, [])):
+        spark.createDataFrame([row], TWEET_LOG).coalesce(1).write.mode("append").parquet(str(landing))
+        job = LiveJob(spark, str(tmp_path / "job"), watch)
+        job.finish([job.process(file_tweet_log(spark, str(landing)))])
+    assert job.totals().count() == 0
+    assert [r.total_tweets for r in job.read("engagement_snapshots").orderBy("batch_id").collect()] == [1, 0]
