@@ -96,6 +96,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "shift_engagement": indexed.shift_engagement,
         "tag_audience": indexed.tag_audience,
         "author_calls": indexed.author_calls,
+        "tag_words": words.tag_words,
+        "compare_layers": insights.compare_layers,
     }
 
 
@@ -179,4 +181,6 @@ def reference_sql() -> dict[str, str]:
         "indexed_search": indexed.INDEXED_SEARCH_SQL,
         "shift_engagement": indexed.SHIFT_ENGAGEMENT_SQL,
         "author_calls": indexed.AUTHOR_CALLS_SQL,
+        "tag_words": words.TAG_WORDS_SQL,
+        "compare_layers": insights.COMPARE_LAYERS_SQL,
     }

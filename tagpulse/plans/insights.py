@@ -17,10 +17,12 @@ from tagpulse.plans.archive_reports import (DAILY_SENTIMENT_SQL, HOURLY_MENTIONS
                                             MEASURES, with_sentiment)
 from tagpulse.plans.sql import FIRST_COPIES, SENTIMENT_COUNTS, SENTIMENT_VALUE, WATCHED
 from tagpulse.plans.tweet_log import ACCEPTED_SQL, DECODED_SQL
+from tagpulse.schemas import ENGAGEMENT_MEASURES, ORIGIN_COLUMNS
 from tagpulse.session import run_folder
 from tagpulse.sources.archive import calendar_predicate
 from tagpulse.sources.tables import read_table
 from tagpulse.sources.wire import accepted, decode_messages
+from tagpulse.streaming.dedupe import arrival_changes
 
 PRICE_LAGS = (0, 1, 2, 3)
 #: Authors of one tag, or offsets of one partition, that a task orders, as a power of two.
@@ -295,3 +297,49 @@ SELECT hashtag, count(*)::BIGINT AS total_tweets, sum(like_count)::BIGINT AS tot
        count(*) FILTER (WHERE live = 0)::BIGINT AS batch_tweets, count(*) FILTER (WHERE live = 1)::BIGINT AS stream_tweets
 FROM m WHERE hashtag IN ({WATCHED}) GROUP BY hashtag
 """
+
+
+def compare_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per watched tag of the live and of the batch job, over the messages that both have seen.
+
+    The two count copies of a post by different rules: the live job forgets a
+    post after an idle hour, so ``recounted_tweets`` tells how much of a
+    difference comes from posts that it counted again.
+    """
+    stored = read_table(spark, tables_dir, "tweet_archive")
+    log = accepted(decode_messages(read_table(spark, tables_dir, "tweet_log"))).select(
+        *ORIGIN_COLUMNS, "log_time", "tweet_id", "hashtags", *MEASURES)
+    shared = log.join(stored.select(*ORIGIN_COLUMNS).distinct(), ORIGIN_COLUMNS, "left_semi")
+    passed = arrival_changes(shared, shared.limit(0))
+    again = F.row_number().over(Window.partitionBy("tweet_id").orderBy("log_time", "kafka_partition", "kafka_offset")) > 1
+    batch = dedupe.first_copies(stored.join(shared.select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_semi"))
+    watchlist = _watchlist(spark, tables_dir)
+
+    def totals(rows: DataFrame, side: str, *more: str) -> DataFrame:
+        found = mentions.watched_mentions(rows, watchlist, *MEASURES, *more)
+        recounted = [F.count_if(name).alias("recounted_tweets") for name in more]
+        summed = found.groupBy("hashtag").agg(*trends.engagement_aggs(), *recounted)
+        return summed.withColumnsRenamed({name: name.replace("total", side) for name in ENGAGEMENT_MEASURES})
+    both = totals(passed.withColumn("again", again), "live", "again").join(totals(batch, "batch"), "hashtag", "full")
+    sides = [name.replace("total", side) for side in ("live", "batch") for name in ENGAGEMENT_MEASURES]
+    return both.fillna(0).select("hashtag", *sides, "recounted_tweets")
+
+
+_LAYER = "count(*)::BIGINT AS {0}_tweets, " + ", ".join(f"sum({c}_count)::BIGINT AS {{0}}_{n}" for c, n in (
+    ("like", "likes"), ("retweet", "retweets"), ("reply", "replies"), ("quote", "quotes")))
+COMPARE_LAYERS_SQL = f"""
+WITH s AS (SELECT * FROM ({ACCEPTED_SQL}) SEMI JOIN tweet_archive USING (topic, kafka_partition, kafka_offset)),
+p AS (SELECT * FROM (SELECT *, lag(log_time) OVER (PARTITION BY tweet_id ORDER BY log_time, kafka_partition, kafka_offset) AS prev FROM s)
+      WHERE prev IS NULL OR epoch_us(log_time) - epoch_us(prev) > 3600000000),
+l AS (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY log_time, kafka_partition, kafka_offset) > 1 AS again FROM p),
+b AS (SELECT a.* FROM tweet_archive a SEMI JOIN s USING (topic, kafka_partition, kafka_offset)
+      QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY kafka_offset, kafka_partition) = 1),
+lt AS (SELECT hashtag, {_LAYER.format("live")}, count(*) FILTER (WHERE again)::BIGINT AS recounted_tweets
+       FROM (SELECT lower(unnest(hashtags)) AS hashtag, * EXCLUDE (hashtags) FROM l) WHERE hashtag IN ({WATCHED}) GROUP BY hashtag),
+bt AS (SELECT hashtag, {_LAYER.format("batch")}
+       FROM (SELECT lower(unnest(hashtags)) AS hashtag, * EXCLUDE (hashtags) FROM b) WHERE hashtag IN ({WATCHED}) GROUP BY hashtag)
+SELECT hashtag, {", ".join(f"coalesce({side}_{n}, 0) AS {side}_{n}" for side in ("live", "batch")
+                           for n in ("tweets", "likes", "retweets", "replies", "quotes"))},
+       coalesce(recounted_tweets, 0) AS recounted_tweets
+FROM lt FULL JOIN bt USING (hashtag)
+"""
