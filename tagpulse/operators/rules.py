@@ -126,17 +126,23 @@ def coin_rules(watchlist: DataFrame, most_chars: int = MOST_CHARS) -> list[Rule]
             for i, part in enumerate(parts)]
 
 
-def _terms(with_words: bool) -> Column:
-    """All terms that the document ``doc`` meets, and an empty one."""
-    def marked(mark: str, tags: Column) -> Column:
-        return F.transform(tags, lambda tag: F.concat(F.lit(mark), tag_key(tag)))
+def _with_terms(docs: DataFrame, with_words: bool) -> DataFrame:
+    """``line_id``, ``tweet_id`` and all ``terms`` that each document meets, an empty one included."""
     data = F.col("doc.data")
-    flags = dict(zip(FLAGS, (F.size(hashtag_tags()) > 0, F.size(cashtag_tags()) > 0, ~not_retweet())))
-    single = F.array(F.lit(""), F.concat(F.lit("lang:"), data["lang"]), *[F.when(met, flag) for flag, met in flags.items()])
-    parts = [marked("#", hashtag_tags()), marked("$", cashtag_tags()), single]
+    fields = {"tweet_id": data["id"], "lang": data["lang"], "hashtags": hashtag_tags(), "cashtags": cashtag_tags(), "retweet": ~not_retweet()}
+    if with_words:
+        fields["text"] = data["text"]
+    # a one-row generator reads each field from its document once, however often the terms use it
+    read = docs.select("line_id", F.explode(F.array(F.struct(*[field.alias(name) for name, field in fields.items()]))).alias("_post")).select("line_id", "_post.*")
+
+    def marked(mark: str, tags: str) -> Column:
+        return F.transform(tags, lambda tag: F.concat(F.lit(mark), tag_key(tag)))
+    flags = zip(FLAGS, (F.size("hashtags") > 0, F.size("cashtags") > 0, F.col("retweet")))
+    single = F.array(F.lit(""), F.concat(F.lit("lang:"), "lang"), *[F.when(met, flag) for flag, met in flags])
+    parts = [marked("#", "hashtags"), marked("$", "cashtags"), single]
     if with_words:
-        parts.append(F.split(F.lower(F.coalesce(data["text"], F.lit(""))), r"\s+"))
-    return F.array_distinct(F.array_compact(F.concat(*parts)))
+        parts.append(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+    return read.select("line_id", "tweet_id", F.array_distinct(F.array_compact(F.concat(*parts))).alias("terms"))
 
 
 def _breadth(group: Group) -> tuple[bool, bool, int]:
@@ -173,9 +179,8 @@ def matching_rules(docs: DataFrame, rules: Iterable[Rule]) -> DataFrame:
         index, "term string, label string, rest array<struct<present:array<string>,absent:array<string>>>")
     plain = any(not re.match(r"[#$]|lang:|$", term) and term not in FLAGS
                 for term in {term for found_by, _, rest in index for term in [found_by, *[t for group in rest for side in group for t in side]]})
-    named = docs.select("line_id", F.col("doc.data.id").alias("tweet_id"), _terms(plain).alias("terms"))
     met = F.forall("rest", lambda group: F.arrays_overlap(group["present"], F.col("terms"))
                    | (F.size(F.array_except(group["absent"], F.col("terms"))) > 0))
-    return (named.withColumn("term", F.explode("terms")).join(table, "term", "left")
+    return (_with_terms(docs, plain).withColumn("term", F.explode("terms")).join(table, "term", "left")
                  .select("line_id", "tweet_id", F.when(met, F.col("label")).alias("label"))
                  .groupBy("line_id").agg(F.first("tweet_id").alias("tweet_id"), F.sort_array(F.collect_set("label")).alias("labels")))
