@@ -79,6 +79,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "sliding_sentiment": live.sliding_sentiment,
         "latest_windows": live.latest_windows,
         "expiring_totals": live.expiring_totals,
+        "restate_totals": live.restate_totals,
         "tumbling_word_counts": live.tumbling_word_counts,
         "with_ingest_metadata": live.with_ingest_metadata,
         "archive_tweets": live.archive_tweets,
@@ -167,6 +168,7 @@ def reference_sql() -> dict[str, str]:
         "sliding_sentiment": live.SLIDING_SENTIMENT_SQL,
         "latest_windows": live.LATEST_WINDOWS_SQL,
         "expiring_totals": live.EXPIRING_TOTALS_SQL,
+        "restate_totals": live.RESTATE_TOTALS_SQL,
         "tumbling_word_counts": live.TUMBLING_WORD_COUNTS_SQL,
         "archive_tweets": live.ARCHIVE_TWEETS_SQL,
         "interval_sentiment": insights.INTERVAL_SENTIMENT_SQL,

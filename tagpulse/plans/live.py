@@ -70,6 +70,12 @@ def expiring_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed(spark, tables_dir, "runs").runs().select("hashtag", "run_start", "run_end", *ENGAGEMENT_MEASURES)
 
 
+def restate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a lagging partition changes the dashboard: totals per watched tag
+    before and after its messages, for each partition of the topic in turn."""
+    return processed(spark, tables_dir, "restated").restatements()
+
+
 def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per 30 s window of arrival over all accepted messages."""
     job, source = live_job(spark, tables_dir, "words")
@@ -179,6 +185,36 @@ SELECT hashtag, min(log_time) AS run_start, max(log_time) AS run_end, count(*)::
 FROM r GROUP BY hashtag, run
 """
 
+_COUNTED = """SELECT late_topic, late_partition, topic, kafka_partition, kafka_offset, like_count, retweet_count, reply_count,
+       quote_count, lower(unnest(hashtags)) AS hashtag
+FROM (SELECT *, lag(log_time) OVER (PARTITION BY late_topic, late_partition, tweet_id
+                                    ORDER BY log_time, kafka_partition, kafka_offset) AS prev
+      FROM p JOIN a ON {0})
+WHERE prev IS NULL OR epoch_us(log_time) - epoch_us(prev) > 3600000000"""
+_RESTATED = ("tweets", "likes", "retweets", "replies", "quotes")
+_SUMMED = "count(*)::BIGINT AS {0}_tweets, " + ", ".join(
+    f"sum({count}_count)::BIGINT AS {{0}}_{name}" for count, name in zip(("like", "retweet", "reply", "quote"), _RESTATED[1:]))
+#: Deduplicates the log once per partition without it, and once with it.
+RESTATE_TOTALS_SQL = f"""
+WITH a AS MATERIALIZED ({ACCEPTED_SQL}),
+p AS (SELECT DISTINCT topic AS late_topic, kafka_partition AS late_partition FROM tweet_log),
+w AS (SELECT DISTINCT lower(trim(ticker)) AS hashtag FROM watchlist),
+b AS (SELECT * FROM ({_COUNTED.format("topic <> late_topic OR kafka_partition <> late_partition")}) SEMI JOIN w USING (hashtag)),
+c AS (SELECT * FROM ({_COUNTED.format("true")}) SEMI JOIN w USING (hashtag)),
+k AS (SELECT late_topic, late_partition, hashtag, {_SUMMED.format("before")}, count(*) FILTER (
+             (late_topic, late_partition, topic, kafka_partition, kafka_offset) NOT IN (
+                 SELECT (late_topic, late_partition, topic, kafka_partition, kafka_offset) FROM c))::BIGINT AS withdrawn_tweets
+      FROM b GROUP BY ALL),
+l AS (SELECT late_topic, late_partition, hashtag, {_SUMMED.format("after")}, count(*) FILTER (
+             (late_topic, late_partition, topic, kafka_partition, kafka_offset) NOT IN (
+                 SELECT (late_topic, late_partition, topic, kafka_partition, kafka_offset) FROM b))::BIGINT AS added_tweets
+      FROM c GROUP BY ALL)
+SELECT late_topic AS topic, late_partition AS kafka_partition, hashtag,
+       {", ".join(f"coalesce({side}_{name}, 0) AS {side}_{name}" for side in ("before", "after") for name in _RESTATED)},
+       coalesce(withdrawn_tweets, 0) AS withdrawn_tweets, coalesce(added_tweets, 0) AS added_tweets
+FROM k FULL JOIN l USING (late_topic, late_partition, hashtag)
+"""
+
 TUMBLING_WORD_COUNTS_SQL = f"""
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, word, count(*)::BIGINT AS count
 FROM (SELECT make_timestamptz(((epoch_us(log_time) // 30000000) * 30000000)::BIGINT) AS window_start,

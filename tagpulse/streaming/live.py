@@ -35,7 +35,7 @@ from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES,
 from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
 from tagpulse.sources.wire import accepted, decode_messages, rejected
-from tagpulse.streaming.dedupe import IDLE_SECONDS, arrival_changes
+from tagpulse.streaming.dedupe import IDLE_SECONDS, arrival_changes, changes_by_late_partition
 from tagpulse.streaming.runs import ENDED_RUNS, ended_runs
 
 ORIGIN = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
@@ -53,7 +53,7 @@ STORE_SCHEMAS = {
     "arrivals": ARRIVAL_SCHEMA, "retractions": ORIGIN, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
     "sentiment_snapshots": SENTIMENT_SNAPSHOT, "totals": f"hashtag STRING, {SUMS}, batch_id BIGINT",
     "mention_sums": f"hashtag STRING, log_time TIMESTAMP, {SUMS}, batch_id BIGINT",
-    "window_sums": f"window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, {SUMS}, batch_id BIGINT",
+    "pane_sums": f"pane_start TIMESTAMP, hashtag STRING, {SUMS}, batch_id BIGINT",
     "word_sums": "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT",
     "ended_runs": ENDED_RUNS,
     "ingest_metadata": (f"{ARRIVAL_SCHEMA}, reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
@@ -77,6 +77,8 @@ class LiveJob:
 
     ``trigger`` is passed to every query: ``{"processingTime": "5 seconds"}``
     for a running service, ``{"availableNow": True}`` to drain what is there.
+    Sliding windows are put together from panes, so ``pane`` must divide both
+    ``window`` and ``slide``.
     """
 
     spark: SparkSession
@@ -86,6 +88,7 @@ class LiveJob:
     idle_seconds: int = IDLE_SECONDS
     window: str = "30 seconds"
     slide: str = "10 seconds"
+    pane: str = "10 seconds"
     tumble: str = "30 seconds"
     archive_files_per_hour: int = 1
     message_files_per_hour: int = 2
@@ -183,7 +186,7 @@ class LiveJob:
                         changes.where("change = 1").select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_semi"),
                     "retractions": changes.where("change = -1").select(*ORIGIN_COLUMNS),
                     "mention_sums": sums,
-                    "window_sums": self._window_sums(sums),
+                    "pane_sums": self._pane_sums(sums),
                     "totals": totals.drop("touched"),
                     "engagement_snapshots": snapshot.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"),
                     "sentiment_snapshots": snapshot.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"),
@@ -228,11 +231,10 @@ class LiveJob:
             *[F.sum(F.when(F.col("sentiment_value") == value, change).otherwise(0)).alias(name)
               for name, value in classes.items()])
 
-    def _window_sums(self, sums: DataFrame) -> DataFrame:
-        """Partial sums per tag and sliding window."""
-        windows = sums.withColumn("window", F.window("log_time", self.window, self.slide))
-        return _added(windows, "window", "hashtag").select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES)
+    def _pane_sums(self, sums: DataFrame) -> DataFrame:
+        """Partial sums per tag and pane, which all sliding windows over that time share."""
+        panes = sums.withColumn("pane_start", F.window("log_time", self.pane)["start"])
+        return _added(panes, "pane_start", "hashtag")
 
     def _running_totals(self, sums: DataFrame, batch_id: int) -> DataFrame:
         """Totals after this micro-batch, and whether it ``touched`` them.
@@ -311,7 +313,35 @@ class LiveJob:
 
     def windows(self) -> DataFrame:
         """Engagement and sentiment per watched tag and sliding window of arrival time."""
-        return _added(self.read("window_sums"), "window_start", "window_end", "hashtag")
+        panes = _added(self.read("pane_sums"), "pane_start", "hashtag")
+        windows = panes.withColumn("window", F.window("pane_start", self.window, self.slide))
+        return _added(windows, "window", "hashtag").select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES)
+
+    def restatements(self) -> DataFrame:
+        """Engagement per watched tag before and after each partition of the topic, had it been read last.
+
+        One row per partition and tag with a mention before or after, with the
+        mentions that its copies took back (``withdrawn_tweets``) and added.
+        """
+        changes = changes_by_late_partition(self.read("messages").select(*MEMORY), self.idle_seconds)
+        found = mentions.watched_mentions(changes, self.watchlist, "late", "change", *COUNTS)
+        names = {name: name.removeprefix("total_") for name in ENGAGEMENT_MEASURES}
+        amounts = {"tweets": F.lit(1)} | {names[name]: F.col(count) for name, count in ENGAGEMENT_SUMS.items()}
+        moved = found.groupBy("hashtag", "late").agg(*[
+            F.coalesce(F.sum(F.when(F.col("change") == change, amount)), F.lit(0)).cast("bigint").alias(f"{side}_{name}")
+            for side, change in (("added", 1), ("withdrawn", -1)) for name, amount in amounts.items()])
+        # every counted copy is one that its own partition adds
+        after = moved.groupBy("hashtag").agg(*[F.sum(f"added_{name}").alias(f"after_{name}") for name in amounts])
+        origins = self.read("messages").select("topic", "kafka_partition").union(
+            self.read("rejects").select("topic", "kafka_partition")).distinct()
+        # as many as the topic has partitions
+        partitions = origins.agg(F.collect_list(F.struct("topic", "kafka_partition"))).scalar()
+        rows = after.withColumn("late", F.explode(partitions)).join(moved, ["hashtag", "late"], "left").fillna(0)
+        before = [(F.col(f"after_{name}") - F.col(f"added_{name}") + F.col(f"withdrawn_{name}")).alias(f"before_{name}")
+                  for name in amounts]
+        return rows.select("late.*", "hashtag", *before, *[f"after_{name}" for name in amounts], "withdrawn_tweets",
+                           "added_tweets").where("before_tweets > 0 OR after_tweets > 0")
 
     def runs(self) -> DataFrame:
         """Engagement per watched tag and run of activity, which ends after an idle gap."""

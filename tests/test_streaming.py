@@ -184,3 +184,28 @@ def test_a_tag_that_loses_its_only_mention_gets_a_new_snapshot(spark, tmp_path):
         job.finish([job.process(file_tweet_log(spark, str(landing)))])
     assert job.totals().count() == 0
     assert [r.total_tweets for r in job.read("engagement_snapshots").orderBy("batch_id").collect()] == [1, 0]
+
+
+def test_restated_totals_are_what_a_job_gives_when_one_partition_lags(spark, tmp_path):
+    """Made-up copies of three posts over three partitions, one of which the job reads last."""
+    def message(partition, offset, minute, tweet, tags, likes):
+        value = json.dumps({"tweetId": tweet, "createdAt": 1000, "hashtags": tags, "likeCount": likes})
+        return ("t", partition, offset, dt.datetime(2026, 2, 9, 12, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute), value)
+    log = [message(0, 1, 0, "1", ["btc"], 1), message(1, 1, 50, "1", ["btc"], 2), message(1, 2, 55, "1", ["btc"], 3),
+           message(2, 1, 100, "1", ["btc", "eth"], 4), message(0, 2, 0, "2", [], 5), message(1, 3, 10, "2", ["eth"], 6),
+           message(2, 2, 500, "3", ["btc"], 7), ("t", 3, 1, dt.datetime(2026, 2, 9, tzinfo=dt.timezone.utc), "{")]
+    watch = spark.createDataFrame([("b", "btc", "B", 1), ("e", "ETH", "E", 2)], COIN_LIST)
+    names = ("tweets", "likes", "retweets", "replies", "quotes")
+    for late in range(4):
+        landing, job = tmp_path / f"landing-{late}", LiveJob(spark, str(tmp_path / f"job-{late}"), watch)
+        seen = []
+        for part in ([row for row in log if row[1] != late], [row for row in log if row[1] == late]):
+            spark.createDataFrame(part, TWEET_LOG).coalesce(1).write.mode("append").parquet(str(landing))
+            job.finish([job.process(file_tweet_log(spark, str(landing)))])
+            seen.append({r.hashtag: tuple(r[f"total_{name}"] for name in names) for r in job.totals().collect()})
+        got = job.restatements().where(f"kafka_partition = {late}").collect()
+        assert {r.hashtag for r in got} == set(seen[0]) | set(seen[1])
+        for r in got:
+            for side, totals in zip(("before", "after"), seen):
+                assert tuple(r[f"{side}_{name}"] for name in names) == totals.get(r.hashtag, (0,) * 5)
+            assert r.after_tweets == r.before_tweets - r.withdrawn_tweets + r.added_tweets
