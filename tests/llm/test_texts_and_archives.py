@@ -1,14 +1,17 @@
+import gzip
 import hashlib
 import random
 import re
 import time
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tagpulse.llm import quality
 from tagpulse.llm.html_text import extracted, main_text
-from tagpulse.llm.warc import read_archives, write_archives
+from tagpulse.llm.warc import gzip_member, read_archives, write_archives
 from tagpulse.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,3 +165,57 @@ def test_no_record_is_lost_where_a_read_buffer_ends(spark, compression):
         assert read.where("record_type = 'revisit'").count() == 9_999
     finally:
         spark.conf.unset("io.file.buffer.size")
+
+
+def test_each_record_is_a_gzip_member_that_other_tools_can_read(spark):
+    """Read with Python's zlib alone, member by member."""
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>é</p>"), (2, None, "x" * 2000), (3, None, "x" * 2000), (None, None, None)],
+                                  "page_id bigint, url string, html string")
+    folder = run_folder(spark, "archive-test")
+    archive = write_archives(pages, folder)
+    files = sorted(Path(folder).glob("part-*"))
+    assert all(file.name.endswith(".warc.gz") for file in files)
+    types, ids = [], set()
+    for file in files:
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(data)
+            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            data = member.unused_data
+            head, _, block = record.partition(b"\r\n\r\n")
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            assert int(fields["Content-Length"]) == len(block) - 4
+            types.append(fields["WARC-Type"])
+            ids.add(fields["WARC-Record-ID"])
+            assert fields.get("WARC-Warcinfo-ID", f"<urn:uuid:{archive}>") == f"<urn:uuid:{archive}>"
+    assert sorted(types) == ["response"] * 3 + ["revisit", "warcinfo"] and len(ids) == 5
+    assert f"<urn:uuid:{archive}>" in ids
+    assert sorted(map(str, read_archives(spark, folder).collect())) == sorted(map(str, read_archives(spark, folder, archive).collect()))
+
+
+def test_members_of_any_length_end_in_a_zero_byte():
+    for length in (0, 1, 1 << 24, (1 << 24) + 5):
+        member = gzip_member(b"x" * length)
+        assert member.endswith(b"\0") and len(gzip.decompress(member)) == length
+
+
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    """A made-up archive: other header order and case, a payload that quotes a record, bytes that aren't UTF-8, a cut end."""
+    def record(kind, block, *lines):
+        head = [f"WARC-Type: {kind}", *lines, f"content-length: {len(block)}"]
+        return b"WARC/1.0\r\n" + "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    quoted = b"see " + record("response", b"HTTP/1.1 200 OK\r\n\r\nfake") + b"WARC/1.0 \xff end"
+    records = [record("warcinfo", b"software: by hand"), record("request", b"GET / HTTP/1.1\r\n\r\n"),
+               record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + quoted, "WARC-Target-URI: http://b.example/"),
+               record("response", b"HTTP/1.1 404 Not Found\r\n\r\n", "WARC-Target-URI: http://c.example/"),
+               record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 7\r\n\r\n", "WARC-Payload-Digest: sha1:ABC", "WARC-Refers-To: <urn:x:1>"),
+               record("response", b"HTTP/1.1 200 OK\r\n\r\nlost" + b"x" * 99, "WARC-Target-URI: http://lost.example/")[:-50]]
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
+    (tmp_path / "2.warc.gz").write_bytes(gzip.compress(b"".join(records[:2])))
+    read = {r.url: r for r in read_archives(spark, str(tmp_path)).collect()}
+    assert len(read) == 3
+    assert read["http://b.example/"].payload_digest == hashlib.sha1(quoted).hexdigest()
+    assert read["http://b.example/"].payload_bytes == len(quoted)
+    assert (read["http://c.example/"].payload, read["http://c.example/"].payload_bytes) == ("", 0)
+    assert (read[None].record_type, read[None].payload_bytes, read[None].payload_digest) == ("revisit", 7, "ABC")
