@@ -73,6 +73,12 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .withColumn("kept", quality.passes("base") & quality.passes("v1")))
 
 
+def rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule of the current quality policy rejects, and what would be kept without it."""
+    ledger = quality.ledger(read_table(spark, tables_dir, "documents").select("text"))
+    return quality.ablations(ledger.select("failures"), "v1")
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mixture takes, repeats counted."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")

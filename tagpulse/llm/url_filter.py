@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.common import staged
@@ -69,9 +69,28 @@ def _lexical(rows: DataFrame, url: str) -> DataFrame:
                             .otherwise(0)))
 
 
+def _rate(blocked: Column, urls: Column) -> Column:
+    """Share of blocked urls, drawn towards one half where urls are few."""
+    return (blocked + 1) / (urls + 2)
+
+
 def _block_rate(labelled: DataFrame, by: str) -> DataFrame:
-    """Share of blocked urls per ``by``, drawn towards one half where urls are few."""
-    return staged(labelled.groupBy(by).agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias(f"{by}_blocked")), "url-rates")
+    """Share of blocked urls per ``by``."""
+    return staged(labelled.groupBy(by).agg(_rate(F.sum("label"), F.count(F.lit(1))).alias(f"{by}_blocked")), "url-rates")
+
+
+def _with_rates_of_others(labelled: DataFrame, folds: int = 5) -> DataFrame:
+    """The examples with block rates from other folds than their own.
+
+    A url's own label must not show in its features, or the trees would trust
+    the rates of rare domains as much as those of frequent ones.
+    """
+    rows = labelled.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(folds)))
+    for by in ("suffix", "domain"):
+        every, same = Window.partitionBy(by), Window.partitionBy(by, "fold")
+        rows = rows.withColumn(f"{by}_blocked", _rate(F.sum("label").over(every) - F.sum("label").over(same),
+                                                      F.count(F.lit(1)).over(every) - F.count(F.lit(1)).over(same)))
+    return rows
 
 
 def judge(pages: DataFrame, rules: Sequence[UrlRule], max_rows: int = 50_000, trees: int = 10, depth: int = 4,
@@ -80,7 +99,7 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], max_rows: int = 50_000, tr
 
     Urls that a rule fits are the labelled examples. Boosted trees learn from
     ``max_rows`` of them at most, chosen by a seeded hash, on lengths, depth,
-    digits, entropy, parameters and how often urls of the same suffix and
+    digits, entropy, parameters and how often other urls of the same suffix and
     domain are blocked, and judge the rest. If the rules give one verdict only,
     the rest gets it too; without any labelled url the rest is allowed. Null
     urls are judged like empty ones. Columns with the added names are replaced.
@@ -104,7 +123,8 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], max_rows: int = 50_000, tr
             for by, rate in zip(("suffix", "domain"), rates):
                 df = df.join(rate, by, "left").fillna(0.5, [f"{by}_blocked"])
             return assembler.transform(df)
-        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(vectors(labelled).select("features", "label"))
+        examples = assembler.transform(_with_rates_of_others(labelled)).select("features", "label")
+        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(examples)
         judged = model.transform(vectors(_lexical(rows, "url")))
         rest = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     return judged.select("row.*", "host", "path", F.col("found.rule").alias("rule"),

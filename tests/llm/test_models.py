@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_toxic
 from tagpulse.llm import language, toxicity
-from tagpulse.llm.url_filter import UrlRule, judge
+from tagpulse.llm.url_filter import UrlRule, _with_rates_of_others, judge
 
 PLAIN = "the quiet garden holds stones water light and a path that leads past trees to an open gate".split()
 #: Invented marker words: the tests need texts that a label can be learned from.
@@ -113,6 +113,16 @@ def test_urls_without_rules_follow_the_examples(spark):
     assert all(rows[i] == "block" for i, _ in fresh[:20]) and all(rows[i] == "allow" for i, _ in fresh[20:])
 
 
+def test_an_examples_own_label_does_not_show_in_its_rates(spark):
+    rows = spark.createDataFrame([(f"http://{i}.com", "com", f"{i}.com", float(i % 2)) for i in range(40)],
+                                 "url string, suffix string, domain string, label double")
+    found = _with_rates_of_others(rows).collect()
+    assert {r.domain_blocked for r in found} == {0.5}
+    for r in found:
+        others = [o.label for o in found if o.fold != r.fold]
+        assert abs(r.suffix_blocked - (sum(others) + 1) / (len(others) + 2)) < 1e-12
+
+
 def test_urls_odd_tables(spark):
     pages = spark.createDataFrame([(1, "http://x.net/", "kept"), (1, None, "kept")], "page_id bigint, url string, label string")
     assert [(r["verdict"], r["label"]) for r in judge(pages, RULES).collect()] == [("allow", "kept")] * 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagpulse.llm import reports
+from tagpulse.llm.quality import RULES
 from tagpulse.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +113,12 @@ def test_quality_ledger(spark, folder, texts):
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) and not (r.base_failed and r.kept)
 
 
+def test_rule_ablations(spark, folder):
+    failures = [r.failures for r in reports.quality_ledger(spark, folder).collect()]
+    got = {r.rule: (r.failed, r.rejected_alone) for r in reports.rule_ablations(spark, folder).collect()}
+    assert got == {rule.name: (sum(f >> bit & 1 for f in failures), failures.count(1 << bit)) for bit, rule in enumerate(RULES)}
+
+
 def test_source_mixture(spark, folder, texts):
     rows = by(reports.source_mixture(spark, folder))
     sizes, targets, taken = Counter(), {}, Counter()
