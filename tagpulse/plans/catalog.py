@@ -81,6 +81,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "expiring_totals": live.expiring_totals,
         "restate_totals": live.restate_totals,
         "tumbling_word_counts": live.tumbling_word_counts,
+        "frequent_words": live.frequent_words,
         "with_ingest_metadata": live.with_ingest_metadata,
         "archive_tweets": live.archive_tweets,
         "learned_sentiment": learned.learned_sentiment,
@@ -170,6 +171,7 @@ def reference_sql() -> dict[str, str]:
         "expiring_totals": live.EXPIRING_TOTALS_SQL,
         "restate_totals": live.RESTATE_TOTALS_SQL,
         "tumbling_word_counts": live.TUMBLING_WORD_COUNTS_SQL,
+        "frequent_words": live.FREQUENT_WORDS_SQL,
         "archive_tweets": live.ARCHIVE_TWEETS_SQL,
         "interval_sentiment": insights.INTERVAL_SENTIMENT_SQL,
         "author_leaderboard": insights.AUTHOR_LEADERBOARD_SQL,

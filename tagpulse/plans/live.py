@@ -83,6 +83,13 @@ def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.word_windows()
 
 
+def frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent words of every hour of arrival, kept by the live job in bounded space."""
+    job, source = live_job(spark, tables_dir, "frequent")
+    job.finish([job.sketch_words(source())])
+    return job.frequent_words()
+
+
 def with_ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages with the offset range of the micro-batch that read them."""
     job, source = live_job(spark, tables_dir, "metadata")
@@ -223,6 +230,17 @@ FROM (SELECT make_timestamptz(((epoch_us(log_time) // 30000000) * 30000000)::BIG
 GROUP BY window_start, word
 """
 
+#: Exact counts, which the sketches give while an hour has fewer words than they remember.
+FREQUENT_WORDS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word)::INTEGER AS position, word, count(*)::BIGINT AS count
+FROM (SELECT make_timestamptz(((epoch_us(log_time) // 3600000000) * 3600000000)::BIGINT) AS window_start,
+             unnest(string_split(rtrim(text, ' '), ' ')) AS word
+      FROM ({ACCEPTED_SQL}) WHERE text IS NOT NULL)
+GROUP BY window_start, word
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word) <= 100
+"""
+
 ARCHIVE_TWEETS_SQL = f"""
 SELECT tweet_id, text, edit_tweet_ids, hashtags, language, retweet_count, reply_count, like_count,
        quote_count, created_at, author_id, topic, kafka_partition, kafka_offset,

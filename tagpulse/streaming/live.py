@@ -28,6 +28,7 @@ from tagpulse.operators import mentions, snapshots
 from tagpulse.operators.feed import recent_rows
 from tagpulse.operators.offsets import READ_ERRORS, after_offsets
 from tagpulse.operators.runs import idle_gap_runs
+from tagpulse.operators.sketches import frequent_words, word_sketches
 from tagpulse.operators.trends import ENGAGEMENT_SUMS, next_offsets
 from tagpulse.operators.words import tokens
 from tagpulse.schemas import (ARCHIVE, ARCHIVE_PARTITIONS, ENGAGEMENT_MEASURES, ENGAGEMENT_SNAPSHOT, ORIGIN_COLUMNS,
@@ -55,6 +56,8 @@ STORE_SCHEMAS = {
     "mention_sums": f"hashtag STRING, log_time TIMESTAMP, {SUMS}, batch_id BIGINT",
     "pane_sums": f"pane_start TIMESTAMP, hashtag STRING, {SUMS}, batch_id BIGINT",
     "word_sums": "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT, batch_id BIGINT",
+    "word_sketches": ("window_start TIMESTAMP, window_end TIMESTAMP, words STRUCT<sketch: BINARY, maxItemsTracked: INT, "
+                      "itemDataType: STRING, itemDataTypeDDL: STRING>, batch_id BIGINT"),
     "ended_runs": ENDED_RUNS,
     "ingest_metadata": (f"{ARRIVAL_SCHEMA}, reject_reason STRING, from_offset BIGINT, until_offset BIGINT, "
                         "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT"),
@@ -270,6 +273,15 @@ class LiveJob:
                                                     F.col("window.end").alias("window_end"), "word", "count")}, batch_id)
         return self._each_batch(source, "word_sums", write)
 
+    def sketch_words(self, source: DataFrame, window: str = "1 hour") -> StreamingQuery:
+        """Which words are frequent per window of arrival time, in bounded space whatever people write."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            words = tokens(accepted(decode_messages(batch)), "text", "log_time")
+            kept = word_sketches(words, F.window("log_time", window).alias("window"))
+            self._keep({"word_sketches": kept.select(F.col("window.start").alias("window_start"),
+                                                     F.col("window.end").alias("window_end"), "words")}, batch_id)
+        return self._each_batch(source, "word_sketches", write)
+
     def end_runs(self, lateness: str = "1 hour") -> StreamingQuery:
         """Runs of activity, each written once to ``ended_runs`` when no mention can extend it any more.
 
@@ -347,6 +359,10 @@ class LiveJob:
         """Engagement per watched tag and run of activity, which ends after an idle gap."""
         return idle_gap_runs(_added(self.read("mention_sums"), "hashtag", "log_time"), "log_time", self.idle_seconds)
 
+    def frequent_words(self, k: int = 100) -> DataFrame:
+        """The ``k`` most frequent words per window of ``sketch_words``."""
+        return frequent_words(self.read("word_sketches"), "window_start", "window_end", k=k)
+
     def word_windows(self) -> DataFrame:
         """Token counts per non-overlapping window of arrival time."""
         return (self.read("word_sums").groupBy("window_start", "window_end", "word")

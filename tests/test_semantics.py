@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.calendar import calendar_parts, weekday_name, whole_days_between
 from tagpulse.functions.lexicon import label_of, sentiment_hits
 from tagpulse.functions.text import word_tokens
-from tagpulse.operators import coins, feed, mentions, runs, snapshots, trends
+from tagpulse.operators import coins, feed, mentions, runs, sketches, snapshots, trends
 from tagpulse.operators.offsets import starting_offsets
 from tagpulse.operators.ranking import with_positions
 from tagpulse.plans import tweet_log
@@ -283,3 +283,16 @@ def test_repeated_json_fields_lose_no_message(spark):
     line = '{"data": {"id": "1", "id": "2", "lang": "en"}, "data": {"id": "3", "lang": "en", "lang": "de"}}'
     doc = parse_lines(spark.createDataFrame([(1, line)], "line_id bigint, line string")).first().doc
     assert (doc.data.id, doc.data.lang) == ("3", "de")
+
+
+def test_merged_word_sketches_keep_their_error_bound(spark):
+    """Words of falling frequency, many more than a sketch remembers."""
+    sizes = {f"w{i}": 20_000 // i for i in range(1, 4000)}
+    rows = spark.createDataFrame(list(sizes.items()), "word string, n int")
+    words = rows.select("word", F.explode(F.sequence(F.lit(1), "n")).alias("part")).withColumn("part", F.col("part") % 5)
+    kept = sketches.word_sketches(words, "part", tracked=400)
+    found = sketches.frequent_words(kept, k=20, tracked=400).collect()
+    slack = 3.5 / 400 * sum(sizes.values())
+    assert [r.position for r in found] == list(range(1, 21))
+    assert all(sizes[r.word] <= r["count"] <= sizes[r.word] + slack for r in found)
+    assert {f"w{i}" for i in range(1, 20) if sizes[f"w{i}"] > sizes["w20"] + slack} <= {r.word for r in found}
