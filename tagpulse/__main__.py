@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--watchlist", required=True, help="Parquet coin list")
     live.add_argument("--log", help="folder of landed messages, instead of --kafka")
     live.add_argument("--archive", help="start a new job after the messages of this archive")
+    live.add_argument("--feed-seconds", type=int, help="drop recent tweets after this time; without it all are kept")
     live.add_argument("--max-offsets", type=int, help="messages per micro-batch at most, with --kafka")
 
     produce = streaming("produce", "publish landed raw lines to the tweet topic, or to a folder without --kafka")
@@ -60,7 +61,7 @@ def _live(spark: SparkSession, args: argparse.Namespace, trigger: dict) -> list[
         if args.log:
             return file_tweet_log(spark, args.log)
         return kafka_tweet_log(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
-    job = LiveJob(spark, args.folder, spark.read.parquet(args.watchlist), trigger)
+    job = LiveJob(spark, args.folder, spark.read.parquet(args.watchlist), trigger, feed_seconds=args.feed_seconds)
     return job.run(source, read_archive_path(spark, args.archive) if args.archive else None)
 
 

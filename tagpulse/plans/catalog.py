@@ -82,6 +82,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "restate_totals": live.restate_totals,
         "tumbling_word_counts": live.tumbling_word_counts,
         "frequent_words": live.frequent_words,
+        "live_feed": live.live_feed,
         "with_ingest_metadata": live.with_ingest_metadata,
         "archive_tweets": live.archive_tweets,
         "learned_sentiment": learned.learned_sentiment,
@@ -172,6 +173,7 @@ def reference_sql() -> dict[str, str]:
         "restate_totals": live.RESTATE_TOTALS_SQL,
         "tumbling_word_counts": live.TUMBLING_WORD_COUNTS_SQL,
         "frequent_words": live.FREQUENT_WORDS_SQL,
+        "live_feed": tweet_log.RECENT_TWEETS_SQL,
         "archive_tweets": live.ARCHIVE_TWEETS_SQL,
         "interval_sentiment": insights.INTERVAL_SENTIMENT_SQL,
         "author_leaderboard": insights.AUTHOR_LEADERBOARD_SQL,

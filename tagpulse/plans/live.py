@@ -3,11 +3,13 @@ the streaming queries it needs and reading their stores back."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.feed import RECENT_TTL_SECONDS
 from tagpulse.schemas import ENGAGEMENT_MEASURES, SENTIMENT_MEASURES
 from tagpulse.session import run_folder
 from tagpulse.sources.store import latest
@@ -76,6 +78,16 @@ def restate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed(spark, tables_dir, "restated").restatements()
 
 
+def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recent-tweets feed as a running job serves it: minutes nobody can see any
+    more are dropped, and a reading as of the last message lists only the last ones."""
+    job, source = live_job(spark, tables_dir, "feed")
+    job.feed_seconds = 5 * RECENT_TTL_SECONDS
+    job.finish([job.process(source())])
+    as_of = read_table(spark, tables_dir, "tweet_log").agg(F.max("log_time")).first()[0]
+    return job.feed.read(as_of or dt.datetime.now())
+
+
 def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per 30 s window of arrival over all accepted messages."""
     job, source = live_job(spark, tables_dir, "words")

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ from tagpulse.sources import store
 from tagpulse.sources.archive import archive_rows
 from tagpulse.sources.wire import accepted, decode_messages, rejected
 from tagpulse.streaming.dedupe import IDLE_SECONDS, arrival_changes, changes_by_late_partition
+from tagpulse.streaming.feed import FEED_SCHEMA, MinuteFeed
 from tagpulse.streaming.runs import ENDED_RUNS, ended_runs
 
 ORIGIN = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
@@ -50,7 +52,7 @@ MEMORY = ["topic", "kafka_partition", "kafka_offset", "log_time", "tweet_id", "h
 MEMORY_SCHEMA = (f"{ORIGIN}, log_time TIMESTAMP, tweet_id STRING, hashtags ARRAY<STRING>, "
                  + ", ".join(f"{c} BIGINT" for c in COUNTS) + ", sentiment_value INT, log_hour BIGINT, batch_id BIGINT")
 STORE_SCHEMAS = {
-    "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE, "messages": MEMORY_SCHEMA,
+    "archive": ARCHIVE, "rejects": REJECTS, "recent_tweets": RECENT_STORE, "feed": FEED_SCHEMA, "messages": MEMORY_SCHEMA,
     "arrivals": ARRIVAL_SCHEMA, "retractions": ORIGIN, "engagement_snapshots": ENGAGEMENT_SNAPSHOT,
     "sentiment_snapshots": SENTIMENT_SNAPSHOT, "totals": f"hashtag STRING, {SUMS}, batch_id BIGINT",
     "mention_sums": f"hashtag STRING, log_time TIMESTAMP, {SUMS}, batch_id BIGINT",
@@ -63,7 +65,7 @@ STORE_SCHEMAS = {
                         "year INT, month STRING, day_of_month INT, hour INT, batch_id BIGINT"),
 }
 #: Folders above ``batch_id=`` in a store.
-STORE_PARTITIONS = {"messages": ["log_hour"]}
+STORE_PARTITIONS = {"messages": ["log_hour"], "feed": ["minute"]}
 OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
 
 
@@ -81,7 +83,8 @@ class LiveJob:
     ``trigger`` is passed to every query: ``{"processingTime": "5 seconds"}``
     for a running service, ``{"availableNow": True}`` to drain what is there.
     Sliding windows are put together from panes, so ``pane`` must divide both
-    ``window`` and ``slide``.
+    ``window`` and ``slide``. With ``feed_seconds``, tagged tweets go to ``feed``,
+    which drops them after that time; without it, ``recent_tweets`` keeps them all.
     """
 
     spark: SparkSession
@@ -95,6 +98,7 @@ class LiveJob:
     tumble: str = "30 seconds"
     archive_files_per_hour: int = 1
     message_files_per_hour: int = 2
+    feed_seconds: int | None = None
 
     # --- locations -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -103,6 +107,10 @@ class LiveJob:
     def checkpoint(self, name: str) -> str:
         return self.path(f"_checkpoints/{name}")
 
+    @cached_property
+    def feed(self) -> MinuteFeed:
+        return MinuteFeed(self.spark, self.path("feed"), *([] if self.feed_seconds is None else [self.feed_seconds]))
+
     def _found(self, pattern: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -175,14 +183,19 @@ class LiveJob:
 
                 decoded = reused(decode_messages(batch).withColumn("sentiment_value", sentiment_value("text")))
                 new = accepted(decoded)
-                changes = reused(arrival_changes(new.select(*MEMORY), self._remembered(new, batch_id), self.idle_seconds))
+                second = F.unix_seconds("log_time")
+                oldest, newest = new.agg(F.min(second), F.max(second)).first()
+                earlier = self._remembered(oldest, newest, batch_id)
+                changes = reused(arrival_changes(new.select(*MEMORY), earlier, self.idle_seconds))
                 sums = reused(self._mention_sums(changes))
                 totals = reused(self._running_totals(sums, batch_id))
                 snapshot = snapshots.stamp(totals.where("touched"))
+                recent = recent_rows(decoded)
+                expiring = self.feed_seconds is not None
                 self._keep({
                     "rejects": rejected(decoded).select("topic", "kafka_partition", "kafka_offset", "log_time", "value",
                                                         "reject_reason"),
-                    "recent_tweets": recent_rows(decoded),
+                    **({"feed": self.feed.unexpired(recent, newest or 0)} if expiring else {"recent_tweets": recent}),
                     "messages": new.select(*MEMORY, F.floor(F.unix_seconds("log_time") / 3600).alias("log_hour"))
                                    .repartition("log_hour", F.pmod("kafka_offset", F.lit(self.message_files_per_hour))),
                     "arrivals": new.select(*ARRIVAL_COLUMNS).join(
@@ -194,6 +207,8 @@ class LiveJob:
                     "engagement_snapshots": snapshot.select("hashtag", "record_date", *ENGAGEMENT_MEASURES, "timestamp"),
                     "sentiment_snapshots": snapshot.select("hashtag", "record_date", *SENTIMENT_MEASURES, "timestamp"),
                 }, batch_id)
+                if expiring:
+                    self.feed.expire()
         return self._each_batch(source, "process", write)
 
     def _keep(self, outputs: dict[str, DataFrame], batch_id: int) -> None:
@@ -209,15 +224,15 @@ class LiveJob:
             for written in [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in outputs]:
                 written.result()
 
-    def _remembered(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """Messages of earlier micro-batches that arrived within the idle time of new ones.
+    def _remembered(self, oldest: int | None, newest: int | None, batch_id: int) -> DataFrame:
+        """Messages of earlier micro-batches that arrived within the idle time of new ones,
+        whose first and last second are given.
 
         Only the hour folders in question are listed and read.
         """
-        spark = new.sparkSession
+        spark = self.spark
         reader = spark.read.schema(MEMORY_SCHEMA).option("basePath", self.path("messages"))
-        low, high = new.agg(F.min(F.unix_seconds("log_time")), F.max(F.unix_seconds("log_time"))).first()
-        hours = [] if low is None else range((low - self.idle_seconds) // 3600, (high + self.idle_seconds) // 3600 + 1)
+        hours = [] if oldest is None else range((oldest - self.idle_seconds) // 3600, (newest + self.idle_seconds) // 3600 + 1)
         found = [p for p in (self.path(f"messages/log_hour={hour}") for hour in hours) if self._found(p)]
         if not found:
             return spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)

@@ -209,3 +209,39 @@ def test_restated_totals_are_what_a_job_gives_when_one_partition_lags(spark, tmp
             for side, totals in zip(("before", "after"), seen):
                 assert tuple(r[f"{side}_{name}"] for name in names) == totals.get(r.hashtag, (0,) * 5)
             assert r.after_tweets == r.before_tweets - r.withdrawn_tweets + r.added_tweets
+
+
+def test_the_feed_drops_expired_minutes_and_keeps_what_readers_see(spark, tmp_path):
+    """Made-up posts over twenty minutes, one late and one repeated, in several micro-batches."""
+    start = dt.datetime(2026, 2, 9, 12, tzinfo=dt.timezone.utc)
+
+    def message(offset, second, tweet):
+        value = json.dumps({"tweetId": tweet, "createdAt": 1000, "hashtags": ["any"], "likeCount": offset})
+        return ("t", 0, offset, start + dt.timedelta(seconds=second), value)
+
+    landing, folder = tmp_path / "landing", tmp_path / "job" / "feed"
+    watch = spark.createDataFrame([], COIN_LIST)
+    job = LiveJob(spark, str(tmp_path / "job"), watch, feed_seconds=240)
+    leftover = folder / "minute=1"
+    leftover.mkdir(parents=True)
+    batches = [[message(1, 0, "a"), message(2, 30, "b")], [message(3, 200, "c"), message(4, 290, "b")],
+               [message(5, 400, "d"), message(6, 1, "late")], [("t", 0, 7, start, "{")], [message(8, 1200, "e")]]
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, TWEET_LOG).coalesce(1).write.mode("append").parquet(str(landing))
+        job.finish([job.process(file_tweet_log(spark, str(landing)))])
+        seen.append(sorted(int(p.name[7:]) - int(start.timestamp()) // 60 for p in folder.glob("minute=*") if p != leftover))
+    assert seen == [[0], [0, 3, 4], [3, 4, 6], [3, 4, 6], [20]]
+    assert leftover.exists() and job.read("recent_tweets").count() == 0
+    assert [r.tweet_id for r in job.feed.read(start + dt.timedelta(seconds=1201)).collect()] == ["e"]
+    assert job.feed.read(start + dt.timedelta(seconds=1320)).count() == 0
+
+
+def test_the_feed_reads_only_the_minutes_asked_for(spark, data_dir, tmp_path):
+    tables_dir = f"{data_dir}/sf0.001"
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"), feed_seconds=10**7)
+    job.finish([job.process(file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"))])
+    as_of = spark.read.parquet(f"{tables_dir}/tweet_log.parquet").agg(F.max("log_time")).first()[0]
+    got = job.feed.read(as_of)
+    assert rows_of(got) == duckdb_rows(tables_dir, tweet_log.RECENT_TWEETS_SQL)[1]
+    assert len({path.split("minute=")[1].split("/")[0] for path in got.inputFiles()}) <= 3 < len(job.feed.minutes())
