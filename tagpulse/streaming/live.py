@@ -70,7 +70,8 @@ OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
 
 
 def _added(rows: DataFrame, *keys: str, keep: str = "false", **others: Column) -> DataFrame:
-    """Partial sums added up per key, without keys that were fully taken back (unless ``keep`` holds), and ``others`` by name."""
+    """Partial sums added up per key, and ``others`` by name. Keys without tweets go unless ``keep`` holds: they were
+    taken back if all parts are here; among some parts, they may still change the other sums."""
     return (rows.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in MEASURES],
                                     *[column.alias(name) for name, column in others.items()])
                 .where(f"total_tweets <> 0 or {keep}"))
@@ -252,7 +253,7 @@ class LiveJob:
     def _pane_sums(self, sums: DataFrame) -> DataFrame:
         """Partial sums per tag and pane, which all sliding windows over that time share."""
         panes = sums.withColumn("pane_start", F.window("log_time", self.pane)["start"])
-        return _added(panes, "pane_start", "hashtag")
+        return _added(panes, "pane_start", "hashtag", keep="true")
 
     def _running_totals(self, sums: DataFrame, batch_id: int) -> DataFrame:
         """Totals after this micro-batch, and whether it ``touched`` them.

@@ -245,3 +245,16 @@ def test_the_feed_reads_only_the_minutes_asked_for(spark, data_dir, tmp_path):
     got = job.feed.read(as_of)
     assert rows_of(got) == duckdb_rows(tables_dir, tweet_log.RECENT_TWEETS_SQL)[1]
     assert len({path.split("minute=")[1].split("/")[0] for path in got.inputFiles()}) <= 3 < len(job.feed.minutes())
+
+
+def test_a_copy_replaced_within_its_window_changes_the_counts(spark, tmp_path):
+    """Made-up copies of one post, two seconds apart, of which the earlier one is read last."""
+    landing = tmp_path / "landing"
+    watch = spark.createDataFrame([("b", "btc", "B", 1)], COIN_LIST)
+    for partition, second, likes in ((0, 3, 5), (1, 1, 2)):
+        value = json.dumps({"tweetId": "1", "createdAt": 1000, "hashtags": ["btc"], "likeCount": likes})
+        row = ("t", partition, 1, dt.datetime(2026, 2, 9, 12, 0, second, tzinfo=dt.timezone.utc), value)
+        spark.createDataFrame([row], TWEET_LOG).coalesce(1).write.mode("append").parquet(str(landing))
+        job = LiveJob(spark, str(tmp_path / "job"), watch)
+        job.finish([job.process(file_tweet_log(spark, str(landing)))])
+        assert {(r.total_tweets, r.total_likes) for r in job.windows().collect()} == {(1, likes)}
