@@ -99,6 +99,7 @@ class LiveJob:
     tumble: str = "30 seconds"
     archive_files_per_hour: int = 1
     message_files_per_hour: int = 2
+    merge_batches: int = 30
     feed_seconds: int | None = None
 
     # --- locations -------------------------------------------------------------
@@ -112,11 +113,14 @@ class LiveJob:
     def feed(self) -> MinuteFeed:
         return MinuteFeed(self.spark, self.path("feed"), *([] if self.feed_seconds is None else [self.feed_seconds]))
 
-    def _found(self, pattern: str) -> bool:
+    def _matches(self, pattern: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(pattern)
         files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return files is not None and len(files) > 0
+        return [found.getPath().toString() for found in files or ()]
+
+    def _found(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
 
     # --- plumbing ----------------------------------------------------------------
     def _start(self, writer, name: str) -> StreamingQuery:
@@ -231,13 +235,33 @@ class LiveJob:
 
         Only the hour folders in question are listed and read.
         """
-        spark = self.spark
-        reader = spark.read.schema(MEMORY_SCHEMA).option("basePath", self.path("messages"))
         hours = [] if oldest is None else range((oldest - self.idle_seconds) // 3600, (newest + self.idle_seconds) // 3600 + 1)
-        found = [p for p in (self.path(f"messages/log_hour={hour}") for hour in hours) if self._found(p)]
-        if not found:
-            return spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)
-        return reader.parquet(*found).where(F.col("batch_id") < batch_id).select(*MEMORY)
+        found = [folder for hour in hours for folder in self._hour_folders(hour, batch_id)]
+        return self._messages_in(found) if found else self.spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)
+
+    def _messages_in(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(MEMORY_SCHEMA).parquet(*folders).select(*MEMORY)
+
+    def _hour_folders(self, hour: int, batch_id: int) -> list[str]:
+        """Folders that together hold the messages of one hour from before micro-batch ``batch_id``.
+
+        Once ``merge_batches`` micro-batches have added to the hour, their
+        messages are copied to one folder of ``merged_messages``, named for the last of
+        them. So the files to read stay few, however many micro-batches an hour has.
+        """
+        def by_batch(pattern: str) -> dict[int, str]:
+            folders = [path.removesuffix("/_SUCCESS") for path in self._matches(pattern)]
+            return {int(folder.rsplit("batch_id=", 1)[1]): folder for folder in folders}
+
+        merged = by_batch(self.path(f"merged_messages/log_hour={hour}/batch_id=*/_SUCCESS"))
+        single = {batch: folder for batch, folder in by_batch(self.path(f"messages/log_hour={hour}/batch_id=*")).items()
+                  if max(merged, default=-1) < batch < batch_id}
+        if len(single) >= self.merge_batches:
+            target = self.path(f"merged_messages/log_hour={hour}/batch_id={max(single)}")
+            rows = self._messages_in(list(single.values())).repartition(self.message_files_per_hour, "kafka_offset")
+            rows.write.mode("overwrite").parquet(target)
+            return [*merged.values(), target]
+        return [*merged.values(), *single.values()]
 
     def _mention_sums(self, changes: DataFrame) -> DataFrame:
         """Partial sums of watched mentions per tag and instant."""

@@ -66,6 +66,24 @@ def test_shuffled_messages_and_restarts_change_nothing(spark, data_dir, tmp_path
     assert rows_of(newest.select("hashtag", *ENGAGEMENT_MEASURES)) == duckdb_rows(tables_dir, PROCESS_TWEET_STREAM_SQL)[1]
 
 
+def test_merged_messages_are_remembered_once(spark, data_dir, tmp_path):
+    """Half of the log in shuffled micro-batches, whose messages are merged again and again."""
+    tables_dir, landing = str(tmp_path / "tables"), tmp_path / "landing"
+    Path(tables_dir).mkdir()
+    landing.mkdir()
+    log = pq.read_table(f"{data_dir}/sf0.001/tweet_log.parquet")
+    log = log.take(pc.sort_indices(log, [("log_time", "ascending")]))[:log.num_rows // 2]
+    pq.write_table(log, f"{tables_dir}/tweet_log.parquet")
+    pq.write_table(pq.read_table(f"{data_dir}/sf0.001/watchlist.parquet"), f"{tables_dir}/watchlist.parquet")
+    for path, part in land(f"{tables_dir}/tweet_log.parquet", landing, 6, seed=5):
+        pq.write_table(part, path)
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"), merge_batches=2)
+    job.finish([job.process(file_tweet_log(spark, str(landing), max_files_per_trigger=1))])
+    merged = {p.name for p in (tmp_path / "job" / "merged_messages").glob("log_hour=*/batch_id=*")}
+    assert {"batch_id=1", "batch_id=3"} <= merged
+    assert_results(job, tables_dir)
+
+
 def test_live_job_writes_every_side_output(spark, data_dir, tmp_path):
     tables_dir = f"{data_dir}/sf0.001"
     job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
