@@ -142,7 +142,7 @@ class LiveJob:
     # --- starting positions -------------------------------------------------------
     def has_started(self) -> bool:
         """True once some query of this job has finished a micro-batch."""
-        return self._found(self.checkpoint("*/commits/0"))
+        return self._found(self.checkpoint("*/commits/[0-9]*"))
 
     def start_after(self, archive: DataFrame | None) -> None:
         """Fix where a new job starts: after the offsets of ``archive``.
@@ -348,16 +348,30 @@ class LiveJob:
         return queries
 
     # --- reading results ---------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """An output of the job; stores that received no rows read as empty."""
+    def last_batch(self, query: str = "process") -> int:
+        """The newest micro-batch that a query has finished; -1 if there is none."""
+        return max((int(path.rsplit("/", 1)[1]) for path in self._matches(self.checkpoint(f"{query}/commits/[0-9]*"))), default=-1)
+
+    def read(self, name: str, until: int | None = None) -> DataFrame:
+        """An output of the job; stores that received no rows read as empty.
+
+        What a micro-batch writes shows up once all its stores are written. To
+        combine stores of a running job, read them ``until`` the same micro-batch.
+        """
         if not self._found(self.path(name)):
             return self.spark.createDataFrame([], STORE_SCHEMAS[name])
-        return self.spark.read.schema(STORE_SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(STORE_SCHEMAS[name]).parquet(self.path(name))
+        if "batch_id" not in rows.columns:
+            return rows
+        if until is None:
+            until = self.last_batch(name if self._found(self.checkpoint(name)) else "process")
+        return rows.where(F.col("batch_id") <= until)
 
     def first_arrivals(self) -> DataFrame:
         """The copies that count: those that passed and were not taken back."""
-        return self.read("arrivals").select(*ARRIVAL_COLUMNS).join(
-            self.read("retractions").select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_anti").select(*ARRIVAL_COLUMNS)
+        last = self.last_batch()
+        return self.read("arrivals", last).select(*ARRIVAL_COLUMNS).join(
+            self.read("retractions", last).select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_anti").select(*ARRIVAL_COLUMNS)
 
     def totals(self) -> DataFrame:
         """Running engagement and sentiment per watched tag, after the last micro-batch."""
@@ -376,7 +390,9 @@ class LiveJob:
         One row per partition and tag with a mention before or after, with the
         mentions that its copies took back (``withdrawn_tweets``) and added.
         """
-        changes = changes_by_late_partition(self.read("messages").select(*MEMORY), self.idle_seconds)
+        last = self.last_batch()
+        messages = self.read("messages", last)
+        changes = changes_by_late_partition(messages.select(*MEMORY), self.idle_seconds)
         found = mentions.watched_mentions(changes, self.watchlist, "late", "change", *COUNTS)
         names = {name: name.removeprefix("total_") for name in ENGAGEMENT_MEASURES}
         amounts = {"tweets": F.lit(1)} | {names[name]: F.col(count) for name, count in ENGAGEMENT_SUMS.items()}
@@ -385,8 +401,8 @@ class LiveJob:
             for side, change in (("added", 1), ("withdrawn", -1)) for name, amount in amounts.items()])
         # every counted copy is one that its own partition adds
         after = moved.groupBy("hashtag").agg(*[F.sum(f"added_{name}").alias(f"after_{name}") for name in amounts])
-        origins = self.read("messages").select("topic", "kafka_partition").union(
-            self.read("rejects").select("topic", "kafka_partition")).distinct()
+        origins = messages.select("topic", "kafka_partition").union(
+            self.read("rejects", last).select("topic", "kafka_partition")).distinct()
         # as many as the topic has partitions
         partitions = origins.agg(F.collect_list(F.struct("topic", "kafka_partition"))).scalar()
         rows = after.withColumn("late", F.explode(partitions)).join(moved, ["hashtag", "late"], "left").fillna(0)

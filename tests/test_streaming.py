@@ -276,3 +276,15 @@ def test_a_copy_replaced_within_its_window_changes_the_counts(spark, tmp_path):
         job = LiveJob(spark, str(tmp_path / "job"), watch)
         job.finish([job.process(file_tweet_log(spark, str(landing)))])
         assert {(r.total_tweets, r.total_likes) for r in job.windows().collect()} == {(1, likes)}
+
+
+def test_readers_see_finished_micro_batches_only(spark, data_dir, tmp_path):
+    """Made-up leftovers of a micro-batch that stopped midway, in two of its stores."""
+    tables_dir = f"{data_dir}/sf0.001"
+    job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
+    job.finish([job.process(file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"))])
+    assert job.last_batch() == 0
+    for name in ("mention_sums", "pane_sums"):
+        store.upsert(job.read(name).drop("batch_id"), job.path(name), 1)
+        assert len(list((tmp_path / "job" / name).glob("batch_id=*"))) == 2
+    assert_results(job, tables_dir)
