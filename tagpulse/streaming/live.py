@@ -66,6 +66,8 @@ STORE_SCHEMAS = {
 }
 #: Folders above ``batch_id=`` in a store.
 STORE_PARTITIONS = {"messages": ["log_hour"], "feed": ["minute"]}
+#: Stores of partial sums, and what they are summed by.
+SUM_KEYS = {"mention_sums": ("hashtag", "log_time"), "pane_sums": ("pane_start", "hashtag")}
 OFFSETS = "topic STRING, kafka_partition INT, next_offset BIGINT"
 
 
@@ -214,6 +216,9 @@ class LiveJob:
                 }, batch_id)
                 if expiring:
                     self.feed.expire()
+                if batch_id % self.merge_batches == 0:
+                    for name, keys in SUM_KEYS.items():
+                        self._merged(name, batch_id, STORE_SCHEMAS[name], lambda rows: _added(rows, *keys, keep="true"))
         return self._each_batch(source, "process", write)
 
     def _keep(self, outputs: dict[str, DataFrame], batch_id: int) -> None:
@@ -236,32 +241,45 @@ class LiveJob:
         Only the hour folders in question are listed and read.
         """
         hours = [] if oldest is None else range((oldest - self.idle_seconds) // 3600, (newest + self.idle_seconds) // 3600 + 1)
-        found = [folder for hour in hours for folder in self._hour_folders(hour, batch_id)]
-        return self._messages_in(found) if found else self.spark.createDataFrame([], MEMORY_SCHEMA).select(*MEMORY)
+        spread = [self.message_files_per_hour, "kafka_offset"]
+        found = [folder for hour in hours
+                 for folder in self._merged(f"messages/log_hour={hour}", batch_id, MEMORY_SCHEMA,
+                                            lambda rows: rows.select(*MEMORY).repartition(*spread))]
+        return self._in_folders(found, MEMORY_SCHEMA).select(*MEMORY)
 
-    def _messages_in(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(MEMORY_SCHEMA).parquet(*folders).select(*MEMORY)
+    def _in_folders(self, folders: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def _hour_folders(self, hour: int, batch_id: int) -> list[str]:
-        """Folders that together hold the messages of one hour from before micro-batch ``batch_id``.
+    def _parts(self, name: str, before: int) -> tuple[dict[int, str], dict[int, str]]:
+        """Folders that together hold what micro-batches earlier than ``before`` wrote to ``name``.
 
-        Once ``merge_batches`` micro-batches have added to the hour, their
-        messages are copied to one folder of ``merged_messages``, named for the last of
-        them. So the files to read stay few, however many micro-batches an hour has.
+        First those of ``merged_<name>``, by the last micro-batch in them, then
+        those of the micro-batches after them.
         """
-        def by_batch(pattern: str) -> dict[int, str]:
-            folders = [path.removesuffix("/_SUCCESS") for path in self._matches(pattern)]
-            return {int(folder.rsplit("batch_id=", 1)[1]): folder for folder in folders}
-
-        merged = by_batch(self.path(f"merged_messages/log_hour={hour}/batch_id=*/_SUCCESS"))
-        single = {batch: folder for batch, folder in by_batch(self.path(f"messages/log_hour={hour}/batch_id=*")).items()
-                  if max(merged, default=-1) < batch < batch_id}
-        if len(single) >= self.merge_batches:
-            target = self.path(f"merged_messages/log_hour={hour}/batch_id={max(single)}")
-            rows = self._messages_in(list(single.values())).repartition(self.message_files_per_hour, "kafka_offset")
-            rows.write.mode("overwrite").parquet(target)
-            return [*merged.values(), target]
-        return [*merged.values(), *single.values()]
+        def by_batch(pattern: str, after: int = -1) -> dict[int, str]:
+            folders = [path.removesuffix("/_SUCCESS") for path in self._matches(self.path(pattern))]
+            found = {int(folder.rsplit("batch_id=", 1)[1]): folder for folder in folders}
+            return {batch: folder for batch, folder in found.items() if after < batch < before}
+
+        merged = by_batch(f"merged_{name}/batch_id=*/_SUCCESS")
+        return merged, by_batch(f"{name}/batch_id=*", max(merged, default=-1))
+
+    def _merged(self, name: str, before: int, schema: str, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders of ``_parts``, after those of ``merge_batches`` or more micro-batches were combined into one.
+
+        So the files to read stay few, however many micro-batches there are.
+        """
+        merged, single = self._parts(name, before)
+        if len(single) < self.merge_batches:
+            return [*merged.values(), *single.values()]
+        target = self.path(f"merged_{name}/batch_id={max(single)}")
+        combine(self._in_folders(list(single.values()), schema)).write.mode("overwrite").parquet(target)
+        return [*merged.values(), target]
+
+    def _sums(self, name: str) -> DataFrame:
+        """Partial sums of all finished micro-batches, some of them already added up."""
+        merged, single = self._parts(name, self.last_batch() + 1)
+        return self._in_folders([*merged.values(), *single.values()], STORE_SCHEMAS[name])
 
     def _mention_sums(self, changes: DataFrame) -> DataFrame:
         """Partial sums of watched mentions per tag and instant."""
@@ -374,12 +392,13 @@ class LiveJob:
             self.read("retractions", last).select(*ORIGIN_COLUMNS), ORIGIN_COLUMNS, "left_anti").select(*ARRIVAL_COLUMNS)
 
     def totals(self) -> DataFrame:
-        """Running engagement and sentiment per watched tag, after the last micro-batch."""
-        return _added(self.read("mention_sums"), "hashtag")
+        """Running engagement and sentiment per watched tag, as the last finished micro-batch wrote them."""
+        newest = self._matches(self.path(f"totals/batch_id={self.last_batch()}"))
+        return self._in_folders(newest, STORE_SCHEMAS["totals"]).where("total_tweets <> 0").select("hashtag", *MEASURES)
 
     def windows(self) -> DataFrame:
         """Engagement and sentiment per watched tag and sliding window of arrival time."""
-        panes = _added(self.read("pane_sums"), "pane_start", "hashtag")
+        panes = _added(self._sums("pane_sums"), "pane_start", "hashtag")
         windows = panes.withColumn("window", F.window("pane_start", self.window, self.slide))
         return _added(windows, "window", "hashtag").select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "hashtag", *MEASURES)
@@ -413,7 +432,7 @@ class LiveJob:
 
     def runs(self) -> DataFrame:
         """Engagement per watched tag and run of activity, which ends after an idle gap."""
-        return idle_gap_runs(_added(self.read("mention_sums"), "hashtag", "log_time"), "log_time", self.idle_seconds)
+        return idle_gap_runs(_added(self._sums("mention_sums"), "hashtag", "log_time"), "log_time", self.idle_seconds)
 
     def frequent_words(self, k: int = 100) -> DataFrame:
         """The ``k`` most frequent words per window of ``sketch_words``."""

@@ -81,6 +81,8 @@ def test_merged_messages_are_remembered_once(spark, data_dir, tmp_path):
     job.finish([job.process(file_tweet_log(spark, str(landing), max_files_per_trigger=1))])
     merged = {p.name for p in (tmp_path / "job" / "merged_messages").glob("log_hour=*/batch_id=*")}
     assert {"batch_id=1", "batch_id=3"} <= merged
+    for name in ("mention_sums", "pane_sums"):
+        assert {p.name for p in (tmp_path / "job" / f"merged_{name}").iterdir()} == {"batch_id=1", "batch_id=3"}
     assert_results(job, tables_dir)
 
 
@@ -284,7 +286,7 @@ def test_readers_see_finished_micro_batches_only(spark, data_dir, tmp_path):
     job = LiveJob(spark, str(tmp_path / "job"), read_table(spark, tables_dir, "watchlist"))
     job.finish([job.process(file_tweet_log(spark, f"{tables_dir}/tweet_log.parquet"))])
     assert job.last_batch() == 0
-    for name in ("mention_sums", "pane_sums"):
+    for name in ("mention_sums", "pane_sums", "totals"):
         store.upsert(job.read(name).drop("batch_id"), job.path(name), 1)
         assert len(list((tmp_path / "job" / name).glob("batch_id=*"))) == 2
     assert_results(job, tables_dir)
