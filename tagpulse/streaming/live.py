@@ -192,7 +192,7 @@ class LiveJob:
                 new = accepted(decoded)
                 second = F.unix_seconds("log_time")
                 oldest, newest = new.agg(F.min(second), F.max(second)).first()
-                earlier = self._remembered(oldest, newest, batch_id)
+                earlier = self._remembered(oldest, newest, batch_id, batch.sparkSession)
                 changes = reused(arrival_changes(new.select(*MEMORY), earlier, self.idle_seconds))
                 sums = reused(self._mention_sums(changes))
                 totals = reused(self._running_totals(sums, batch_id))
@@ -234,21 +234,23 @@ class LiveJob:
             for written in [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in outputs]:
                 written.result()
 
-    def _remembered(self, oldest: int | None, newest: int | None, batch_id: int) -> DataFrame:
+    def _remembered(self, oldest: int | None, newest: int | None, batch_id: int, spark: SparkSession) -> DataFrame:
         """Messages of earlier micro-batches that arrived within the idle time of new ones,
         whose first and last second are given.
 
-        Only the hour folders in question are listed and read.
+        Only the hour folders in question are listed and read. ``spark`` is the micro-batch's own
+        session: results joined to rows of another one would not find what the micro-batch has persisted.
         """
         hours = [] if oldest is None else range((oldest - self.idle_seconds) // 3600, (newest + self.idle_seconds) // 3600 + 1)
         spread = [self.message_files_per_hour, "kafka_offset"]
         found = [folder for hour in hours
                  for folder in self._merged(f"messages/log_hour={hour}", batch_id, MEMORY_SCHEMA,
                                             lambda rows: rows.select(*MEMORY).repartition(*spread))]
-        return self._in_folders(found, MEMORY_SCHEMA).select(*MEMORY)
+        return self._in_folders(found, MEMORY_SCHEMA, spark).select(*MEMORY)
 
-    def _in_folders(self, folders: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+    def _in_folders(self, folders: list[str], schema: str, spark: SparkSession | None = None) -> DataFrame:
+        spark = spark or self.spark
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
     def _parts(self, name: str, before: int) -> tuple[dict[int, str], dict[int, str]]:
         """Folders that together hold what micro-batches earlier than ``before`` wrote to ``name``.

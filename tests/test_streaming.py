@@ -1,7 +1,9 @@
 """The live job gives the same result however the log is split into
 micro-batches and however often it is stopped and restarted."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 import random
@@ -280,6 +282,30 @@ def test_a_copy_replaced_within_its_window_changes_the_counts(spark, tmp_path):
         assert {(r.total_tweets, r.total_likes) for r in job.windows().collect()} == {(1, likes)}
 
 
+def test_a_micro_batch_reuses_what_it_has_worked_out(spark, tmp_path):
+    """Otherwise each output decodes all messages again, and sends their ids to every task."""
+    plans = {}
+
+    class Explained(LiveJob):
+        def _keep(self, outputs, batch_id):
+            for name, rows in outputs.items():
+                with contextlib.redirect_stdout(io.StringIO()) as text:
+                    rows.explain()
+                plans[name, batch_id] = text.getvalue()
+            super()._keep(outputs, batch_id)
+
+    for offset in range(2):
+        # a message made up for the test
+        value = json.dumps({"tweetId": str(offset), "createdAt": 1000, "hashtags": ["btc"]})
+        spark.createDataFrame([("t", 0, offset, dt.datetime(2026, 1, 1), value)], TWEET_LOG).coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "log"))
+    job = Explained(spark, str(tmp_path / "job"), spark.createDataFrame([("btc", "BTC", "Bitcoin", 1)], COIN_LIST))
+    job.finish([job.process(file_tweet_log(spark, str(tmp_path / "log"), max_files_per_trigger=1))])
+    for batch_id in range(2):
+        for name in ("arrivals", "retractions", "mention_sums", "pane_sums", "totals", "engagement_snapshots"):
+            assert "InMemoryTableScan" in plans[name, batch_id], (name, batch_id)
+
+
 def test_readers_see_finished_micro_batches_only(spark, data_dir, tmp_path):
     """Made-up leftovers of a micro-batch that stopped midway, in two of its stores."""
     tables_dir = f"{data_dir}/sf0.001"
